@@ -139,8 +139,9 @@ def assign_sessions(valid: DataFrame, idle_s: int = 1800) -> DataFrame:
     wv = Window.partitionBy("vid").orderBy(*ORDER)
     first_of_pv = F.row_number().over(Window.partitionBy("vid", "pv").orderBy(*ORDER)) == 1
     gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(wv))
-    loads = (b.withColumn("_load", first_of_pv)
-             .withColumn("_gap", F.coalesce(gap > idle_s * 1_000_000, F.lit(True)))
+    # The visitor window runs first; the (vid, pv) and (vid, segment) windows reuse its partitioning.
+    loads = (b.withColumn("_gap", F.coalesce(gap > idle_s * 1_000_000, F.lit(True)))
+             .withColumn("_load", first_of_pv)
              .where("_load"))
     wl = Window.partitionBy("vid").orderBy(*ORDER)
     loads = loads.withColumn("_seg", F.sum(F.col("_gap").cast("int")).over(wl.rowsBetween(Window.unboundedPreceding, 0)))

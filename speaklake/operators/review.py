@@ -36,17 +36,18 @@ def replay_reviews(events: DataFrame) -> DataFrame:
     keys = ["user_id", "word", "seg"]
     st = starts.select(*keys, F.lit(0).alias("step"), F.col("start_day").alias("last_day"),
                        F.date_add("start_day", 1).alias("due"))
+    state_cols = ["step", "last_day", "due"]
     for _ in range(len(LADDER)):
-        live = st.where(F.col("step") < len(LADDER))
-        nxt = (ok.join(live.select(*keys, "due"), keys).where(F.col("day") >= F.col("due"))
-               .groupBy(*keys).agg(F.min("day").alias("_d")))
-        st = (st.join(nxt, keys, "left")
-              .select(*keys,
-                      F.when(F.col("_d").isNotNull(), F.col("step") + 1).otherwise(F.col("step")).alias("step"),
-                      F.coalesce("_d", "last_day").alias("last_day"),
-                      F.when(F.col("_d").isNotNull() & (F.col("step") + 1 < len(LADDER)),
-                             F.date_add("_d", _ladder(F.col("step") + 1)))
-                      .otherwise(F.col("due")).alias("due")))
+        # One left join per round (the state is referenced once, so rounds do not recompute each other).
+        o = ok.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("day").alias("_d"))
+        cond = [st[k] == o[f"_o_{k}"] for k in keys] + [o["_d"] >= st["due"], st["step"] < len(LADDER)]
+        step = (st.join(o, cond, "left").groupBy(*keys, *state_cols).agg(F.min("_d").alias("_d")))
+        st = step.select(*keys,
+                         F.when(F.col("_d").isNotNull(), F.col("step") + 1).otherwise(F.col("step")).alias("step"),
+                         F.coalesce("_d", "last_day").alias("last_day"),
+                         F.when(F.col("_d").isNotNull() & (F.col("step") + 1 < len(LADDER)),
+                                F.date_add("_d", _ladder(F.col("step") + 1)))
+                         .otherwise(F.col("due")).alias("due"))
     removed = F.col("step") >= len(LADDER)
     per_item = st.groupBy("user_id", "word").agg(
         F.max("seg").alias("_last"),

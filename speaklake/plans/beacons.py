@@ -64,31 +64,33 @@ def build_attribution_30d(beacons: DataFrame, ttl_s: int = ATTRIBUTION_TTL_S, ma
     weak = ~strong & ((F.col("open_ref") != "") | (F.col("open_ia") != ""))
     ev = loads.select("vid", key.alias("_k"), attrs.alias("_a"), strong.alias("_strong"), weak.alias("_weak"))
     touch = ev.where("_strong").groupBy("vid").agg(F.max_by("_a", "_k").alias("_a"), F.max("_k").alias("_k"))
-    cand = (ev.where("_weak").join(touch.select("vid", F.col("_k").alias("_sk")), "vid", "left")
-            .where(F.col("_sk").isNull() | (F.col("_k") > F.col("_sk"))).select("vid", "_k", "_a"))
+    spark = beacons.sparkSession
+    touch = _keep(spark, touch)
+    cand = _keep(spark, ev.where("_weak").join(touch.select("vid", F.col("_k").alias("_sk")), "vid", "left")
+                 .where(F.col("_sk").isNull() | (F.col("_k") > F.col("_sk"))).select("vid", "_k", "_a"))
     # First referrer touch of visitors without a campaign touch.
     first = cand.join(touch.select("vid"), "vid", "left_anti").groupBy("vid").agg(
         F.min_by("_a", "_k").alias("_a"), F.min("_k").alias("_k"))
-    touch = touch.unionByName(first)
-    spark = beacons.sparkSession
+    touch = _keep(spark, touch.unionByName(first))
     for _ in range(max_rounds):
         nxt = (cand.join(touch.select("vid", F.col("_a.at").alias("_at")), "vid")
                .where(F.col("_a.at") > F.timestamp_add("SECOND", F.lit(ttl_s), F.col("_at")))
                .groupBy("vid").agg(F.min_by("_a", "_k").alias("_na"), F.min("_k").alias("_nk")))
-        nxt = _cut(spark, nxt)
+        nxt = _keep(spark, nxt)
         if nxt.isEmpty():
             break
-        touch = _cut(spark, touch.join(nxt, "vid", "left").select(
+        touch = _keep(spark, touch.join(nxt, "vid", "left").select(
             "vid", F.coalesce("_na", "_a").alias("_a"), F.coalesce("_nk", "_k").alias("_k")))
     return touch.select("vid", F.col("_a.at").alias("attributed_at"), "_a.source", "_a.campaign", "_a.content",
                         "_a.ref_host", "_a.inapp")
 
 
-def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterated frame when the session names a checkpoint folder."""
+def _keep(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize a frame reused across rounds: a reliable checkpoint in the session's checkpoint
+    folder when one is set (survives executor loss), else a cached copy."""
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint()
-    return df
+    return df.persist()
 
 
 def build_rolling_rate_limit(beacons: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
