@@ -118,12 +118,13 @@ def canonical_uuid(c: Column | str) -> Column:
     low = F.lower(bare)
     pretty = F.concat_ws("-", F.substring(low, 1, 8), F.substring(low, 9, 4), F.substring(low, 13, 4),
                          F.substring(low, 17, 4), F.substring(low, 21, 12))
-    return F.when(bare.rlike(r"^[0-9a-fA-F]{32}$"), pretty)
+    canonical = c.rlike(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
+    return F.when(canonical, c).when(bare.rlike(r"^[0-9a-fA-F]{32}$"), pretty)
 
 
 def is_bot(user_agent: Column | str) -> Column:
     ua = F.col(user_agent) if isinstance(user_agent, str) else user_agent
-    return F.coalesce(ua.rlike(f"(?i)({BOT_PATTERN})"), F.lit(False))
+    return F.coalesce(F.lower(ua).rlike(BOT_PATTERN), F.lit(False))
 
 
 def device_class(width: Column | str) -> Column:
