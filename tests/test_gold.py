@@ -1,6 +1,7 @@
 import pytest
 
 from speaklake.plans import gold
+from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -13,6 +14,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_gold_matches_reference_sql(spark, root, fn, sql):
+def test_gold_matches_reference_sql(spark, fn, sql, folder):
+    root = data_root(folder)
     assert_matches_sql(fn(spark, root), sql, root)
