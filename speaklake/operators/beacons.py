@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from speaklake.functions.columns import canonical_uuid, is_bot
 
 HOUR_S = 3600
+# Width of the time buckets that split one visitor's history across tasks (one UTC day).
+BUCKET_S = 86400
 # Beacons a visitor may have accepted in any trailing hour.
 RATE_LIMIT = 400
 # Order of beacons of one visitor: arrival time, then page view, duration and scroll.
@@ -124,7 +126,30 @@ def _order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def assign_sessions(valid: DataFrame, idle_s: int = 1800) -> DataFrame:
+def _bucketed(df: DataFrame, bucket_s: int) -> DataFrame:
+    return df.withColumn("_bk", F.floor(F.unix_seconds("received_at") / bucket_s))
+
+
+def _prev_buckets(rows_between_end: int = -1):
+    """Frame over one visitor's bucket summaries up to the previous (or current) bucket."""
+    return Window.partitionBy("vid").orderBy("_bk").rowsBetween(Window.unboundedPreceding, rows_between_end)
+
+
+def previous_beacon_gap(b: DataFrame, idle_s: int, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Add `_bk` and `_gap`: the beacon is the visitor's first or comes more than `idle_s` after the
+    visitor's previous beacon. Windows run per (visitor, bucket); the previous bucket's last time
+    is carried through a one-row-per-bucket summary."""
+    b = _bucketed(b, bucket_s)
+    wl = Window.partitionBy("vid", "_bk").orderBy(*ORDER)
+    b = b.withColumn("_prev", F.lag("received_at").over(wl))
+    last = b.groupBy("vid", "_bk").agg(F.max("received_at").alias("_last"))
+    carry = last.select("vid", "_bk", F.lag("_last").over(Window.partitionBy("vid").orderBy("_bk")).alias("_carry"))
+    b = b.join(carry, ["vid", "_bk"]).withColumn("_prev", F.coalesce("_prev", "_carry"))
+    gap = F.unix_micros("received_at") - F.unix_micros("_prev")
+    return b.withColumn("_gap", F.coalesce(gap > idle_s * 1_000_000, F.lit(True))).drop("_prev", "_carry")
+
+
+def assign_sessions(valid: DataFrame, idle_s: int = 1800, bucket_s: int = BUCKET_S) -> DataFrame:
     """Page loads of each visitor with their session.
 
     A page load is the first beacon of a (vid, pv). It opens a session when it is the visitor's
@@ -132,40 +157,68 @@ def assign_sessions(valid: DataFrame, idle_s: int = 1800) -> DataFrame:
     lower-cased utm source is not empty and differs from the source of the session's opener.
     Within a run without idle gaps the current opener's source is the latest non-empty source of
     a page load so far, so the rule needs no sequential replay.
-    Returns vid, pv, received_at, us (lower), uc, ut, ref, ia, session_index, session_started,
-    session_source and the opener's uc, ut, ref, ia (open_*).
+
+    Windows are partitioned by (visitor, time bucket); what a bucket needs from the visitor's
+    earlier history (last beacon time, the open segment's latest source, sessions opened so far,
+    the current opener) comes from one-row-per-bucket summaries, so a visitor with a large share
+    of the beacons is spread over many tasks.
+    Returns vid, pv, received_at, dur, sc, us (lower), uc, ut, ref, ia, session_index,
+    session_started, session_source and the opener's uc, ut, ref, ia (open_*).
     """
     b = valid.withColumn("us", F.lower("us"))
-    wv = Window.partitionBy("vid").orderBy(*ORDER)
     first_of_pv = F.row_number().over(Window.partitionBy("vid", "pv").orderBy(*ORDER)) == 1
-    gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(wv))
-    # The visitor window runs first; the (vid, pv) and (vid, segment) windows reuse its partitioning.
-    loads = (b.withColumn("_gap", F.coalesce(gap > idle_s * 1_000_000, F.lit(True)))
-             .withColumn("_load", first_of_pv)
-             .where("_load"))
-    wl = Window.partitionBy("vid").orderBy(*ORDER)
-    loads = loads.withColumn("_seg", F.sum(F.col("_gap").cast("int")).over(wl.rowsBetween(Window.unboundedPreceding, 0)))
-    ws = Window.partitionBy("vid", "_seg").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    cur = F.last(F.when(F.col("us") != "", F.col("us")), ignorenulls=True).over(ws)
-    opens = F.col("_gap") | ((F.col("us") != "") & (F.col("us") != F.coalesce(cur, F.lit(""))))
-    loads = loads.withColumn("_open", opens)
-    run = wl.rowsBetween(Window.unboundedPreceding, 0)
-    opener = F.last(F.when(F.col("_open"), F.struct("received_at", "us", "uc", "ut", "ref", "ia")), ignorenulls=True)
-    loads = (loads.withColumn("session_index", F.sum(F.col("_open").cast("int")).over(run).cast("int"))
-             .withColumn("_o", opener.over(run)))
-    return loads.select("vid", "pv", "received_at", "dur", "sc", "us", "uc", "ut", "ref", "ia", "session_index",
+    b = b.withColumn("_load", first_of_pv)
+    loads = previous_beacon_gap(b, idle_s, bucket_s).where("_load")
+    wl = Window.partitionBy("vid", "_bk").orderBy(*ORDER)
+    upto = wl.rowsBetween(Window.unboundedPreceding, 0)
+    src = F.when(F.col("us") != "", F.col("us"))
+    loads = loads.withColumn("_lseg", F.sum(F.col("_gap").cast("int")).over(upto))
+    before = Window.partitionBy("vid", "_bk", "_lseg").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    loads = loads.withColumn("_cur", F.last(src, ignorenulls=True).over(before))
+    # Latest source of the segment still open at the end of each bucket.
+    s1 = loads.groupBy("vid", "_bk").agg(
+        F.max("_lseg").alias("_top"), F.max(F.when(src.isNotNull(), F.col("_lseg"))).alias("_srcseg"),
+        F.max_by(src, F.when(src.isNotNull(), F.struct("_lseg", *ORDER))).alias("_src"),
+        F.max(F.col("_gap").cast("int")).alias("_hasgap"))
+    s1 = s1.withColumn("_tail", F.when(F.col("_srcseg") == F.col("_top"), F.col("_src")))
+    s1 = s1.withColumn("_cg", F.sum("_hasgap").over(_prev_buckets(0)))
+    seg_src = F.last("_tail", ignorenulls=True).over(
+        Window.partitionBy("vid", "_cg").orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0))
+    s1 = s1.withColumn("_segsrc", seg_src).select(
+        "vid", "_bk", F.lag("_segsrc").over(Window.partitionBy("vid").orderBy("_bk")).alias("_carry_src"))
+    loads = loads.join(s1, ["vid", "_bk"])
+    cur = F.coalesce(F.col("_cur"), F.when(F.col("_lseg") == 0, F.col("_carry_src")))
+    loads = loads.withColumn("_open", F.col("_gap") | ((F.col("us") != "") & (F.col("us") != F.coalesce(cur, F.lit("")))))
+    opener = F.when(F.col("_open"), F.struct("received_at", "us", "uc", "ut", "ref", "ia"))
+    loads = (loads.withColumn("_idx", F.sum(F.col("_open").cast("int")).over(upto))
+             .withColumn("_o", F.last(opener, ignorenulls=True).over(upto)))
+    # Sessions opened and the current opener at the end of earlier buckets.
+    s2 = loads.groupBy("vid", "_bk").agg(F.sum(F.col("_open").cast("int")).alias("_n"),
+                                         F.max_by(opener, F.when(F.col("_open"), F.struct(*ORDER))).alias("_lo"))
+    s2 = s2.select("vid", "_bk", F.coalesce(F.sum("_n").over(_prev_buckets()), F.lit(0)).alias("_off"),
+                   F.last("_lo", ignorenulls=True).over(_prev_buckets()).alias("_carry_o"))
+    loads = loads.join(s2, ["vid", "_bk"]).withColumn("_o", F.coalesce("_o", "_carry_o"))
+    return loads.select("vid", "pv", "received_at", "dur", "sc", "us", "uc", "ut", "ref", "ia",
+                        (F.col("_idx") + F.col("_off")).cast("int").alias("session_index"),
                         F.col("_o.received_at").alias("session_started"), F.col("_o.us").alias("session_source"),
                         F.col("_o.uc").alias("open_uc"), F.col("_o.ut").alias("open_ut"),
                         F.col("_o.ref").alias("open_ref"), F.col("_o.ia").alias("open_ia"))
 
 
-def gap_sessions(valid: DataFrame, idle_s: int = 1800) -> DataFrame:
-    """Sessions as maximal runs of a visitor's beacons at most `idle_s` apart."""
-    w = Window.partitionBy("vid").orderBy("received_at")
-    gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(w))
-    s = (valid.withColumn("_new", F.coalesce(gap > idle_s * 1_000_000, F.lit(True)).cast("int"))
-         .withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return s.groupBy("vid", "_s").agg(
+def gap_sessions(valid: DataFrame, idle_s: int = 1800, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Sessions as maximal runs of a visitor's beacons at most `idle_s` apart.
+
+    Each beacon gets the start time of its session (the latest gap beacon at or before it, carried
+    from earlier buckets when the bucket has none yet); sessions are then one aggregation.
+    """
+    b = previous_beacon_gap(valid.select("vid", "pv", "received_at", "dur", "sc"), idle_s, bucket_s)
+    upto = Window.partitionBy("vid", "_bk").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.when(F.col("_gap"), F.col("received_at"))
+    b = b.withColumn("_start", F.last(start, ignorenulls=True).over(upto))
+    s = b.groupBy("vid", "_bk").agg(F.max(start).alias("_ls"))
+    s = s.select("vid", "_bk", F.last("_ls", ignorenulls=True).over(_prev_buckets()).alias("_carry"))
+    b = b.join(s, ["vid", "_bk"]).withColumn("_start", F.coalesce("_start", "_carry"))
+    return b.groupBy("vid", "_start").agg(
         F.min("received_at").alias("session_start"),
         F.timestamp_add("SECOND", F.lit(idle_s), F.max("received_at")).alias("session_end"),
-        F.count(F.lit(1)).alias("beacons"), F.countDistinct("pv").alias("pageviews")).drop("_s")
+        F.count(F.lit(1)).alias("beacons"), F.countDistinct("pv").alias("pageviews")).drop("_start")

@@ -149,3 +149,22 @@ def reviews(events):
                 it["hits"] += 1
                 it["last"] = day
     return {k: (v["i"], v["due"], v["misses"], v["hits"], v["last"]) for k, v in state.items()}
+
+
+def gap_sessions(df: pd.DataFrame, idle_s: int = 1800):
+    """{(vid, start): (end, beacons, pageviews)} for runs of beacons at most idle_s apart."""
+    out = {}
+    for vid, g in df.sort_values(["vid", "received_at"]).groupby("vid", sort=False):
+        start = prev = None
+        pvs = set()
+        n = 0
+        for r in g.itertuples():
+            if prev is None or (r.received_at - prev).total_seconds() > idle_s:
+                if start is not None:
+                    out[(vid, start)] = (prev + timedelta(seconds=idle_s), n, len(pvs))
+                start, n, pvs = r.received_at, 0, set()
+            n += 1
+            pvs.add(r.pv)
+            prev = r.received_at
+        out[(vid, start)] = (prev + timedelta(seconds=idle_s), n, len(pvs))
+    return out

@@ -121,3 +121,28 @@ def test_review_ladder_and_removal(spark):
            for r in replay_reviews(df).collect()}
     assert got == ref.reviews(rows)
     assert got[("u", "word")][2:4] == (1, 1)
+
+
+def _naive(ts):
+    return pd.Timestamp(ts).tz_convert("UTC").tz_localize(None) if pd.Timestamp(ts).tzinfo else pd.Timestamp(ts)
+
+
+@pytest.mark.parametrize("bucket_s", [300, 3600])
+def test_sessions_with_small_buckets_match_replay(spark, root, beacons_pdf, bucket_s):
+    # Narrow buckets make almost every session cross bucket borders, exercising the carried state.
+    want = ref.sessions(ref.valid(beacons_pdf))
+    got = {(r.vid, r.pv): (r.session_index, _naive(r.session_started), r.session_source, r.open_ref)
+           for r in assign_sessions(valid_beacons(Tables(spark, root).beacons), bucket_s=bucket_s).collect()}
+    assert set(got) == set(want)
+    for k, (i, started, src, opener) in want.items():
+        assert got[k] == (i, _naive(started), src, opener.ref), k
+
+
+@pytest.mark.parametrize("bucket_s", [300, 86400])
+def test_gap_sessions_match_replay(spark, root, beacons_pdf, bucket_s):
+    from speaklake.operators.beacons import gap_sessions
+
+    want = {(v, _naive(s)): (_naive(e), n, p) for (v, s), (e, n, p) in ref.gap_sessions(ref.valid(beacons_pdf)).items()}
+    got = {(r.vid, _naive(r.session_start)): (_naive(r.session_end), r.beacons, r.pageviews)
+           for r in gap_sessions(valid_beacons(Tables(spark, root).beacons), bucket_s=bucket_s).collect()}
+    assert got == want
