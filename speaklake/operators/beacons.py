@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import deque
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speaklake.functions.columns import canonical_uuid, is_bot
@@ -99,13 +99,10 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
 
     d = trailing_counts(distinct_beacons(valid), "vid", "received_at", HOUR_S, weight="copies", out="_n")
     d = d.withColumn("_dense", F.col("_n") > limit)
-    dense = d.where("_dense").select("vid", "received_at")
-    # Dense beacons of a visitor closer than an hour to each other share a cluster.
-    w = Window.partitionBy("vid").orderBy("received_at")
-    gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(w))
-    clusters = (dense.withColumn("_new", F.coalesce(gap > HOUR_S * 1_000_000, F.lit(True)).cast("int"))
-                .withColumn("_c", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("vid", "_c").agg(F.min("received_at").alias("_lo"), F.max("received_at").alias("_hi")))
+    dense = d.where("_dense").select("vid", "received_at", "pv", "dur", "sc")
+    # Dense beacons of a visitor at most an hour apart share a cluster, named by its first time.
+    clusters = (run_starts(dense, HOUR_S).groupBy("vid", F.col("_start").alias("_c"))
+                .agg(F.min("received_at").alias("_lo"), F.max("received_at").alias("_hi")))
     # Rows of each cluster's span plus the hour before it, matched through hour buckets.
     hours = F.sequence(F.floor(F.unix_seconds("_lo") / HOUR_S) - 1, F.floor(F.unix_seconds("_hi") / HOUR_S))
     cb = clusters.withColumn("_h", F.explode(hours))
@@ -122,10 +119,6 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
             .withColumn("accepted", F.col("copies") - F.coalesce("_ref", F.lit(0))).drop("_ref", "_dense"))
 
 
-def _order_key() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER])
-
-
 def _bucketed(df: DataFrame, bucket_s: int) -> DataFrame:
     return df.withColumn("_bk", F.floor(F.unix_seconds("received_at") / bucket_s))
 
@@ -205,19 +198,24 @@ def assign_sessions(valid: DataFrame, idle_s: int = 1800, bucket_s: int = BUCKET
                         F.col("_o.ref").alias("open_ref"), F.col("_o.ia").alias("open_ia"))
 
 
-def gap_sessions(valid: DataFrame, idle_s: int = 1800, bucket_s: int = BUCKET_S) -> DataFrame:
-    """Sessions as maximal runs of a visitor's beacons at most `idle_s` apart.
+def run_starts(b: DataFrame, idle_s: int, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Add `_start`: start time of the run (beacons at most `idle_s` apart) each beacon belongs to.
 
-    Each beacon gets the start time of its session (the latest gap beacon at or before it, carried
-    from earlier buckets when the bucket has none yet); sessions are then one aggregation.
+    The start is the latest gap beacon at or before the row in its bucket, else the one carried
+    from the visitor's earlier buckets.
     """
-    b = previous_beacon_gap(valid.select("vid", "pv", "received_at", "dur", "sc"), idle_s, bucket_s)
+    b = previous_beacon_gap(b, idle_s, bucket_s)
     upto = Window.partitionBy("vid", "_bk").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
     start = F.when(F.col("_gap"), F.col("received_at"))
     b = b.withColumn("_start", F.last(start, ignorenulls=True).over(upto))
     s = b.groupBy("vid", "_bk").agg(F.max(start).alias("_ls"))
     s = s.select("vid", "_bk", F.last("_ls", ignorenulls=True).over(_prev_buckets()).alias("_carry"))
-    b = b.join(s, ["vid", "_bk"]).withColumn("_start", F.coalesce("_start", "_carry"))
+    return b.join(s, ["vid", "_bk"]).withColumn("_start", F.coalesce("_start", "_carry")).drop("_carry", "_bk", "_gap")
+
+
+def gap_sessions(valid: DataFrame, idle_s: int = 1800, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Sessions as maximal runs of a visitor's beacons at most `idle_s` apart (one aggregation per run)."""
+    b = run_starts(valid.select("vid", "pv", "received_at", "dur", "sc"), idle_s, bucket_s)
     return b.groupBy("vid", "_start").agg(
         F.min("received_at").alias("session_start"),
         F.timestamp_add("SECOND", F.lit(idle_s), F.max("received_at")).alias("session_end"),
