@@ -60,9 +60,10 @@ def live_attempts(attempts: DataFrame, deleted_users: DataFrame, as_of=None) ->
     """Current attempts of accounts that are not erased, optionally up to `as_of`, with local day."""
     from speaklake.functions.columns import ts_lit
 
-    a = drop_erased(current_attempts(attempts), deleted_users)
     if as_of is not None:
-        a = a.where(F.col("created_at") <= ts_lit(as_of))
+        # created_at is the attempt's creation time, equal in every landing: filter before the dedupe.
+        attempts = attempts.where(F.col("created_at") <= ts_lit(as_of))
+    a = drop_erased(current_attempts(attempts), deleted_users)
     return a.withColumn("day", local_date("created_at"))
 
 

@@ -47,7 +47,7 @@ def cost_facts(attempts: DataFrame, sessions: DataFrame, users: DataFrame, delet
     t = utc(as_of)
     m0 = utc_month_start(t)
     in_month = (F.col("created_at") >= ts_lit(m0)) & (F.col("created_at") <= ts_lit(t))
-    a = current_attempts(attempts).where(in_month)
+    a = current_attempts(attempts.where(in_month))
     llm = F.coalesce(F.col("used_llm"), F.lit(False))
     pa = a.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("attempts"),
