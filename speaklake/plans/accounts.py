@@ -16,6 +16,7 @@ from speaklake.functions.columns import (
 )
 from speaklake.operators.current import current_users, drop_erased
 from speaklake.plans.params import PERIOD_END
+from speaklake.plans.sql_views import CURRENT_USERS, LOCAL
 from speaklake.sources.tables import Tables
 
 # Monthly price by tier for card / instant-transfer (pix) payers, and the price for other tiers.
@@ -235,3 +236,72 @@ def subscription_sync_due(spark: SparkSession, root: str) -> DataFrame:
     """Card subscriptions to re-check with the payment provider."""
     t = Tables(spark, root)
     return build_subscription_sync_due(t.billing_events, t.users, t.deleted_users)
+
+
+# Reference SQL (DuckDB) for the account reports at the default moment.
+AS_OF_SQL = "TIMESTAMPTZ '2026-10-01 03:00:00+00'"
+
+ACCOUNT_STATUS_SQL = f"""
+WITH {CURRENT_USERS},
+s AS (SELECT user_id, plan, trial_ends_at,
+        CASE WHEN plan = 'owner' THEN 'owner'
+             WHEN plan IN ('active', 'canceled') THEN CASE WHEN paid_until > {AS_OF_SQL} THEN 'active' ELSE 'expired' END
+             WHEN plan = 'trial' THEN CASE WHEN trial_ends_at <= {AS_OF_SQL} THEN 'expired' ELSE 'trial' END
+             ELSE 'expired' END AS status FROM cur_users)
+SELECT user_id, status,
+       CASE WHEN status = 'trial' AND trial_ends_at IS NOT NULL
+            THEN greatest(ceil(epoch_us(trial_ends_at - {AS_OF_SQL}) / 86400000000.0), 0)::INT END AS days_left,
+       plan = 'canceled' AS canceled
+FROM s
+"""
+
+ADMIN_ACCOUNT_STATS_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT count(*)::BIGINT AS signups, count(*) FILTER (WHERE email_verified)::BIGINT AS verified,
+       count(*) FILTER (WHERE plan = 'trial' AND (trial_ends_at IS NULL OR trial_ends_at > {AS_OF_SQL}))::BIGINT AS trial_active,
+       count(*) FILTER (WHERE plan = 'trial' AND trial_ends_at <= {AS_OF_SQL})::BIGINT AS trial_ended,
+       count(*) FILTER (WHERE wants_subscription_at IS NOT NULL)::BIGINT AS want_to_pay,
+       count(*) FILTER (WHERE plan IN ('active', 'canceled') AND paid_until > {AS_OF_SQL})::BIGINT AS paying
+FROM cur_users WHERE plan <> 'owner'
+"""
+
+SIGNUPS_BY_DAY_SQL = f"""
+WITH {CURRENT_USERS},
+d AS (SELECT unnest(generate_series(DATE '2026-09-02', DATE '2026-10-01', INTERVAL 1 DAY))::DATE AS day),
+u AS (SELECT (created_at {LOCAL})::DATE AS day, email_verified FROM cur_users WHERE plan <> 'owner')
+SELECT d.day, count(u.day)::BIGINT AS signups, count(*) FILTER (WHERE u.email_verified)::BIGINT AS verified
+FROM d LEFT JOIN u ON u.day = d.day GROUP BY d.day
+"""
+
+SIGNUPS_BY_TRACK_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT track, count(*)::BIGINT AS users,
+       count(*) FILTER (WHERE plan IN ('active', 'canceled') OR paid_until IS NOT NULL)::BIGINT AS paid
+FROM cur_users WHERE plan <> 'owner' GROUP BY track
+"""
+
+USERS_BY_LEVEL_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT level, count(*)::BIGINT AS users FROM cur_users WHERE plan <> 'owner' GROUP BY level
+"""
+
+MRR_SQL = f"""
+WITH {CURRENT_USERS},
+p AS (SELECT tier, CASE WHEN mp_status = 'authorized' THEN 'card' ELSE 'pix' END AS method FROM cur_users
+      WHERE plan IN ('active', 'canceled') AND paid_until > {AS_OF_SQL}),
+g AS (SELECT tier, method, CASE
+        WHEN tier = 'basico' THEN CASE WHEN method = 'card' THEN 22.90 ELSE 21.90 END
+        WHEN tier = 'pro' THEN CASE WHEN method = 'card' THEN 29.90 ELSE 27.90 END
+        WHEN tier = 'intensivo' THEN CASE WHEN method = 'card' THEN 40.90 ELSE 38.90 END
+        ELSE 29.90 END::DECIMAL(10,2) AS gross FROM p)
+SELECT tier, method, count(*)::BIGINT AS payers, round(sum(gross), 2)::DOUBLE AS gross,
+       round(sum(gross * (1 - CASE WHEN method = 'card' THEN 4.99 ELSE 0.99 END / 100)), 2)::DOUBLE AS net
+FROM g GROUP BY tier, method
+"""
+
+INTEREST_LIST_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT user_id, email, wants_subscription_at FROM cur_users
+WHERE email_verified AND wants_subscription_at IS NOT NULL AND plan NOT IN ('active', 'owner')
+"""
+
