@@ -16,7 +16,7 @@ from speaklake.functions.columns import (
 )
 from speaklake.operators.current import current_users, drop_erased
 from speaklake.plans.params import PERIOD_END
-from speaklake.plans.sql_views import CURRENT_USERS, LOCAL
+from speaklake.plans.sql_views import CURRENT_ATTEMPTS, CURRENT_USERS, LOCAL
 from speaklake.sources.tables import Tables
 
 # Monthly price by tier for card / instant-transfer (pix) payers, and the price for other tiers.
@@ -305,3 +305,10 @@ SELECT user_id, email, wants_subscription_at FROM cur_users
 WHERE email_verified AND wants_subscription_at IS NOT NULL AND plan NOT IN ('active', 'owner')
 """
 
+LEGACY_ACCOUNT_COUNTS_SQL = f"""
+WITH {CURRENT_USERS}, {CURRENT_ATTEMPTS},
+n AS (SELECT user_id, count(*) AS n FROM cur_attempts GROUP BY user_id)
+SELECT u.user_id, u.name, u.created_at, coalesce(n.n, 0)::BIGINT AS attempts
+FROM cur_users u LEFT JOIN n USING (user_id) WHERE u.email IS NULL
+"""
+
