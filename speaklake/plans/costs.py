@@ -23,6 +23,7 @@ from speaklake.plans.accounts import access_status, monthly_net, payers
 from speaklake.plans.gold import DEFAULT_TOKENS_IN, DEFAULT_TOKENS_OUT
 from speaklake.plans.interview import PASS_SCORE, build_small_cohort_suppression, CRITERIA
 from speaklake.plans.params import COST_AS_OF, PERIOD_END
+from speaklake.plans.sql_views import CURRENT_ATTEMPTS, CURRENT_USERS
 from speaklake.sources.tables import Tables
 
 BRL_PER_USD = "5.50"
@@ -279,3 +280,62 @@ def pilot_report(spark: SparkSession, root: str) -> DataFrame:
     """Pilot cohort report with fixed limits and small-cohort-safe criteria means."""
     t = Tables(spark, root)
     return build_pilot_report(t.promo_codes, t.users, t.attempts, t.interview_sessions, t.deleted_users)
+
+
+# Reference SQL (DuckDB) for month-to-date cost per learner (as_of 2026-09-30 23:00 UTC) and the promo report.
+UNIT_COST_BY_USER_SQL = f"""
+WITH {CURRENT_ATTEMPTS}, {CURRENT_USERS},
+a AS (SELECT *, json_extract(raw, '$.result.llm.usage') AS u FROM cur_attempts
+      WHERE created_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AND created_at <= TIMESTAMPTZ '2026-09-30 23:00:00+00'),
+pa AS (SELECT user_id, count(*) AS attempts,
+              sum(CASE WHEN engine = 'azure' THEN coalesce(audio_ms, 0) ELSE 0 END) AS ms,
+              count(*) FILTER (WHERE used_llm) AS llm_calls,
+              count(*) FILTER (WHERE used_llm AND json_type(u) = 'OBJECT') AS llm_measured,
+              coalesce(sum(coalesce(TRY_CAST(json_extract_string(raw, '$.result.llm.usage.in') AS INT), 800)) FILTER (WHERE used_llm), 0) AS tok_in,
+              coalesce(sum(coalesce(TRY_CAST(json_extract_string(raw, '$.result.llm.usage.out') AS INT), 500)) FILTER (WHERE used_llm), 0) AS tok_out
+       FROM a GROUP BY user_id),
+ps AS (SELECT user_id, count(*) AS iv_sessions, sum(llm_in_tokens) AS iv_in, sum(llm_out_tokens) AS iv_out
+       FROM interview_sessions
+       WHERE created_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AND created_at <= TIMESTAMPTZ '2026-09-30 23:00:00+00'
+       GROUP BY user_id),
+j AS (SELECT coalesce(pa.user_id, ps.user_id) AS user_id, coalesce(attempts, 0) AS attempts, coalesce(ms, 0) AS ms,
+             coalesce(llm_calls, 0) AS llm_calls, coalesce(llm_measured, 0) AS llm_measured, coalesce(tok_in, 0) AS tok_in,
+             coalesce(tok_out, 0) AS tok_out, coalesce(iv_sessions, 0) AS iv_sessions, coalesce(iv_in, 0) AS iv_in,
+             coalesce(iv_out, 0) AS iv_out
+      FROM pa FULL JOIN ps ON pa.user_id = ps.user_id)
+SELECT j.user_id,
+       CASE WHEN plan IN ('active', 'canceled') AND paid_until > TIMESTAMPTZ '2026-09-30 23:00:00+00' THEN 'paying'
+            WHEN plan IN ('active', 'canceled') THEN 'churned'
+            WHEN plan = 'trial' AND (trial_ends_at IS NULL OR trial_ends_at > TIMESTAMPTZ '2026-09-30 23:00:00+00') THEN 'trial'
+            ELSE 'expired' END AS segment,
+       plan IN ('active', 'canceled') OR paid_until IS NOT NULL AS converted,
+       attempts::BIGINT AS attempts, (ms::DECIMAL(38,10) / 3600000)::DOUBLE AS az_h, llm_calls::BIGINT AS llm_calls,
+       llm_measured::BIGINT AS llm_measured, tok_in::BIGINT AS tok_in, tok_out::BIGINT AS tok_out,
+       iv_sessions::BIGINT AS iv_sessions, iv_in::BIGINT AS iv_in, iv_out::BIGINT AS iv_out,
+       (ms::DECIMAL(38,10) / 3600000 * 1.32)::DOUBLE AS azure_usd,
+       (((tok_in + iv_in) * 1.0 + (tok_out + iv_out) * 5.0)::DECIMAL(38,10) / 1000000)::DOUBLE AS llm_usd,
+       (ms::DECIMAL(38,10) / 3600000 * 1.32 + ((tok_in + iv_in) * 1.0 + (tok_out + iv_out) * 5.0)::DECIMAL(38,10) / 1000000)::DOUBLE AS total_usd
+FROM j JOIN cur_users u ON u.user_id = j.user_id WHERE plan <> 'owner'
+"""
+
+PROMO_REPORT_SQL = f"""
+WITH {CURRENT_ATTEMPTS}, {CURRENT_USERS},
+pa AS (SELECT user_id, count(*) AS n, sum(CASE WHEN engine = 'azure' THEN coalesce(audio_ms, 0) ELSE 0 END) AS ms
+       FROM cur_attempts GROUP BY user_id),
+ps AS (SELECT user_id, count(*) AS sims, count(*) FILTER (WHERE status = 'finished') AS fin,
+              count(*) FILTER (WHERE status = 'finished' AND overall >= 75) AS aprov FROM interview_sessions GROUP BY user_id),
+pu AS (SELECT u.user_id, u.promo_code AS code, u.email_verified, coalesce(n, 0) AS n, coalesce(ms, 0) AS ms,
+              coalesce(sims, 0) AS sims, coalesce(fin, 0) AS fin, coalesce(aprov, 0) AS aprov
+       FROM cur_users u LEFT JOIN pa USING (user_id) LEFT JOIN ps USING (user_id) WHERE u.promo_code IS NOT NULL)
+SELECT c.code, c.label, c.active, c.trial_days, c.max_uses, c.used_count, c.expires_at, c.audio_min, c.max_sims,
+       count(pu.user_id)::BIGINT AS signups, count(*) FILTER (WHERE pu.email_verified)::BIGINT AS verified,
+       count(*) FILTER (WHERE pu.n >= 1)::BIGINT AS practiced, count(*) FILTER (WHERE pu.sims >= 1)::BIGINT AS started_sim,
+       coalesce(sum(pu.sims), 0)::BIGINT AS sims, coalesce(sum(pu.fin), 0)::BIGINT AS finished,
+       count(*) FILTER (WHERE pu.aprov > 0)::BIGINT AS approved,
+       round(coalesce(sum(pu.ms), 0)::DECIMAL(38,10) / 60000, 1)::DOUBLE AS azure_min,
+       count(*) FILTER (WHERE pu.user_id IS NOT NULL AND c.audio_min IS NOT NULL AND pu.ms >= 0.8 * c.audio_min * 60000)::BIGINT AS near_audio,
+       count(*) FILTER (WHERE pu.user_id IS NOT NULL AND c.max_sims IS NOT NULL AND pu.sims >= 0.8 * c.max_sims)::BIGINT AS near_sims
+FROM promo_codes c LEFT JOIN pu ON pu.code = c.code
+GROUP BY c.code, c.label, c.active, c.trial_days, c.max_uses, c.used_count, c.expires_at, c.audio_min, c.max_sims
+"""
+

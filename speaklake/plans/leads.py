@@ -18,6 +18,7 @@ from speaklake.functions.columns import (
 from speaklake.operators.current import current_attempts
 from speaklake.plans.accounts import prospects
 from speaklake.plans.params import PERIOD_END
+from speaklake.plans.sql_views import CURRENT_ATTEMPTS, CURRENT_USERS
 from speaklake.sources.tables import Tables
 
 USER_COLUMNS = ["user_id", "name", "email", "email_verified", "plan", "level", "target_level", "created_at",
@@ -277,3 +278,41 @@ def signups_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Top twelve sign-up sources of recent accounts."""
     t = Tables(spark, root)
     return build_signups_by_source(t.users, t.attempts, t.deleted_users)
+
+
+# Reference SQL (DuckDB) for the lead table and segment counts at the default moment.
+LEAD_TABLE_SQL = f"""
+WITH {CURRENT_USERS}, {CURRENT_ATTEMPTS},
+p AS (SELECT user_id, count(*) AS attempts, min(created_at) AS first_at, max(created_at) AS last_at,
+             sum(CASE WHEN engine = 'azure' THEN coalesce(audio_ms, 0) ELSE 0 END) AS ms,
+             round(avg(main_score::DECIMAL(28,8)), 1)::DOUBLE AS avg_score
+      FROM cur_attempts GROUP BY user_id)
+SELECT u.user_id, name, email, email_verified, plan, level, target_level, created_at, trial_ends_at, paid_until, mp_status,
+       wants_subscription_at, signup_source, signup_campaign, signup_content, coalesce(p.attempts, 0)::BIGINT AS attempts,
+       first_at, last_at, round(coalesce(ms, 0)::DECIMAL(38,10) / 60000, 1)::DOUBLE AS azure_min, avg_score,
+       CASE WHEN plan IN ('active', 'canceled') AND paid_until > TIMESTAMPTZ '2026-10-01 03:00:00+00' THEN 'paying'
+            WHEN plan IN ('active', 'canceled') THEN 'churned'
+            WHEN plan = 'trial' AND (trial_ends_at IS NULL OR trial_ends_at > TIMESTAMPTZ '2026-10-01 03:00:00+00') THEN 'trial'
+            ELSE 'expired' END AS segment
+FROM cur_users u LEFT JOIN p USING (user_id) WHERE plan <> 'owner'
+"""
+
+LEAD_SEGMENT_COUNTS_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL}),
+c AS (SELECT
+  count(*) AS "all", count(*) FILTER (WHERE segment = 'trial') AS trial,
+  count(*) FILTER (WHERE segment = 'trial' AND trial_ends_at <= TIMESTAMPTZ '2026-10-03 03:00:00+00') AS trial_expiring,
+  count(*) FILTER (WHERE segment = 'trial' AND created_at < TIMESTAMPTZ '2026-09-28 03:00:00+00'
+                   AND (last_at IS NULL OR last_at < TIMESTAMPTZ '2026-09-28 03:00:00+00')) AS trial_inactive,
+  count(*) FILTER (WHERE segment = 'trial' AND azure_min >= 96.0) AS near_quota,
+  count(*) FILTER (WHERE segment = 'expired') AS expired,
+  count(*) FILTER (WHERE segment = 'expired' AND attempts >= 3) AS expired_engaged,
+  count(*) FILTER (WHERE segment = 'paying') AS paying, count(*) FILTER (WHERE segment = 'churned') AS churned,
+  count(*) FILTER (WHERE NOT email_verified) AS unverified,
+  count(*) FILTER (WHERE wants_subscription_at IS NOT NULL AND segment <> 'paying') AS want_to_pay,
+  count(*) FILTER (WHERE attempts = 0) AS never_practiced FROM l)
+SELECT segment_name, leads::BIGINT AS leads FROM c UNPIVOT (leads FOR segment_name IN
+  ("all", trial, trial_expiring, trial_inactive, near_quota, expired, expired_engaged, paying, churned, unverified,
+   want_to_pay, never_practiced))
+"""
+
