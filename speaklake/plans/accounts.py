@@ -172,6 +172,27 @@ def build_subscription_sync_due(events: DataFrame, users: DataFrame, deleted: Da
     return j.where(due).select("provider_ref", "user_id", "latest_status")
 
 
+def build_promo_validity(promo_codes: DataFrame, users: DataFrame, deleted: DataFrame,
+                         as_of: datetime = PERIOD_END) -> DataFrame:
+    """Per promo code: whether a sign-up could still redeem it at `as_of` (active, not expired, uses
+    left), with the stored use count next to the accounts that actually carry the code."""
+    n = current_users(users, deleted).where(F.col("promo_code").isNotNull()) \
+        .groupBy(F.col("promo_code").alias("code")).agg(F.count(F.lit(1)).alias("accounts"))
+    t = ts_lit(as_of)
+    valid = (F.col("active") & (F.col("expires_at").isNull() | (F.col("expires_at") > t))
+             & (F.col("max_uses").isNull() | (F.col("used_count") < F.col("max_uses"))))
+    return (promo_codes.join(n, "code", "left")
+            .select("code", "active", "expires_at", "max_uses", "used_count",
+                    F.coalesce("accounts", F.lit(0)).alias("accounts"), F.coalesce(valid, F.lit(False)).alias("valid"),
+                    (F.col("used_count") != F.coalesce("accounts", F.lit(0))).alias("count_mismatch")))
+
+
+def promo_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Which promo codes can still be redeemed, and whether their use counts match the accounts."""
+    t = Tables(spark, root)
+    return build_promo_validity(t.promo_codes, t.users, t.deleted_users)
+
+
 def account_status(spark: SparkSession, root: str) -> DataFrame:
     """Access state of every account: trial, active, expired or owner, with whole trial days left."""
     t = Tables(spark, root)

@@ -238,6 +238,38 @@ def build_signups_by_source(users: DataFrame, attempts: DataFrame, deleted: Data
     return g.orderBy(F.col("signups").desc(), F.col("source").asc()).limit(top)
 
 
+def build_signups_by_campaign(users: DataFrame, attempts: DataFrame, deleted: DataFrame,
+                              as_of: datetime = PERIOD_END, days: int = 30, top: int = 15) -> DataFrame:
+    """Top campaigns of recent sign-ups (campaign, content, source) with practised and paying counts."""
+    u = prospects(users, deleted).where((F.col("created_at") > ts_lit(utc(as_of) - timedelta(days=days)))
+                                        & F.col("signup_campaign").isNotNull())
+    practiced = current_attempts(attempts).select("user_id").distinct().withColumn("_p", F.lit(True))
+    g = u.join(practiced, "user_id", "left").groupBy(
+        F.col("signup_campaign").alias("campaign"), F.coalesce("signup_content", F.lit("")).alias("content"),
+        F.coalesce("signup_source", F.lit("")).alias("src")).agg(
+        F.count(F.lit(1)).alias("signups"), count_if(F.col("_p").isNotNull()).alias("practiced"),
+        count_if(converted(F.col("plan"), F.col("paid_until"))).alias("paid"))
+    return g.orderBy(F.col("signups").desc(), "campaign", "content", "src").limit(top)
+
+
+def build_traffic_signups(users: DataFrame, deleted: DataFrame, as_of: datetime = PERIOD_END, days: int = 30) -> DataFrame:
+    """Sign-ups of the window and those carrying a visitor id (tracked back to a visit)."""
+    u = prospects(users, deleted).where(F.col("created_at") > ts_lit(utc(as_of) - timedelta(days=days)))
+    return u.agg(F.count(F.lit(1)).alias("signups"), count_if(F.col("signup_vid").isNotNull()).alias("signups_tracked"))
+
+
+def signups_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Top fifteen sign-up campaigns of the last 30 days."""
+    t = Tables(spark, root)
+    return build_signups_by_campaign(t.users, t.attempts, t.deleted_users)
+
+
+def traffic_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups of the last 30 days and how many are tracked to a visit."""
+    t = Tables(spark, root)
+    return build_traffic_signups(t.users, t.deleted_users)
+
+
 def lead_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per prospective or paying learner with practice totals and sales segment."""
     t = Tables(spark, root)
