@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speaklake.functions.text import answer_tokens, bigrams, clean_whitespace, redact, words_az
+from speaklake.functions.text import answer_tokens, bigrams, clean_whitespace, redact, star_parts, words_az
 from speaklake.sources.tables import Tables
 
 # An answer copies a suggestion when this share of its word pairs occurs in it, over enough pairs.
@@ -77,6 +77,19 @@ def build_transcript(conversations: DataFrame, cut: int = TRANSCRIPT_CUT) -> Dat
     return g.select("conv_id", "turns", F.array_join(F.transform("_ts", lambda x: x.getField("line")), "\n").alias("transcript"))
 
 
+def build_star_coverage(documents: DataFrame) -> DataFrame:
+    """Per answer: which STAR parts its words cover and the score parts/4 x 100."""
+    d = numbered_documents(documents).withColumn("_t", answer_tokens(F.col("text")))
+    parts = star_parts(F.col("_t"))
+    score = sum((p.cast("int") for p in list(parts.values())[1:]), list(parts.values())[0].cast("int")) * 25
+    return d.select("doc_id", "row_no", *[p.alias(n) for n, p in parts.items()], score.cast("int").alias("score"))
+
+
+def star_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """STAR structure coverage of every answer text."""
+    return build_star_coverage(Tables(spark, root).documents)
+
+
 def text_clean(spark: SparkSession, root: str) -> DataFrame:
     """Documents with normalized whitespace."""
     return build_text_clean(Tables(spark, root).documents)

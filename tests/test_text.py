@@ -103,3 +103,12 @@ def test_pseudonym_long_key_and_short_key(spark):
         pseudonymizer(spark, "short")
     plan = df.select(expr(F.col("v")))._jdf.queryExecution().toString()
     assert long_key not in plan
+
+
+def test_star_coverage_small_rows(spark):
+    # Made-up interview answers.
+    docs = spark.createDataFrame([(1, "Last year I had to migrate the jobs. I built a pipeline and it reduced costs.", "en", "x", 0),
+                                  (2, "Nothing relevant here", "en", "x", 0), (3, None, "en", "x", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: (r.situation, r.task, r.action, r.result, r.score) for r in T.build_star_coverage(docs).collect()}
+    assert got == {1: (True, True, True, True, 100), 2: (False, False, False, False, 0), 3: (False, False, False, False, 0)}
