@@ -84,17 +84,19 @@ def stream_visit_upsert(spark: SparkSession, root: str) -> DataFrame:
     def views(history: DataFrame) -> DataFrame:
         return fold_page_views(admission(history, RATE_LIMIT).where(F.col("accepted") > 0))
 
-    return run_incremental(b, base, ["vid"], views)
+    rows = run_incremental(b, base, ["vid"], views)
+    # A pv re-sent under another visitor id is folded under each visitor; its earliest beacon's visitor wins.
+    cols = [c for c in rows.columns if c != "pv"]
+    first = rows.groupBy("pv").agg(F.min_by(F.struct(*cols), F.struct("created_at", "vid")).alias("_r"))
+    return first.select("pv", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Page views, visitors and new visitors per local day of the streamed page views."""
     pv = stream_visit_upsert(spark, root)
-    # A pv re-sent under another visitor id may appear under two visitors; the earliest wins.
-    first = pv.groupBy("pv").agg(F.min_by(F.struct("created_at", "vid", "is_new"), "created_at").alias("_p"))
-    return (first.groupBy(local_date("_p.created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("pageviews"), F.countDistinct("_p.vid").alias("visitors"),
-                 F.countDistinct(F.when(F.col("_p.is_new"), F.col("_p.vid"))).alias("new_visitors")))
+    return (pv.groupBy(local_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("pageviews"), F.countDistinct("vid").alias("visitors"),
+                 F.countDistinct(F.when(F.col("is_new"), F.col("vid"))).alias("new_visitors")))
 
 
 def stream_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
