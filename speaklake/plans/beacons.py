@@ -62,9 +62,11 @@ def build_attribution_30d(beacons: DataFrame, ttl_s: int = ATTRIBUTION_TTL_S, ma
     key = F.struct(*[F.col(c) for c in ORDER])
     strong = F.col("session_source") != ""
     weak = ~strong & ((F.col("open_ref") != "") | (F.col("open_ia") != ""))
-    ev = loads.select("vid", key.alias("_k"), attrs.alias("_a"), strong.alias("_strong"), weak.alias("_weak"))
-    touch = ev.where("_strong").groupBy("vid").agg(F.max_by("_a", "_k").alias("_a"), F.max("_k").alias("_k"))
     spark = beacons.sparkSession
+    # Only loads that can change the touch are kept, once, for the rounds below.
+    ev = _keep(spark, loads.where(strong | weak).select("vid", key.alias("_k"), attrs.alias("_a"),
+                                                          strong.alias("_strong"), weak.alias("_weak")))
+    touch = ev.where("_strong").groupBy("vid").agg(F.max_by("_a", "_k").alias("_a"), F.max("_k").alias("_k"))
     touch = _keep(spark, touch)
     cand = _keep(spark, ev.where("_weak").join(touch.select("vid", F.col("_k").alias("_sk")), "vid", "left")
                  .where(F.col("_sk").isNull() | (F.col("_k") > F.col("_sk"))).select("vid", "_k", "_a"))
@@ -88,9 +90,14 @@ def build_attribution_30d(beacons: DataFrame, ttl_s: int = ATTRIBUTION_TTL_S, ma
 def _keep(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialize a frame reused across rounds: a reliable checkpoint in the session's checkpoint
     folder when one is set (survives executor loss), else a cached copy."""
+    kept = df.persist()
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.persist()
+        # Persisting first lets the checkpoint write reuse the computed rows instead of recomputing them;
+        # once written, the checkpoint files carry the rows and the cache is released.
+        out = kept.checkpoint()
+        kept.unpersist()
+        return out
+    return kept
 
 
 def build_rolling_rate_limit(beacons: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
