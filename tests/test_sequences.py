@@ -10,7 +10,7 @@ from speaklake.plans import beacons as B
 from speaklake.plans import billing
 from speaklake.plans.extract import build_review_schedule, review_events
 from speaklake.sources.tables import Tables
-from tests import reference_python as ref
+from tests import replays as ref
 
 
 @pytest.fixture(scope="module")
