@@ -333,3 +333,19 @@ SELECT u.user_id, u.name, u.created_at, coalesce(n.n, 0)::BIGINT AS attempts
 FROM cur_users u LEFT JOIN n USING (user_id) WHERE u.email IS NULL
 """
 
+TRIAL_REMINDERS_SQL = f"""
+WITH {CURRENT_USERS},
+e AS (SELECT * FROM cur_users WHERE plan = 'trial' AND email_verified AND email IS NOT NULL)
+SELECT user_id, 'soon' AS kind, email, trial_ends_at FROM e
+WHERE reminder_2d_at IS NULL AND trial_ends_at > {AS_OF_SQL} AND trial_ends_at <= {AS_OF_SQL} + INTERVAL 2 DAY
+UNION ALL
+SELECT user_id, 'ended', email, trial_ends_at FROM e WHERE reminder_end_at IS NULL AND trial_ends_at <= {AS_OF_SQL}
+"""
+
+CONSENT_FILTER_SQL = """
+SELECT user_id, greatest(min(accepted_at) FILTER (WHERE kind = 'cv_storage'),
+                         min(accepted_at) FILTER (WHERE kind = 'cv_ai')) AS accepted_at
+FROM user_consents WHERE version = '2026-08' AND user_id NOT IN (SELECT user_id FROM deleted_users)
+GROUP BY user_id
+HAVING count(*) FILTER (WHERE kind = 'cv_storage') > 0 AND count(*) FILTER (WHERE kind = 'cv_ai') > 0
+"""

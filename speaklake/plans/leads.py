@@ -348,3 +348,22 @@ SELECT segment_name, leads::BIGINT AS leads FROM c UNPIVOT (leads FOR segment_na
    want_to_pay, never_practiced))
 """
 
+INSIGHTS_ACTIVE_SQL = f"""
+WITH {CURRENT_USERS}, {CURRENT_ATTEMPTS},
+a AS (SELECT * FROM cur_attempts WHERE user_id IN (SELECT user_id FROM cur_users WHERE plan <> 'owner')
+      AND created_at <= TIMESTAMPTZ '2026-10-01 03:00:00+00')
+SELECT count(DISTINCT user_id) FILTER (WHERE created_at > TIMESTAMPTZ '2026-09-24 03:00:00+00')::BIGINT AS active_7d,
+       count(DISTINCT user_id) FILTER (WHERE created_at > TIMESTAMPTZ '2026-09-17 03:00:00+00'
+                                       AND created_at <= TIMESTAMPTZ '2026-09-24 03:00:00+00')::BIGINT AS active_prev_7d
+FROM a
+"""
+
+SIGNUPS_BY_SOURCE_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT coalesce(signup_source, 'sem origem') AS source, count(*)::BIGINT AS signups,
+       count(*) FILTER (WHERE email_verified)::BIGINT AS verified,
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM attempts))::BIGINT AS practiced,
+       count(*) FILTER (WHERE plan IN ('active', 'canceled') OR paid_until IS NOT NULL)::BIGINT AS paid
+FROM cur_users WHERE plan <> 'owner' AND created_at > TIMESTAMPTZ '2026-09-01 03:00:00+00'
+GROUP BY 1 ORDER BY signups DESC, source LIMIT 12
+"""

@@ -227,3 +227,25 @@ def suppress_deleted(spark: SparkSession, root: str) -> DataFrame:
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows per table of the layer, zero for a missing table."""
     return build_table_counts(spark, root)
+
+# Reference SQL (DuckDB) for orphan word rows and the erasure counts.
+DQ_ORPHANS_SQL = """
+SELECT attempt_id, seq, count(*)::BIGINT AS rows FROM attempt_words
+WHERE attempt_id NOT IN (SELECT attempt_id FROM attempts) GROUP BY attempt_id, seq
+"""
+
+SUPPRESS_DELETED_SQL = """
+WITH e AS (SELECT DISTINCT user_id FROM deleted_users),
+v AS (SELECT DISTINCT signup_vid AS vid FROM deleted_users WHERE signup_vid IS NOT NULL),
+d AS (SELECT DISTINCT attempt_id FROM attempts WHERE user_id IN (SELECT user_id FROM e))
+SELECT 'attempts' AS table_name, count(*) FILTER (WHERE user_id IN (SELECT user_id FROM e))::BIGINT AS removed,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM e))::BIGINT AS kept FROM attempts
+UNION ALL SELECT 'attempt_words', count(*) FILTER (WHERE attempt_id IN (SELECT attempt_id FROM d)),
+       count(*) FILTER (WHERE attempt_id NOT IN (SELECT attempt_id FROM d)) FROM attempt_words
+UNION ALL SELECT 'visits', count(*) FILTER (WHERE vid IN (SELECT vid FROM v)),
+       count(*) FILTER (WHERE vid IS NULL OR vid NOT IN (SELECT vid FROM v)) FROM visits
+UNION ALL SELECT 'users', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM e)),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM e)) FROM users
+UNION ALL SELECT 'review_items', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM e)),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM e)) FROM review_items
+"""
