@@ -156,6 +156,30 @@ def bronze_ingest(spark: SparkSession, root: str, first: date | str = PERIOD_FIR
     return out
 
 
+def run_bronze(spark: SparkSession, root: str, bronze_root: str, first: date | str = PERIOD_FIRST_DAY,
+               last: date | str = PERIOD_LAST_DAY) -> dict[str, str]:
+    """Replace the window of every bronze table and remove erased accounts from the whole table.
+
+    Each new version is the previous version outside the window plus the window's landed rows, so
+    an empty window day ends up empty, rows outside the window are kept, and erasure is re-applied
+    on every run. Daily tables are partitioned by dt, snapshot tables by snapshot.
+    """
+    first, last = to_date(first), to_date(last)
+    t = Tables(spark, root)
+    window = bronze_frames(t, first, last)
+    merged = {}
+    for name in DAILY + SNAPSHOTS:
+        part = "dt" if name in DAILY else "snapshot"
+        old = read_latest(spark, bronze_root, name)
+        keep = old.where(~F.col(part).between(F.lit(first), F.lit(last))) if old is not None else None
+        merged[name] = keep.unionByName(window[name], allowMissingColumns=True) if keep is not None else window[name]
+    kept = suppress({n: merged[n] for n in ("attempts", "attempt_words", "visits", "users", "review_items")},
+                    t.deleted_users)
+    kept["deleted_users"] = merged["deleted_users"]
+    return {name: write_version(kept[name], bronze_root, name, ["dt" if name in DAILY else "snapshot"])
+            for name in DAILY + SNAPSHOTS}
+
+
 # ---------------------------------------------------------------- landing extract
 
 def extract_frames(t: Tables, first: date, last: date) -> dict[str, DataFrame]:

@@ -70,3 +70,16 @@ def test_csv_export_format(spark, root):
     lines = data.split(b"\r\n")
     assert len([x for x in lines if x]) == export.count() + 1
     assert all(x.startswith(b'"') and x.endswith(b'"') for x in lines[1:] if x)
+
+
+def test_bronze_window_replace_is_idempotent(spark, root):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lake.run_bronze(spark, root, out)
+    first = {n: lake.read_latest(spark, out, n).count() for n in ("attempts", "visits", "users")}
+    lake.run_bronze(spark, root, out, "2026-09-01", "2026-09-30")
+    again = {n: lake.read_latest(spark, out, n).count() for n in ("attempts", "visits", "users")}
+    assert first == again
+    want = {r.table_name: r.rows for r in lake.bronze_ingest(spark, root).collect()}
+    assert all(first[n] == want[n] for n in first)
+    cols = lake.read_latest(spark, out, "attempts").columns
+    assert "_ingested_at" in cols and "_source_file" in cols
