@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from speaklake.operators.materialize import keep
+
 # Interval after n on-time steps (n = 0..4); a fifth step removes the item.
 LADDER = (1, 3, 7, 14, 30)
 
@@ -30,7 +32,7 @@ def _ladder(step) -> F.Column:
 def replay_reviews(events: DataFrame) -> DataFrame:
     """events: user_id, word, day (date), ord (orderable), weak (bool). One row per item alive at the end."""
     w = Window.partitionBy("user_id", "word").orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
-    e = events.withColumn("seg", F.sum(F.col("weak").cast("int")).over(w))
+    e = keep(events.withColumn("seg", F.sum(F.col("weak").cast("int")).over(w)))
     starts = e.where("weak").select("user_id", "word", "seg", F.col("day").alias("start_day"))
     ok = e.where(~F.col("weak") & (F.col("seg") > 0)).select("user_id", "word", "seg", "day")
     keys = ["user_id", "word", "seg"]
@@ -48,6 +50,7 @@ def replay_reviews(events: DataFrame) -> DataFrame:
                          F.when(F.col("_d").isNotNull() & (F.col("step") + 1 < len(LADDER)),
                                 F.date_add("_d", _ladder(F.col("step") + 1)))
                          .otherwise(F.col("due")).alias("due"))
+    st = keep(st)
     removed = F.col("step") >= len(LADDER)
     per_item = st.groupBy("user_id", "word").agg(
         F.max("seg").alias("_last"),

@@ -17,6 +17,7 @@ from speaklake.operators.beacons import (
     HOUR_S, ORDER, RATE_LIMIT, admission, assign_sessions, distinct_beacons, gap_sessions, trailing_counts,
     valid_beacons,
 )
+from speaklake.operators.materialize import keep
 from speaklake.plans.params import ONLINE_AS_OF
 from speaklake.sources.tables import Tables
 
@@ -62,44 +63,30 @@ def build_attribution_30d(beacons: DataFrame, ttl_s: int = ATTRIBUTION_TTL_S, ma
     key = F.struct(*[F.col(c) for c in ORDER])
     strong = F.col("session_source") != ""
     weak = ~strong & ((F.col("open_ref") != "") | (F.col("open_ia") != ""))
-    spark = beacons.sparkSession
     # Only loads that can change the touch are kept, once, for the rounds below.
-    ev = _keep(spark, loads.where(strong | weak).select("vid", key.alias("_k"), attrs.alias("_a"),
+    ev = keep(loads.where(strong | weak).select("vid", key.alias("_k"), attrs.alias("_a"),
                                                           strong.alias("_strong"), weak.alias("_weak")))
     touch = ev.where("_strong").groupBy("vid").agg(F.max_by("_a", "_k").alias("_a"), F.max("_k").alias("_k"))
-    touch = _keep(spark, touch)
-    cand = _keep(spark, ev.where("_weak").join(touch.select("vid", F.col("_k").alias("_sk")), "vid", "left")
+    touch = keep(touch)
+    cand = keep(ev.where("_weak").join(touch.select("vid", F.col("_k").alias("_sk")), "vid", "left")
                  .where(F.col("_sk").isNull() | (F.col("_k") > F.col("_sk"))).select("vid", "_k", "_a"))
     # First referrer touch of visitors without a campaign touch.
     first = cand.join(touch.select("vid"), "vid", "left_anti").groupBy("vid").agg(
         F.min_by("_a", "_k").alias("_a"), F.min("_k").alias("_k"))
-    touch = _keep(spark, touch.unionByName(first))
+    touch = keep(touch.unionByName(first))
     for _ in range(max_rounds):
         nxt = (cand.join(touch.select("vid", F.col("_a.at").alias("_at")), "vid")
                .where(F.col("_a.at") > F.timestamp_add("SECOND", F.lit(ttl_s), F.col("_at")))
                .groupBy("vid").agg(F.min_by("_a", "_k").alias("_na"), F.min("_k").alias("_nk")))
-        nxt = _keep(spark, nxt)
+        nxt = keep(nxt)
         if nxt.isEmpty():
             break
-        touch = _keep(spark, touch.join(nxt, "vid", "left").select(
+        touch = keep(touch.join(nxt, "vid", "left").select(
             "vid", F.coalesce("_na", "_a").alias("_a"), F.coalesce("_nk", "_k").alias("_k")))
     return touch.select("vid", F.col("_a.at").alias("attributed_at"), "_a.source", "_a.campaign", "_a.content",
                         "_a.ref_host", "_a.inapp")
 
 
-def _keep(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialize a frame reused across rounds: a reliable checkpoint in the session's checkpoint
-    folder when one is set (survives executor loss), else a cached copy."""
-    kept = df.persist()
-    if spark.sparkContext.getCheckpointDir():
-        # Persisting first lets the checkpoint write reuse the computed rows instead of recomputing them;
-        # once written, the checkpoint files carry the rows and the cache is released.
-        out = kept.checkpoint()
-        kept.unpersist()
-        return out
-    return kept
-
-
 def build_rolling_rate_limit(beacons: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     d = trailing_counts(distinct_beacons(valid_beacons(beacons)), "vid", "received_at", HOUR_S, weight="copies")
     over = F.col("n") > limit
