@@ -339,3 +339,18 @@ FROM promo_codes c LEFT JOIN pu ON pu.code = c.code
 GROUP BY c.code, c.label, c.active, c.trial_days, c.max_uses, c.used_count, c.expires_at, c.audio_min, c.max_sims
 """
 
+UNIT_COST_BY_SEGMENT_SQL = f"""
+WITH c AS ({UNIT_COST_BY_USER_SQL})
+SELECT segment, (CASE segment WHEN 'paying' THEN 0 WHEN 'trial' THEN 1 WHEN 'expired' THEN 2 WHEN 'churned' THEN 3 END)::INT
+       AS sort_order, count(*)::BIGINT AS users, sum(azure_usd) AS azure_usd, sum(llm_usd) AS llm_usd,
+       sum(total_usd) AS total_usd
+FROM c GROUP BY segment
+"""
+
+UNIT_COST_TOP10_SQL = f"""
+WITH c AS ({UNIT_COST_BY_USER_SQL})
+SELECT row_number() OVER (ORDER BY total_usd DESC, user_id)::INT AS rank, user_id, segment,
+       round((az_h * 60)::DECIMAL(38,10), 1)::DOUBLE AS azure_min, llm_calls,
+       round(total_usd::DECIMAL(38,10), 2)::DOUBLE AS usd, round((total_usd * 5.50)::DECIMAL(38,10), 2)::DOUBLE AS brl
+FROM c ORDER BY total_usd DESC, user_id LIMIT 10
+"""

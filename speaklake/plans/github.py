@@ -80,3 +80,18 @@ def github_repo_totals(spark: SparkSession, root: str) -> DataFrame:
 def github_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily views and unique visitors over all repositories, zero-filled."""
     return build_github_by_day(Tables(spark, root).repo_traffic)
+
+# Reference SQL (DuckDB) for the daily series (today 2026-09-30, 7 days).
+GITHUB_BY_DAY_SQL = """
+WITH r AS (
+  SELECT repo, TRY_CAST(fetched_on AS DATE) AS fetched, TRY_CAST(day AS DATE) AS day,
+         CASE WHEN regexp_full_match(trim(views), '[+-]?[0-9]{1,18}') THEN trim(views)::BIGINT ELSE 0 END AS views,
+         CASE WHEN regexp_full_match(trim(uniques), '[+-]?[0-9]{1,18}') THEN trim(uniques)::BIGINT ELSE 0 END AS uniques
+  FROM repo_traffic WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+l AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY repo, day ORDER BY fetched DESC) AS rn FROM r
+        WHERE fetched <= DATE '2026-09-30' AND day BETWEEN DATE '2026-09-24' AND DATE '2026-09-30') WHERE rn = 1),
+d AS (SELECT unnest(generate_series(DATE '2026-09-24', DATE '2026-09-30', INTERVAL 1 DAY))::DATE AS day)
+SELECT d.day, coalesce(sum(views), 0)::BIGINT AS views, coalesce(sum(uniques), 0)::BIGINT AS uniques
+FROM d LEFT JOIN l USING (day) GROUP BY d.day
+"""

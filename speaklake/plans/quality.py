@@ -249,3 +249,36 @@ UNION ALL SELECT 'users', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM
 UNION ALL SELECT 'review_items', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM e)),
        count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM e)) FROM review_items
 """
+
+DQ_RANGES_SQL = """
+WITH p AS (
+  SELECT json_extract(pj, '$.score')::DOUBLE AS score FROM (
+    SELECT unnest(json_extract(wj, '$.phonemes[*]')) AS pj FROM (
+      SELECT unnest(json_extract(raw, '$.result.words[*]')) AS wj FROM (
+        SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY extracted_at DESC) AS rn FROM attempts)
+        WHERE rn = 1 AND engine = 'azure' AND level IN (1, 2)))))
+SELECT 'attempts.main_score' AS rule, count(*) FILTER (WHERE main_score IS NULL OR main_score < 0 OR main_score > 100)::BIGINT AS violations FROM attempts
+UNION ALL SELECT 'attempts.accuracy', count(*) FILTER (WHERE accuracy < 0 OR accuracy > 100) FROM attempts
+UNION ALL SELECT 'attempts.completeness', count(*) FILTER (WHERE completeness < 0 OR completeness > 100) FROM attempts
+UNION ALL SELECT 'attempts.fluency', count(*) FILTER (WHERE fluency < 0 OR fluency > 100) FROM attempts
+UNION ALL SELECT 'attempts.level', count(*) FILTER (WHERE level IS NULL OR level < 1 OR level > 5) FROM attempts
+UNION ALL SELECT 'attempts.engine', count(*) FILTER (WHERE engine IS NULL OR engine NOT IN ('browser', 'azure')) FROM attempts
+UNION ALL SELECT 'attempts.audio_ms', count(*) FILTER (WHERE audio_ms < 0) FROM attempts
+UNION ALL SELECT 'attempt_words.score', count(*) FILTER (WHERE score < 0 OR score > 100) FROM attempt_words
+UNION ALL SELECT 'attempt_phonemes.score', count(*) FILTER (WHERE score < 0 OR score > 100) FROM p
+UNION ALL SELECT 'visits.dur_s', count(*) FILTER (WHERE dur_s < 0) FROM visits
+"""
+
+DQ_UNIQUE_SQL = """
+WITH k AS (
+  SELECT 'attempts' AS t, count(*) AS n FROM attempts GROUP BY extracted_at, attempt_id
+  UNION ALL SELECT 'attempt_words', count(*) FROM attempt_words GROUP BY extracted_at, attempt_id, seq
+  UNION ALL SELECT 'visits', count(*) FROM visits GROUP BY extracted_at, pv
+  UNION ALL SELECT 'users', count(*) FROM users GROUP BY snapshot, user_id
+  UNION ALL SELECT 'review_items', count(*) FROM review_items GROUP BY snapshot, user_id, word
+  UNION ALL SELECT 'deleted_users', count(*) FROM deleted_users GROUP BY snapshot, user_id)
+SELECT t AS table_name, count(*) FILTER (WHERE n > 1)::BIGINT AS duplicate_keys,
+       coalesce(sum(n - 1) FILTER (WHERE n > 1), 0)::BIGINT AS duplicate_rows
+FROM k GROUP BY t
+"""
