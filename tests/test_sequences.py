@@ -146,3 +146,17 @@ def test_gap_sessions_match_replay(spark, root, beacons_pdf, bucket_s):
     got = {(r.vid, _naive(r.session_start)): (_naive(r.session_end), r.beacons, r.pageviews)
            for r in gap_sessions(valid_beacons(Tables(spark, root).beacons), bucket_s=bucket_s).collect()}
     assert got == want
+
+
+def test_approx_daily_visitors_within_five_percent(spark, root):
+    from pyspark.sql import functions as F
+
+    from speaklake.functions.columns import local_date
+
+    b = valid_beacons(Tables(spark, root).beacons, ("vid",))
+    exact = {r.day: (r.beacons, r.n) for r in b.groupBy(local_date("received_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("beacons"), F.countDistinct("vid").alias("n")).collect()}
+    got = {r.day: (r.beacons, r.visitors) for r in B.build_approx_daily_visitors(Tables(spark, root).beacons).collect()}
+    assert set(got) == set(exact)
+    for d, (n, v) in exact.items():
+        assert got[d][0] == n and abs(got[d][1] - v) <= 0.05 * v

@@ -43,3 +43,16 @@ def test_stream_review_schedule_equals_batch(stream_spark, root):
     cols = ["user_id", "word", "interval_days", "next_due", "misses", "hits", "last_day"]
     assert rows(jobs.stream_review_schedule(stream_spark, root), cols) == \
         rows(build_review_schedule(t.attempts, t.attempt_words, t.deleted_users), cols)
+
+
+def test_stream_online_windows_within_tolerance(stream_spark, root):
+    from pyspark.sql import functions as F
+
+    t = Tables(stream_spark, root)
+    exact = (valid_beacons(t.beacons).groupBy(F.window("received_at", "5 minutes", "1 minute").alias("w"))
+             .agg(F.countDistinct("vid").alias("n")).select(F.col("w.start").alias("s"), F.col("w.end").alias("e"), "n"))
+    want = {(r.s, r.e): r.n for r in exact.collect()}
+    got = {(r.window_start, r.window_end): r.visitors for r in jobs.stream_online_now(stream_spark, root).collect()}
+    assert set(got) == set(want)
+    for k, n in want.items():
+        assert abs(got[k] - n) <= (1 if n <= 20 else 0.1 * n), (k, got[k], n)
