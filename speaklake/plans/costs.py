@@ -354,3 +354,53 @@ SELECT row_number() OVER (ORDER BY total_usd DESC, user_id)::INT AS rank, user_i
        round(total_usd::DECIMAL(38,10), 2)::DOUBLE AS usd, round((total_usd * 5.50)::DECIMAL(38,10), 2)::DOUBLE AS brl
 FROM c ORDER BY total_usd DESC, user_id LIMIT 10
 """
+
+QUOTA_USAGE_SQL = f"""
+WITH {CURRENT_ATTEMPTS}, {CURRENT_USERS},
+a AS (SELECT user_id, sum(CASE WHEN engine = 'azure' THEN coalesce(audio_ms, 0) ELSE 0 END) AS all_ms,
+             sum(CASE WHEN engine = 'azure' AND created_at >= TIMESTAMPTZ '2026-10-01 00:00:00+00' THEN coalesce(audio_ms, 0) ELSE 0 END) AS month_ms,
+             count(*) FILTER (WHERE used_llm AND created_at > TIMESTAMPTZ '2026-09-30 03:00:00+00') AS llm
+      FROM cur_attempts WHERE created_at <= TIMESTAMPTZ '2026-10-01 03:00:00+00' GROUP BY user_id),
+s AS (SELECT user_id, count(*) AS sims FROM interview_sessions
+      WHERE created_at >= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND created_at <= TIMESTAMPTZ '2026-10-01 03:00:00+00' GROUP BY user_id),
+u AS (SELECT u.*, p.audio_min AS promo_min,
+        CASE WHEN plan = 'owner' THEN 'owner'
+             WHEN plan IN ('active', 'canceled') THEN CASE WHEN paid_until > TIMESTAMPTZ '2026-10-01 03:00:00+00' THEN 'active' ELSE 'expired' END
+             WHEN plan = 'trial' THEN CASE WHEN trial_ends_at <= TIMESTAMPTZ '2026-10-01 03:00:00+00' THEN 'expired' ELSE 'trial' END
+             ELSE 'expired' END AS status
+      FROM cur_users u LEFT JOIN promo_codes p ON p.code = u.promo_code),
+j AS (SELECT u.user_id, status,
+        (CASE WHEN status = 'active' THEN coalesce(month_ms, 0) ELSE coalesce(all_ms, 0) END)::BIGINT AS used,
+        (CASE WHEN status = 'owner' THEN NULL
+              WHEN status = 'active' THEN CASE tier WHEN 'basico' THEN 30 WHEN 'pro' THEN 60 WHEN 'intensivo' THEN 120 ELSE 300 END
+              ELSE coalesce(promo_min, 120) END * 60000)::BIGINT AS lim,
+        coalesce(llm, 0)::BIGINT AS llm, coalesce(sims, 0)::BIGINT AS sims
+      FROM u LEFT JOIN a USING (user_id) LEFT JOIN s USING (user_id))
+SELECT user_id, status, used AS audio_ms_used, lim AS audio_ms_limit, llm AS llm_calls_24h, sims AS sims_month,
+       coalesce(lim IS NOT NULL AND used >= lim, false) AS over_quota
+FROM j
+"""
+
+UNIT_ECONOMICS_SQL = f"""
+WITH c AS ({UNIT_COST_BY_USER_SQL}),
+x AS (SELECT sum(total_usd::DECIMAL(38,12)) AS t, sum(az_h::DECIMAL(38,12)) AS h, sum(llm_calls) AS calls,
+             sum(iv_sessions) AS iv, count(*) AS n, sum(llm_measured) AS meas,
+             sum(total_usd::DECIMAL(38,12)) FILTER (WHERE NOT converted) AS unconv,
+             sum(total_usd::DECIMAL(38,12)) FILTER (WHERE segment = 'paying') AS paycost FROM c),
+{CURRENT_USERS},
+p AS (SELECT count(*) AS payers, sum(CASE
+        WHEN tier = 'basico' THEN CASE WHEN m = 'card' THEN 22.90 ELSE 21.90 END
+        WHEN tier = 'pro' THEN CASE WHEN m = 'card' THEN 29.90 ELSE 27.90 END
+        WHEN tier = 'intensivo' THEN CASE WHEN m = 'card' THEN 40.90 ELSE 38.90 END
+        ELSE 29.90 END * (1 - CASE WHEN m = 'card' THEN 4.99 ELSE 0.99 END / 100)) AS net
+      FROM (SELECT tier, CASE WHEN mp_status = 'authorized' THEN 'card' ELSE 'pix' END AS m FROM cur_users
+            WHERE plan IN ('active', 'canceled') AND paid_until > TIMESTAMPTZ '2026-09-30 23:00:00+00')),
+y AS (SELECT *, round(coalesce(net, 0), 2) AS net_r, round(coalesce(paycost, 0) * 5.50, 2) AS cost_r FROM x, p)
+SELECT coalesce(t, 0)::DOUBLE AS total_usd, round(coalesce(h, 0), 4)::DOUBLE AS azure_h, coalesce(calls, 0)::BIGINT AS llm_calls,
+       coalesce(iv, 0)::BIGINT AS interviews, n::BIGINT AS active_users,
+       CASE WHEN calls > 0 THEN round(100 * meas::DECIMAL(38,10) / calls) END::BIGINT AS measured_pct,
+       round(coalesce(unconv, 0) * 5.50, 2)::DOUBLE AS unconverted_brl, payers::BIGINT AS paying_users,
+       net_r::DOUBLE AS net_brl, cost_r::DOUBLE AS cost_brl, (net_r - cost_r)::DOUBLE AS margin_brl,
+       CASE WHEN net_r > 0 THEN round(100 * (net_r - cost_r) / net_r, 1) END::DOUBLE AS margin_pct
+FROM y
+"""

@@ -95,3 +95,26 @@ d AS (SELECT unnest(generate_series(DATE '2026-09-24', DATE '2026-09-30', INTERV
 SELECT d.day, coalesce(sum(views), 0)::BIGINT AS views, coalesce(sum(uniques), 0)::BIGINT AS uniques
 FROM d LEFT JOIN l USING (day) GROUP BY d.day
 """
+
+GITHUB_REPO_TOTALS_SQL = """
+WITH r AS (
+  SELECT repo, TRY_CAST(fetched_on AS DATE) AS fetched, TRY_CAST(day AS DATE) AS day,
+         CASE WHEN regexp_full_match(trim(views), '[+-]?[0-9]{1,18}') THEN trim(views)::BIGINT ELSE 0 END AS views,
+         CASE WHEN regexp_full_match(trim(uniques), '[+-]?[0-9]{1,18}') THEN trim(uniques)::BIGINT ELSE 0 END AS uniques,
+         CASE WHEN regexp_full_match(trim(clones), '[+-]?[0-9]{1,18}') THEN trim(clones)::BIGINT ELSE 0 END AS clones,
+         CASE WHEN regexp_full_match(trim(stars), '[+-]?[0-9]{1,18}') THEN trim(stars)::BIGINT ELSE 0 END AS stars,
+         CASE WHEN regexp_full_match(trim(forks), '[+-]?[0-9]{1,18}') THEN trim(forks)::BIGINT ELSE 0 END AS forks
+  FROM repo_traffic WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+u AS (SELECT * FROM r WHERE fetched <= DATE '2026-09-30'),
+l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY repo, day ORDER BY fetched DESC) AS rn FROM u) WHERE rn = 1),
+s AS (SELECT repo, sum(views) FILTER (WHERE day BETWEEN DATE '2026-09-24' AND DATE '2026-09-30') AS views,
+             sum(uniques) FILTER (WHERE day BETWEEN DATE '2026-09-24' AND DATE '2026-09-30') AS uniques,
+             sum(clones) FILTER (WHERE day BETWEEN DATE '2026-09-24' AND DATE '2026-09-30') AS clones FROM l GROUP BY repo),
+f AS (SELECT repo, fetched, arg_max(stars, day) AS stars, arg_max(forks, day) AS forks FROM u GROUP BY repo, fetched),
+p AS (SELECT repo, max(fetched) AS lf, arg_max(stars, fetched) AS ls, arg_max(forks, fetched) AS lfk,
+             coalesce(max(fetched) FILTER (WHERE fetched < DATE '2026-09-24'), min(fetched)) AS bf FROM f GROUP BY repo)
+SELECT p.repo, coalesce(s.views, 0)::BIGINT AS views, coalesce(s.uniques, 0)::BIGINT AS uniques,
+       coalesce(s.clones, 0)::BIGINT AS clones, ls::BIGINT AS stars, lfk::BIGINT AS forks,
+       CASE WHEN bf <> lf THEN ls - (SELECT stars FROM f WHERE f.repo = p.repo AND f.fetched = p.bf) END::BIGINT AS stars_delta
+FROM p LEFT JOIN s USING (repo)
+"""

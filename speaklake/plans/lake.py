@@ -289,3 +289,19 @@ def run_gold(spark: SparkSession, root: str, gold_root: str) -> dict[str, str]:
     """Write the six gold tables, then report the data tests (failures do not delete rows)."""
     t = Tables(spark, root)
     return {name: write_version(df, gold_root, name) for name, df in gold_frames(t).items()}
+
+# Reference SQL (DuckDB) for the silver attempts.
+SILVER_BUILD_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY extracted_at DESC) AS rn FROM attempts)
+  WHERE rn = 1 AND user_id NOT IN (SELECT user_id FROM deleted_users))
+SELECT attempt_id, user_id, created_at, level, engine, main_score, audio_ms, used_llm,
+       TRY_CAST(json_extract_string(raw, '$.result.llm.usage.in') AS INT) AS llm_in_tokens,
+       TRY_CAST(json_extract_string(raw, '$.result.llm.usage.out') AS INT) AS llm_out_tokens,
+       (created_at AT TIME ZONE 'Etc/GMT+3')::DATE AS attempt_date
+FROM cur
+WHERE main_score BETWEEN 0 AND 100 AND level BETWEEN 1 AND 5 AND engine IN ('azure', 'browser')
+  AND NOT coalesce(accuracy < 0 OR accuracy > 100, false) AND NOT coalesce(completeness < 0 OR completeness > 100, false)
+  AND NOT coalesce(fluency < 0 OR fluency > 100, false) AND NOT coalesce(audio_ms < 0, false)
+"""

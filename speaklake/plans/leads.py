@@ -105,8 +105,9 @@ def build_lead_page(users: DataFrame, attempts: DataFrame, deleted: DataFrame, a
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*sort)).cast("int"))
     total = m.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
     page = ranked.where(F.col("rank") > offset).withColumn("_k", F.lit(1))
+    kind = dict(leads.dtypes)[order]
     return (page.join(F.broadcast(total), "_k")
-            .select("rank", "user_id", F.col(order).cast("string").alias("sort_value"), "total"))
+            .select("rank", "user_id", text_of(F.col(order), kind).alias("sort_value"), "total"))
 
 
 # Export headers in order, each with the lead-table column it shows.
@@ -138,16 +139,19 @@ def _number_text(c: Column) -> Column:
     return F.regexp_replace(c.cast("string"), r"\.0$", "")
 
 
-def _cell(c: Column, kind: str) -> Column:
+def text_of(c: Column, kind: str) -> Column:
+    """Text of a value: ISO-8601 UTC for timestamps, true/false, shortest numbers; null stays null."""
     if kind == "timestamp":
-        v = _iso_utc(c)
-    elif kind == "boolean":
-        v = F.when(c, "true").when(~c, "false")
-    elif kind in ("double", "int", "bigint"):
-        v = _number_text(c)
-    else:
-        v = c
-    v = F.coalesce(v, F.lit(""))
+        return F.when(c.isNotNull(), _iso_utc(c))
+    if kind == "boolean":
+        return F.when(c, "true").when(~c, "false")
+    if kind in ("double", "int", "bigint"):
+        return _number_text(c)
+    return c.cast("string")
+
+
+def _cell(c: Column, kind: str) -> Column:
+    v = F.coalesce(text_of(c, kind), F.lit(""))
     return F.when(v.rlike(r"^[=+\-@]"), F.concat(F.lit("'"), v)).otherwise(v)
 
 
@@ -367,3 +371,48 @@ SELECT coalesce(signup_source, 'sem origem') AS source, count(*)::BIGINT AS sign
 FROM cur_users WHERE plan <> 'owner' AND created_at > TIMESTAMPTZ '2026-09-01 03:00:00+00'
 GROUP BY 1 ORDER BY signups DESC, source LIMIT 12
 """
+
+INSIGHTS_FUNNEL_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL}),
+m AS (SELECT user_id, sum(CASE WHEN engine = 'azure' THEN coalesce(audio_ms, 0) ELSE 0 END) AS a FROM (
+        SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY extracted_at DESC) AS rn FROM attempts) WHERE rn = 1)
+      GROUP BY user_id),
+u AS (SELECT user_id, sub_started_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY snapshot DESC) AS rn FROM users) WHERE rn = 1),
+j AS (SELECT l.*, coalesce(m.a, 0) AS a, u.sub_started_at,
+             plan IN ('active', 'canceled') OR paid_until IS NOT NULL AS paid_ever
+      FROM l LEFT JOIN m USING (user_id) LEFT JOIN u USING (user_id))
+SELECT count(*)::BIGINT AS signups, count(*) FILTER (WHERE email_verified)::BIGINT AS verified,
+       count(*) FILTER (WHERE attempts >= 1)::BIGINT AS practiced, count(*) FILTER (WHERE attempts >= 5)::BIGINT AS engaged,
+       count(*) FILTER (WHERE paid_ever)::BIGINT AS paid_ever, count(*) FILTER (WHERE segment = 'paying')::BIGINT AS paying_now,
+       count(*) FILTER (WHERE trial_ends_at <= TIMESTAMPTZ '2026-10-01 03:00:00+00' OR paid_ever)::BIGINT AS trial_decided,
+       count(*) FILTER (WHERE first_at <= created_at + INTERVAL 24 HOUR)::BIGINT AS activated_24h,
+       round(avg(epoch_us(first_at - created_at)::DECIMAL(38,10) / 3600000000), 1)::DOUBLE AS hours_to_first,
+       round(avg(epoch_us(sub_started_at - created_at)::DECIMAL(38,10) / 86400000000), 1)::DOUBLE AS days_to_pay,
+       count(*) FILTER (WHERE segment = 'trial' AND trial_ends_at <= TIMESTAMPTZ '2026-10-03 03:00:00+00')::BIGINT AS trial_expiring,
+       count(*) FILTER (WHERE segment = 'trial' AND created_at < TIMESTAMPTZ '2026-09-28 03:00:00+00'
+                        AND (last_at IS NULL OR last_at < TIMESTAMPTZ '2026-09-28 03:00:00+00'))::BIGINT AS trial_inactive,
+       count(*) FILTER (WHERE segment = 'trial' AND a >= 5760000)::BIGINT AS near_quota,
+       count(*) FILTER (WHERE segment = 'expired' AND attempts >= 3)::BIGINT AS expired_engaged,
+       count(*) FILTER (WHERE wants_subscription_at IS NOT NULL AND segment <> 'paying')::BIGINT AS want_to_pay,
+       count(*) FILTER (WHERE NOT email_verified)::BIGINT AS unverified,
+       count(*) FILTER (WHERE created_at > TIMESTAMPTZ '2026-09-24 03:00:00+00')::BIGINT AS signups_7d,
+       count(*) FILTER (WHERE created_at > TIMESTAMPTZ '2026-09-17 03:00:00+00'
+                        AND created_at <= TIMESTAMPTZ '2026-09-24 03:00:00+00')::BIGINT AS signups_prev_7d
+FROM j
+"""
+
+LEAD_PAGE_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL}),
+m AS (SELECT * FROM l WHERE segment = 'trial' AND created_at < TIMESTAMPTZ '2026-09-28 03:00:00+00'
+        AND (last_at IS NULL OR last_at < TIMESTAMPTZ '2026-09-28 03:00:00+00')
+        AND (contains(lower(coalesce(name, '')), 'ka') OR contains(lower(coalesce(email, '')), 'ka'))),
+r AS (SELECT *, row_number() OVER (ORDER BY last_at DESC NULLS LAST, created_at DESC, user_id) AS rank,
+             count(*) OVER () AS total FROM m)
+SELECT rank::INT AS rank, user_id,
+       strftime(last_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN microsecond(last_at) % 1000000 <> 0 THEN '.' || lpad((microsecond(last_at) % 1000000)::VARCHAR, 6, '0') ELSE '' END
+         || '+00:00' AS sort_value, total::BIGINT AS total
+FROM r WHERE rank > 20 AND rank <= 40
+"""
