@@ -349,3 +349,15 @@ FROM user_consents WHERE version = '2026-08' AND user_id NOT IN (SELECT user_id
 GROUP BY user_id
 HAVING count(*) FILTER (WHERE kind = 'cv_storage') > 0 AND count(*) FILTER (WHERE kind = 'cv_ai') > 0
 """
+
+SUBSCRIPTION_SYNC_DUE_SQL = f"""
+WITH {CURRENT_USERS},
+e AS (SELECT * FROM billing_events WHERE method = 'card' AND event_at <= {AS_OF_SQL}
+      AND user_id NOT IN (SELECT user_id FROM deleted_users)),
+s AS (SELECT provider_ref, min(event_at) AS first_at,
+             arg_max(status, (event_at, received_at, -ascii(status))) AS st,
+             arg_max(user_id, (event_at, received_at, -ascii(status))) AS user_id FROM e GROUP BY provider_ref)
+SELECT provider_ref, s.user_id, st AS latest_status FROM s LEFT JOIN cur_users u ON u.user_id = s.user_id
+WHERE coalesce(u.plan IN ('active', 'canceled'), false)
+   OR (st = 'pending' AND first_at > {AS_OF_SQL} - INTERVAL 3 DAY)
+"""
