@@ -404,3 +404,41 @@ SELECT coalesce(t, 0)::DOUBLE AS total_usd, round(coalesce(h, 0), 4)::DOUBLE AS
        CASE WHEN net_r > 0 THEN round(100 * (net_r - cost_r) / net_r, 1) END::DOUBLE AS margin_pct
 FROM y
 """
+
+PILOT_REPORT_SQL = f"""
+WITH {CURRENT_ATTEMPTS}, {CURRENT_USERS},
+pick AS (SELECT c.code FROM promo_codes c LEFT JOIN (SELECT promo_code, count(*) AS n FROM cur_users GROUP BY promo_code) x
+         ON x.promo_code = c.code ORDER BY coalesce(n, 0) DESC, c.code LIMIT 1),
+pa AS (SELECT user_id, count(*) AS n, sum(CASE WHEN engine = 'azure' THEN coalesce(audio_ms, 0) ELSE 0 END) AS ms
+       FROM cur_attempts GROUP BY user_id),
+ps AS (SELECT user_id, count(*) AS sims, count(*) FILTER (WHERE status = 'finished') AS fin,
+              count(*) FILTER (WHERE status = 'finished' AND overall >= 75) AS aprov FROM interview_sessions GROUP BY user_id),
+pu AS (SELECT u.user_id, u.email_verified, coalesce(n, 0) AS n, coalesce(ms, 0) AS ms, coalesce(sims, 0) AS sims,
+              coalesce(fin, 0) AS fin, coalesce(aprov, 0) AS aprov
+       FROM cur_users u LEFT JOIN pa USING (user_id) LEFT JOIN ps USING (user_id) WHERE u.promo_code = (SELECT code FROM pick)),
+s AS (SELECT u.user_id,
+             TRY_CAST(json_extract_string(report, '$.criteria.star') AS DOUBLE) AS star,
+             TRY_CAST(json_extract_string(report, '$.criteria.technical') AS DOUBLE) AS technical,
+             TRY_CAST(json_extract_string(report, '$.criteria.vocabulary') AS DOUBLE) AS vocabulary,
+             TRY_CAST(json_extract_string(report, '$.criteria.grammar') AS DOUBLE) AS grammar,
+             TRY_CAST(json_extract_string(report, '$.criteria.clarity') AS DOUBLE) AS clarity
+      FROM interview_sessions i JOIN cur_users u ON u.user_id = i.user_id
+      WHERE i.status = 'finished' AND i.report IS NOT NULL AND u.promo_code = (SELECT code FROM pick)),
+cr AS (SELECT count(DISTINCT user_id) AS students, avg(star::DECIMAL(28,8)) AS star, avg(technical::DECIMAL(28,8)) AS technical,
+              avg(vocabulary::DECIMAL(28,8)) AS vocabulary, avg(grammar::DECIMAL(28,8)) AS grammar,
+              avg(clarity::DECIMAL(28,8)) AS clarity FROM s)
+SELECT (SELECT code FROM pick) AS code, count(pu.user_id)::BIGINT AS signups,
+       count(*) FILTER (WHERE pu.email_verified)::BIGINT AS verified, count(*) FILTER (WHERE pu.n >= 1)::BIGINT AS practiced,
+       count(*) FILTER (WHERE pu.sims >= 1)::BIGINT AS started_sim, coalesce(sum(pu.sims), 0)::BIGINT AS sims,
+       coalesce(sum(pu.fin), 0)::BIGINT AS finished, count(*) FILTER (WHERE pu.aprov > 0)::BIGINT AS approved,
+       round(coalesce(sum(pu.ms), 0)::DECIMAL(38,10) / 60000, 1)::DOUBLE AS azure_min,
+       count(*) FILTER (WHERE pu.ms >= 0.8 * 36 * 60000)::BIGINT AS near_audio,
+       count(*) FILTER (WHERE pu.sims >= 0.8 * 8)::BIGINT AS near_sims,
+       any_value(cr.students)::BIGINT AS students,
+       CASE WHEN any_value(cr.students) >= 5 THEN round(any_value(cr.star), 1) END::DOUBLE AS star,
+       CASE WHEN any_value(cr.students) >= 5 THEN round(any_value(cr.technical), 1) END::DOUBLE AS technical,
+       CASE WHEN any_value(cr.students) >= 5 THEN round(any_value(cr.vocabulary), 1) END::DOUBLE AS vocabulary,
+       CASE WHEN any_value(cr.students) >= 5 THEN round(any_value(cr.grammar), 1) END::DOUBLE AS grammar,
+       CASE WHEN any_value(cr.students) >= 5 THEN round(any_value(cr.clarity), 1) END::DOUBLE AS clarity
+FROM pu, cr
+"""
