@@ -305,3 +305,48 @@ WHERE main_score BETWEEN 0 AND 100 AND level BETWEEN 1 AND 5 AND engine IN ('azu
   AND NOT coalesce(accuracy < 0 OR accuracy > 100, false) AND NOT coalesce(completeness < 0 OR completeness > 100, false)
   AND NOT coalesce(fluency < 0 OR fluency > 100, false) AND NOT coalesce(audio_ms < 0, false)
 """
+
+BRONZE_INGEST_SQL = """
+WITH e AS (SELECT DISTINCT user_id FROM deleted_users),
+v AS (SELECT DISTINCT signup_vid AS vid FROM deleted_users WHERE signup_vid IS NOT NULL),
+d AS (SELECT DISTINCT attempt_id FROM attempts WHERE user_id IN (SELECT user_id FROM e))
+SELECT 'attempts' AS table_name, count(*)::BIGINT AS rows FROM attempts
+  WHERE dt BETWEEN DATE '2026-06-01' AND DATE '2026-09-30' AND user_id NOT IN (SELECT user_id FROM e)
+UNION ALL SELECT 'attempt_words', count(*) FROM attempt_words
+  WHERE dt BETWEEN DATE '2026-06-01' AND DATE '2026-09-30' AND attempt_id NOT IN (SELECT attempt_id FROM d)
+UNION ALL SELECT 'visits', count(*) FROM visits
+  WHERE dt BETWEEN DATE '2026-06-01' AND DATE '2026-09-30' AND (vid IS NULL OR vid NOT IN (SELECT vid FROM v))
+UNION ALL SELECT 'users', count(*) FROM users
+  WHERE snapshot BETWEEN DATE '2026-06-01' AND DATE '2026-09-30' AND user_id NOT IN (SELECT user_id FROM e)
+UNION ALL SELECT 'review_items', count(*) FROM review_items
+  WHERE snapshot BETWEEN DATE '2026-06-01' AND DATE '2026-09-30' AND user_id NOT IN (SELECT user_id FROM e)
+UNION ALL SELECT 'deleted_users', count(*) FROM deleted_users WHERE snapshot BETWEEN DATE '2026-06-01' AND DATE '2026-09-30'
+"""
+
+DAILY_EXTRACT_SQL = """
+WITH a0 AS (SELECT * EXCLUDE (rn), (created_at AT TIME ZONE 'Etc/GMT+3')::DATE AS day FROM (
+              SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY extracted_at DESC) AS rn FROM attempts) WHERE rn = 1),
+a AS (SELECT * FROM a0 WHERE day BETWEEN DATE '2026-09-29' AND DATE '2026-09-30'
+      AND level BETWEEN 1 AND 5 AND main_score BETWEEN 0 AND 100),
+k AS (SELECT attempt_id, day, raw, engine FROM a WHERE level IN (1, 2)),
+w AS (SELECT w.attempt_id, k.day FROM (
+        SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY attempt_id, seq ORDER BY extracted_at DESC) AS rn FROM attempt_words) WHERE rn = 1) w
+      JOIN k USING (attempt_id)),
+p AS (SELECT day, json_extract(pj, '$.score')::DOUBLE AS score FROM (
+        SELECT day, unnest(json_extract(wj, '$.phonemes[*]')) AS pj FROM (
+          SELECT day, unnest(json_extract(raw, '$.result.words[*]')) AS wj FROM k WHERE engine = 'azure'))),
+v AS (SELECT (created_at AT TIME ZONE 'Etc/GMT+3')::DATE AS day FROM (
+        SELECT *, row_number() OVER (PARTITION BY pv ORDER BY extracted_at DESC) AS rn FROM visits) WHERE rn = 1),
+days AS (SELECT unnest([DATE '2026-09-29', DATE '2026-09-30']) AS day),
+c AS (SELECT 'attempts' AS t, day, count(*) AS n FROM a GROUP BY day
+      UNION ALL SELECT 'attempt_words', day, count(*) FROM w GROUP BY day
+      UNION ALL SELECT 'attempt_phonemes', day, count(*) FROM p WHERE score IS NOT NULL GROUP BY day
+      UNION ALL SELECT 'visits', day, count(*) FROM v GROUP BY day),
+tb AS (SELECT unnest(['attempts', 'attempt_words', 'attempt_phonemes', 'visits']) AS t)
+SELECT tb.t AS table_name, days.day, coalesce(c.n, 0)::BIGINT AS rows FROM tb, days
+  LEFT JOIN c ON c.t = tb.t AND c.day = days.day
+UNION ALL SELECT 'users', DATE '2026-09-30', count(*) FROM users WHERE snapshot = (SELECT max(snapshot) FROM users)
+UNION ALL SELECT 'review_items', DATE '2026-09-30', count(*) FROM review_items WHERE snapshot = (SELECT max(snapshot) FROM review_items)
+UNION ALL SELECT 'deleted_users', DATE '2026-09-30', count(*) FROM deleted_users WHERE snapshot = (SELECT max(snapshot) FROM deleted_users)
+"""

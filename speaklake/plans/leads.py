@@ -416,3 +416,18 @@ SELECT rank::INT AS rank, user_id,
          || '+00:00' AS sort_value, total::BIGINT AS total
 FROM r WHERE rank > 20 AND rank <= 40
 """
+
+SIGNUPS_BY_CAMPAIGN_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT signup_campaign AS campaign, coalesce(signup_content, '') AS content, coalesce(signup_source, '') AS src,
+       count(*)::BIGINT AS signups, count(*) FILTER (WHERE user_id IN (SELECT user_id FROM attempts))::BIGINT AS practiced,
+       count(*) FILTER (WHERE plan IN ('active', 'canceled') OR paid_until IS NOT NULL)::BIGINT AS paid
+FROM cur_users WHERE plan <> 'owner' AND signup_campaign IS NOT NULL AND created_at > TIMESTAMPTZ '2026-09-01 03:00:00+00'
+GROUP BY 1, 2, 3 ORDER BY signups DESC, campaign, content, src LIMIT 15
+"""
+
+TRAFFIC_SIGNUPS_SQL = f"""
+WITH {CURRENT_USERS}
+SELECT count(*)::BIGINT AS signups, count(*) FILTER (WHERE signup_vid IS NOT NULL)::BIGINT AS signups_tracked
+FROM cur_users WHERE plan <> 'owner' AND created_at > TIMESTAMPTZ '2026-09-01 03:00:00+00'
+"""
