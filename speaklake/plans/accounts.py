@@ -361,3 +361,13 @@ SELECT provider_ref, s.user_id, st AS latest_status FROM s LEFT JOIN cur_users u
 WHERE coalesce(u.plan IN ('active', 'canceled'), false)
    OR (st = 'pending' AND first_at > {AS_OF_SQL} - INTERVAL 3 DAY)
 """
+
+PROMO_VALIDITY_SQL = f"""
+WITH {CURRENT_USERS},
+n AS (SELECT promo_code AS code, count(*) AS accounts FROM cur_users WHERE promo_code IS NOT NULL GROUP BY promo_code)
+SELECT c.code, c.active, c.expires_at, c.max_uses, c.used_count, coalesce(n.accounts, 0)::BIGINT AS accounts,
+       coalesce(c.active AND (c.expires_at IS NULL OR c.expires_at > {AS_OF_SQL})
+                AND (c.max_uses IS NULL OR c.used_count < c.max_uses), false) AS valid,
+       c.used_count <> coalesce(n.accounts, 0) AS count_mismatch
+FROM promo_codes c LEFT JOIN n USING (code)
+"""

@@ -282,3 +282,34 @@ SELECT t AS table_name, count(*) FILTER (WHERE n > 1)::BIGINT AS duplicate_keys,
        coalesce(sum(n - 1) FILTER (WHERE n > 1), 0)::BIGINT AS duplicate_rows
 FROM k GROUP BY t
 """
+
+TABLE_COUNTS_SQL = """
+SELECT 'attempts' AS table_name, count(*)::BIGINT AS rows FROM attempts
+UNION ALL SELECT 'attempt_words', count(*) FROM attempt_words
+UNION ALL SELECT 'attempt_phonemes', 0
+UNION ALL SELECT 'visits', count(*) FROM visits
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'review_items', count(*) FROM review_items
+UNION ALL SELECT 'deleted_users', count(*) FROM deleted_users
+"""
+
+
+def _pii_sql() -> str:
+    from speaklake.sources.tables import SCHEMAS
+
+    parts = []
+    for table in ("attempts", "attempt_words", "visits", "users"):
+        cols = [c.strip().split(" ")[0] for c in SCHEMAS[table].split(",") if c.strip().endswith(" string")]
+        for c in cols:
+            if c in KEY_COLUMNS:
+                bad = f"NOT regexp_full_match({c}, '[0-9a-f]{{32}}')"
+            else:
+                bad = (f"(regexp_matches({c}, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+') OR regexp_full_match({c}, "
+                       f"'[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}'))")
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NOT NULL AND {bad})::BIGINT AS violations FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+# Personal-data scan over every string column of the four exported tables.
+DQ_PII_SCAN_SQL = _pii_sql()
