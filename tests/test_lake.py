@@ -83,3 +83,35 @@ def test_bronze_window_replace_is_idempotent(spark, root):
     assert all(first[n] == want[n] for n in first)
     cols = lake.read_latest(spark, out, "attempts").columns
     assert "_ingested_at" in cols and "_source_file" in cols
+
+
+def test_csv_cells_are_spreadsheet_safe(spark):
+    import datetime as dt
+
+    # Made-up account rows with values a spreadsheet would treat as formulas.
+    users = spark.createDataFrame([
+        ("u1", dt.date(2026, 9, 30), "=HYPERLINK(1)", "+5@x.test", True, "trial", 1, "B2",
+         dt.datetime(2026, 9, 1, 12, 0, 0, tzinfo=dt.timezone.utc), None, None, "-camp", "@src"),
+        ("u2", dt.date(2026, 9, 30), "Ana", None, False, "active", 2, None,
+         dt.datetime(2026, 9, 2, 12, 0, 0, 500, tzinfo=dt.timezone.utc),
+         dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc), None, None, None)],
+        "user_id string, snapshot date, name string, email string, email_verified boolean, plan string, level int, "
+        "target_level string, created_at timestamp, paid_until timestamp, trial_ends_at timestamp, signup_campaign string, "
+        "signup_source string")
+    for c, t in [("signup_vid", "string"), ("tier", "string"), ("track", "string"), ("sub_started_at", "timestamp"),
+                 ("mp_status", "string"), ("wants_subscription_at", "timestamp"), ("signup_content", "string"),
+                 ("promo_code", "string"), ("is_admin", "boolean"), ("reminder_2d_at", "timestamp"),
+                 ("reminder_end_at", "timestamp")]:
+        users = users.withColumn(c, F.lit(None).cast(t))
+    attempts = spark.createDataFrame([(1, "u2", dt.datetime(2026, 9, 3, tzinfo=dt.timezone.utc), "azure", 90000, 75.5,
+                                       dt.datetime(2026, 9, 3, 1, tzinfo=dt.timezone.utc))],
+                                     "attempt_id long, user_id string, created_at timestamp, engine string, audio_ms int, "
+                                     "main_score double, extracted_at timestamp")
+    deleted = spark.createDataFrame([], "user_id string, signup_vid string")
+    rows = {r.nome: r for r in leads.build_leads_csv_export(users, attempts, deleted).collect()}
+    bad = rows["'=HYPERLINK(1)"]
+    assert bad.email == "'+5@x.test" and bad.campanha == "'-camp" and bad.origem == "'@src"
+    assert bad.cadastro == "2026-09-01T12:00:00+00:00" and bad.pago_ate == "" and bad.email_confirmado == "true"
+    ana = rows["Ana"]
+    assert ana.rank == 1 and ana.cadastro == "2026-09-02T12:00:00.000500+00:00"
+    assert (ana.treinos, ana.min_audio, ana.nota_media, ana.situacao) == ("1", "1.5", "75.5", "paying")
