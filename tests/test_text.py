@@ -112,3 +112,27 @@ def test_star_coverage_small_rows(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     got = {r.doc_id: (r.situation, r.task, r.action, r.result, r.score) for r in T.build_star_coverage(docs).collect()}
     assert got == {1: (True, True, True, True, 100), 2: (False, False, False, False, 0), 3: (False, False, False, False, 0)}
+
+
+def test_redaction_matches_python_regex_on_documents(spark, root):
+    from speaklake.functions import text as FT
+
+    def py(p):
+        return re.compile(p.replace("(?imU)", "(?im)").replace("(?iU)", "(?i)").replace("(?U)", ""))
+
+    drop = py(FT.DROP_LINE_RE)
+    subs = [py(p) for p in (FT.EMAIL_RE, FT.URL_RE, FT.NATIONAL_ID_RE, FT.POSTCODE_RE, FT.PHONE_RE)]
+
+    def redact_py(t):
+        if t is None:
+            return None
+        t = drop.sub("", t)
+        for p in subs:
+            t = p.sub(FT.REDACTED, t)
+        return t
+
+    docs = pd.read_parquet(f"{root}/documents.parquet")
+    want = sorted((d, redact_py(t)) for d, t in zip(docs.doc_id, docs.text))
+    got = sorted((r.doc_id, r.text) for r in T.build_pii_redact(Tables(spark, root).documents).collect())
+    assert [g for g, w in zip(got, want) if g != w] == []
+    assert any(FT.REDACTED in (t or "") for _, t in got)
