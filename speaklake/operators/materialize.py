@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Compute `df` once for several later uses.
+    """Compute `df` once for several later uses, as a reliable checkpoint: it survives the loss of executors.
 
-    With a checkpoint folder set on the session (spark.checkpoint.dir on a cluster) the rows are
-    written there as a reliable checkpoint, which also cuts the lineage and survives the loss of
-    executors; otherwise they are cached and recomputed from lineage if lost.
+    The files go to the shared folder that the session names in spark.checkpoint.dir. Only a session in local mode
+    may leave it unset; it then gets a temporary folder. Spark removes the files once the frame is out of use if
+    spark.cleaner.referenceTracking.cleanCheckpoints is on.
     """
-    kept = df.persist()
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # Persisting first lets the checkpoint write reuse the computed rows instead of recomputing them;
-        # once written, the checkpoint files carry the rows and the cache is released.
-        out = kept.checkpoint()
-        kept.unpersist()
-        return out
-    return kept
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint()
