@@ -16,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NO_ID = -(2**63)
-BUCKET_BYTES = 16_000_000
+from speaklake.llm.words import mixed
+
+NO_ID = -(2**62)
+BUCKET_BYTES, PART_BYTES = 16_000_000, 8_000_000
 HELD = 1_500_000
 TYPES = {"key": np.uint64, "doc": np.int64, "tie": np.int32, "place": np.int32}
 
@@ -33,30 +34,32 @@ class Places(NamedTuple):
     place: np.ndarray
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """doc, tie and text: what tells documents apart. A null text is an empty one."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("tie"), text.alias("text"))
+def shares(docs: DataFrame) -> tuple[int, int]:
+    """Numbers of buckets and of parts that keep each small, from the bytes of text there are; a dozen at least."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return int(size / BUCKET_BYTES) + 12, int(size / PART_BYTES) + 12
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """Buckets for the places of a corpus, so that one bucket fits a task at any size of the corpus."""
-    return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) + 12
+def identified(docs: DataFrame, parts: int) -> DataFrame:
+    """part, doc, tie and text: documents with what tells them apart. A null text is an empty one."""
+    text = F.coalesce("text", F.lit(""))
+    doc, tie = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.hash(text)
+    return docs.select(part_of(doc, tie, parts).alias("part"), doc.alias("doc"), tie.alias("tie"), text.alias("text"))
 
 
 def joined(parts: list[Places]) -> Places:
     return Places(*(np.concatenate([np.empty(0, t), *x]).astype(t, copy=False)
-                    for t, x in zip(TYPES.values(), zip(*parts, strict=True) if parts else [()] * 4, strict=True)))
+                    for t, x in zip(TYPES.values(), zip(*parts, strict=True) if parts else [()] * len(TYPES), strict=True)))
 
 
-def settled(p: Places) -> tuple[Places, np.ndarray, np.ndarray]:
-    """The places sorted by key, then document and offset; marks of each key's first place, and of places that are
-    not at the first place's document and offset."""
+def settled(p: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the places by key, then document and offset; in it, marks of each key's first place, and of places
+    that are not at the first place's document and offset."""
     order = np.lexsort((p.place, p.tie, p.doc, p.key))
     p = Places(*(x[order] for x in p))
     new = np.append(True, p.key[1:] != p.key[:-1])[: len(p.key)]
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    return p, new, (p.doc != p.doc[first]) | (p.tie != p.tie[first]) | (p.place != p.place[first])
+    return order, new, (p.doc != p.doc[first]) | (p.tie != p.tie[first]) | (p.place != p.place[first])
 
 
 def repeated(new: np.ndarray, other: np.ndarray, later: bool) -> np.ndarray:
@@ -67,30 +70,44 @@ def repeated(new: np.ndarray, other: np.ndarray, later: bool) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(other, starts), np.diff(np.append(starts, len(new))))
 
 
-def packed(p: Places, mask: np.ndarray | slice, keys: bool = True) -> list[bytes | None]:
-    return [x[mask].tobytes() if keys or i else None for i, x in enumerate(p)]
+def rows_of(groups: np.ndarray, count: int, arrays: list[np.ndarray | None]) -> list[list]:
+    """One row per group with its number and its items of each array, packed, in the order in which they stand."""
+    order = np.argsort(groups.astype(np.uint32), kind="stable")
+    bounds = np.searchsorted(groups[order], np.arange(count + 1))
+    arrays = [None if x is None else x[order] for x in arrays]
+    return [[g, *(None if x is None else x[bounds[g]: bounds[g + 1]].tobytes() for x in arrays)] for g in np.flatnonzero(np.diff(bounds))]
+
+
+def table_of(rows: list[list], names: list[str]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [[]] * len(names)
+    return pa.table([pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(columns)], names)
+
 
+def key_type(later: bool) -> type:
+    """Half a key serves to mark candidates, as the bucket tells more of it; verdicts compare the whole key."""
+    return np.uint64 if later else np.uint32
 
-def repeated_places(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]], buckets: int, later: bool) -> DataFrame:
-    """doc, tie and offsets (packed 32-bit integers, in several lists) of the places whose key occurs again.
 
-    `find` gives the places of a batch of `rows`. With `later`, the first place of each key, by document id and
-    offset, is left out.
-    """
-    names = ["bucket", *TYPES]
+def to_buckets(held: list[Places], buckets: int, later: bool) -> pa.Table:
+    """Places as rows for `matched`: those that are settled among themselves, without a key, and one of each key."""
+    p = joined(held)
+    order, new, other = settled(p)
+    known = repeated(new, other, later)
+    first = np.sort(order[new])  # in order of the documents, which packs better than by key
+    key = p.key[first]
+    bucket = ((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    rows = rows_of(bucket, buckets, [key.astype(key_type(later)), p.doc[first], p.tie[first], p.place[first]])
+    done = np.sort(order[known])
+    if len(done):
+        rows.append([int(p.key[0] % np.uint64(buckets)), None, *(x[done].tobytes() for x in p[1:])])
+    return table_of(rows, ["bucket", *TYPES])
 
-    def send(held: list[Places]) -> Iterator[pa.RecordBatch]:
-        p, new, other = settled(joined(held))
-        if not len(new):
-            return
-        known = repeated(new, other, later)
-        first = Places(*(x[new] for x in p))
-        bucket = ((first.key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        bounds = np.searchsorted(bucket, np.arange(buckets + 1))
-        out = [[b, *packed(first, slice(bounds[b], bounds[b + 1]))] for b in np.flatnonzero(np.diff(bounds))]
-        if known.any():  # settled here: these pass through any bucket without their key
-            out += [[int(first.key[0] % np.uint64(buckets)), *packed(p, known, keys=False)]]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int32() if i == 0 else pa.binary()) for i, x in enumerate(zip(*out, strict=True))], names)
+
+BUCKETED = "bucket int, key binary, doc binary, tie binary, place binary"
+
+
+def scattered(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]], buckets: int, later: bool) -> DataFrame:
+    """The places that `find` sees in each batch, as rows for `matched`."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -99,37 +116,55 @@ def repeated_places(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[P
                 held.append(p)
                 size += len(p.key)
                 if size >= HELD:
-                    yield from send(held)
+                    yield from to_buckets(held, buckets, later).to_batches()
                     held, size = [], 0
-        yield from send(held)
+        yield from to_buckets(held, buckets, later).to_batches()
+
+    return rows.mapInArrow(scatter, BUCKETED)
+
+
+def matched(rows: DataFrame, parts: int, later: bool) -> DataFrame:
+    """Places whose key occurs again, by part. With `later`, the first place of each key, by document id and offset,
+    is left out."""
 
     def gather(table: pa.Table) -> pa.Table:
         open_, known = [], []
         for row in table.select(list(TYPES)).to_pylist():
-            arrays = [np.frombuffer(row[c], t) if row[c] is not None else None for c, t in TYPES.items()]
-            if arrays[0] is None:
-                known.append(Places(np.zeros(len(arrays[1]), np.uint64), *arrays[1:]))
+            own = [np.frombuffer(row[c], t) for c, t in list(TYPES.items())[1:]]
+            if row["key"] is None:
+                known.append(Places(np.zeros(len(own[0]), np.uint64), *own))
             else:
-                open_.append(Places(*arrays))
-        p, new, other = settled(joined(open_))
-        mask = repeated(new, other, later)
-        p = joined([Places(*(x[mask] for x in p)), *known])
-        order = np.lexsort((p.place, p.tie, p.doc))
-        doc, tie, place = p.doc[order], p.tie[order], p.place[order]
-        new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]))[: len(doc)])
-        offsets = (np.append(new, len(doc)) * 4).astype(np.int32)
-        places = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(place)])
-        return pa.table({"doc": doc[new], "tie": tie[new], "places": places})
-
-    return (rows.mapInArrow(scatter, "bucket int, key binary, doc binary, tie binary, place binary")
-            .groupBy("bucket").applyInArrow(gather, "doc long, tie int, places binary")
-            .groupBy("doc", "tie").agg(F.collect_list("places").alias("places")))
-
-
-def offsets_by_row(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets of all rows of a `places` column, one row after the other, and where each row's begin."""
-    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-    flat = pc.list_flatten(column)
-    sizes = np.append(0, np.cumsum(pc.binary_length(flat).to_numpy(zero_copy_only=False) // 4)).astype(np.int64)
-    data = np.frombuffer(b"".join(x.as_buffer() for x in flat), np.int32).astype(np.int64)
-    return data, sizes[np.append(0, np.cumsum(lengths)).astype(np.int64)]
+                open_.append(Places(np.frombuffer(row["key"], key_type(later)), *own))
+        p = joined(open_)
+        order, new, other = settled(p)
+        found = order[repeated(new, other, later)]
+        p = joined([Places(*(x[found] for x in p)), *known])
+        return table_of(rows_of(part_number(p.doc, p.tie, parts), parts, list(p[1:])), ["part", "doc", "tie", "place"])
+
+    return rows.groupBy("bucket").applyInArrow(gather, "part int, doc binary, tie binary, place binary")
+
+
+def part_of(doc: Column, tie: Column, parts: int) -> Column:
+    return F.pmod(doc + tie, F.lit(parts)).cast("int")
+
+
+def part_number(doc: np.ndarray, tie: np.ndarray, parts: int) -> np.ndarray:
+    """The same as `part_of`, in a task."""
+    return (doc + tie) % parts
+
+
+def with_places(docs: DataFrame, places: DataFrame, use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """Call `use` on each part's documents with the offsets found in them: those of document i are
+    offsets[bounds[i]: bounds[i + 1]]."""
+
+    def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
+        doc, tie, place = (np.frombuffer(b"".join(found.column(c).to_pylist()), TYPES[c]) for c in ("doc", "tie", "place"))
+        code = mixed(doc.view(np.uint64)) + tie.astype(np.uint64)
+        order = np.argsort(code, kind="stable")
+        wanted = mixed(texts.column("doc").to_numpy().view(np.uint64)) + texts.column("tie").to_numpy().astype(np.uint64)
+        low, high = (np.searchsorted(code[order], wanted, side) for side in ("left", "right"))
+        bounds = np.append(0, np.cumsum(high - low))
+        at = np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])
+        return use(texts, place[order][at].astype(np.int64), bounds)
+
+    return docs.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(apply, schema)

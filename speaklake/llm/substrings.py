@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from speaklake.llm.repeats import NO_ID, Places, bucket_count, identified, offsets_by_row, repeated_places
+from speaklake.llm.repeats import BUCKETED, NO_ID, Places, identified, matched, scattered, shares, to_buckets, with_places
 from speaklake.llm.words import covered, runs_of, split_words, text_chunks
 
 RUN, PERIOD, COVER = 20, 13, (0, 1, 3, 9)
 ANCHOR = RUN - PERIOD + 1
 
 
-def places_of(b: pa.RecordBatch, first: int, row: np.ndarray, key: np.ndarray, place: np.ndarray) -> Places:
+def places_of(b: pa.RecordBatch | pa.Table, first: int, row: np.ndarray, key: np.ndarray, place: np.ndarray) -> Places:
     return Places(key, b.column("doc").to_numpy()[first + row], b.column("tie").to_numpy()[first + row], place.astype(np.int32))
 
 
@@ -41,9 +41,8 @@ def anchors(b: pa.RecordBatch) -> Iterator[Places]:
         yield places_of(b, texts.first, words.row[at[on]], key[on], place[on])
 
 
-def runs_near_anchors(b: pa.RecordBatch) -> Iterator[Places]:
+def runs_near_anchors(b: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> Iterator[Places]:
     """Every run of RUN words that holds a repeated anchor in its first PERIOD positions."""
-    offsets, bounds = offsets_by_row(b.column("places"))
     for texts in text_chunks(b.column("text")):
         n = len(texts.bounds) - 1
         words = split_words(texts)
@@ -58,9 +57,8 @@ def runs_near_anchors(b: pa.RecordBatch) -> Iterator[Places]:
         yield places_of(b, texts.first, words.row[at], key, at - begin[words.row[at]])
 
 
-def trimmed(b: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[bytes]]]:
+def trimmed(b: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[bytes]]]:
     """Per chunk: first row, words of each text, words removed, and the remaining words joined by single blanks."""
-    offsets, bounds = offsets_by_row(b.column("places"))
     for texts in text_chunks(b.column("text")):
         n = len(texts.bounds) - 1
         words = split_words(texts, keys=False)
@@ -80,19 +78,22 @@ def trimmed(b: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, li
 
 def without_repeated_runs(docs: DataFrame, digest: bool = False) -> DataFrame:
     """doc_id, n_words, n_removed and the text that is left, or with `digest` its SHA-256."""
-    rows, buckets = identified(docs), bucket_count(docs)
-    near = rows.join(repeated_places(rows, anchors, buckets, later=False), ["doc", "tie"])
-    again = repeated_places(near, runs_near_anchors, buckets, later=True)
+    buckets, parts = shares(docs)
+    rows = identified(docs, parts)
     last = "kept_sha256" if digest else "text"
 
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for first, total, gone, left in trimmed(b):
-                text = [hashlib.sha256(x).hexdigest() for x in left] if digest else [x.decode() for x in left]
-                yield pa.RecordBatch.from_arrays([b.column("doc").slice(first, len(total)), pa.array(total), pa.array(gone), pa.array(text, pa.string())],
-                                                 ["doc_id", "n_words", "n_removed", last])
+    def compare(texts: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        return to_buckets(list(runs_near_anchors(texts, offsets, bounds)), buckets, later=True)
 
-    return (rows.join(again, ["doc", "tie"], "left").mapInArrow(trim, f"doc_id long, n_words long, n_removed long, {last} string")
+    def trim(texts: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        found = list(trimmed(texts, offsets, bounds))
+        left = [hashlib.sha256(x).hexdigest() if digest else x.decode() for _, _, _, out in found for x in out]
+        total, gone = (np.concatenate([np.empty(0, np.int64), *(x[i] for x in found)]) for i in (1, 2))
+        return pa.table([texts.column("doc"), pa.array(total), pa.array(gone), pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", last])
+
+    near = matched(scattered(rows, anchors, buckets, later=False), parts, later=False)
+    again = matched(with_places(rows, near, compare, BUCKETED), parts, later=True)
+    return (with_places(rows, again, trim, f"doc_id long, n_words long, n_removed long, {last} string")
             .selectExpr(f"nullif(doc_id, {NO_ID}L) as doc_id", "n_words", "n_removed", last))
 
 
