@@ -62,14 +62,30 @@ def settled(p: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, new, (p.doc != p.doc[first]) | (p.tie != p.tie[first]) | (p.place != p.place[first])
 
 
-def repeated(new: np.ndarray, other: np.ndarray, later: bool) -> np.ndarray:
-    """Marks of the places to report: with `later` all but a key's first place, else every place of a key with two."""
-    if later or not len(new):
+def repeated(new: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Marks of all places of the keys that have more than one."""
+    if not len(new):
         return other
     starts = np.flatnonzero(new)
     return np.repeat(np.logical_or.reduceat(other, starts), np.diff(np.append(starts, len(new))))
 
 
+def reported(p: Places, report: str) -> tuple[np.ndarray, Places, np.ndarray]:
+    """Settle places among themselves. Returns one place of each key, in order of the documents; what to report; and
+    which keys of the first result nothing was reported of.
+
+    `report`: "any" reports the places of keys with more than one, "later" all but a key's first. "rank" reports every
+    place as 4 * offset, plus 2 if its key has more than one place, plus 1 if another is first.
+    """
+    order, new, other = settled(p)
+    twice = repeated(new, other)
+    found = order[other if report == "later" else twice]
+    out = Places(*(x[found] for x in p))
+    if report == "rank":
+        out = out._replace(place=out.place * 4 + 2 + other[twice])
+    return order[new], out, ~twice[new]
+
+
 def rows_of(groups: np.ndarray, count: int, arrays: list[np.ndarray | None]) -> list[list]:
     """One row per group with its number and its items of each array, packed, in the order in which they stand."""
     order = np.argsort(groups.astype(np.uint32), kind="stable")
@@ -83,30 +99,31 @@ def table_of(rows: list[list], names: list[str]) -> pa.Table:
     return pa.table([pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(columns)], names)
 
 
-def key_type(later: bool) -> type:
+def key_type(report: str) -> type:
     """Half a key serves to mark candidates, as the bucket tells more of it; verdicts compare the whole key."""
-    return np.uint64 if later else np.uint32
+    return np.uint32 if report == "any" else np.uint64
 
 
-def to_buckets(held: list[Places], buckets: int, later: bool) -> pa.Table:
-    """Places as rows for `matched`: those that are settled among themselves, without a key, and one of each key."""
+def to_buckets(held: list[Places], buckets: int, report: str, sure: list[Places] | None = None) -> pa.Table:
+    """Places as rows for `matched`: one of each key, and without a key those that are settled among themselves or
+    `sure` to be reported."""
     p = joined(held)
-    order, new, other = settled(p)
-    known = repeated(new, other, later)
-    first = np.sort(order[new])  # in order of the documents, which packs better than by key
+    first, done, _ = reported(p, report)
+    first = np.sort(first)  # in order of the documents, which packs better than by key
     key = p.key[first]
     bucket = ((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    rows = rows_of(bucket, buckets, [key.astype(key_type(later)), p.doc[first], p.tie[first], p.place[first]])
-    done = np.sort(order[known])
-    if len(done):
-        rows.append([int(p.key[0] % np.uint64(buckets)), None, *(x[done].tobytes() for x in p[1:])])
+    rows = rows_of(bucket, buckets, [key.astype(key_type(report)), p.doc[first], p.tie[first], p.place[first]])
+    done = joined([done, *(sure or [])])
+    if len(done.doc):
+        by = np.lexsort((done.place, done.tie, done.doc))
+        rows.append([int(mixed(done.doc[by[:1]].view(np.uint64))[0] % np.uint64(buckets)), None, *(x[by].tobytes() for x in done[1:])])
     return table_of(rows, ["bucket", *TYPES])
 
 
 BUCKETED = "bucket int, key binary, doc binary, tie binary, place binary"
 
 
-def scattered(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]], buckets: int, later: bool) -> DataFrame:
+def scattered(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]], buckets: int, report: str) -> DataFrame:
     """The places that `find` sees in each batch, as rows for `matched`."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,16 +133,15 @@ def scattered(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]
                 held.append(p)
                 size += len(p.key)
                 if size >= HELD:
-                    yield from to_buckets(held, buckets, later).to_batches()
+                    yield from to_buckets(held, buckets, report).to_batches()
                     held, size = [], 0
-        yield from to_buckets(held, buckets, later).to_batches()
+        yield from to_buckets(held, buckets, report).to_batches()
 
     return rows.mapInArrow(scatter, BUCKETED)
 
 
-def matched(rows: DataFrame, parts: int, later: bool) -> DataFrame:
-    """Places whose key occurs again, by part. With `later`, the first place of each key, by document id and offset,
-    is left out."""
+def matched(rows: DataFrame, parts: int, report: str) -> DataFrame:
+    """The places that the whole corpus has to report, by part; see `reported`."""
 
     def gather(table: pa.Table) -> pa.Table:
         open_, known = [], []
@@ -134,11 +150,12 @@ def matched(rows: DataFrame, parts: int, later: bool) -> DataFrame:
             if row["key"] is None:
                 known.append(Places(np.zeros(len(own[0]), np.uint64), *own))
             else:
-                open_.append(Places(np.frombuffer(row["key"], key_type(later)), *own))
+                open_.append(Places(np.frombuffer(row["key"], key_type(report)), *own))
         p = joined(open_)
-        order, new, other = settled(p)
-        found = order[repeated(new, other, later)]
-        p = joined([Places(*(x[found] for x in p)), *known])
+        first, found, alone = reported(p, report)
+        if report == "rank":
+            found = joined([found, Places(*(x[first[alone]] for x in p._replace(place=p.place * 4)))])
+        p = joined([found, *known])
         return table_of(rows_of(part_number(p.doc, p.tie, parts), parts, list(p[1:])), ["part", "doc", "tie", "place"])
 
     return rows.groupBy("bucket").applyInArrow(gather, "part int, doc binary, tie binary, place binary")
@@ -155,10 +172,14 @@ def part_number(doc: np.ndarray, tie: np.ndarray, parts: int) -> np.ndarray:
 
 def with_places(docs: DataFrame, places: DataFrame, use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Call `use` on each part's documents with the offsets found in them: those of document i are
-    offsets[bounds[i]: bounds[i + 1]]."""
+    offsets[bounds[i]: bounds[i + 1]]. `places` has packed columns, as `matched` gives them, or plain ones."""
+
+    def column(found: pa.Table, name: str) -> np.ndarray:
+        values = found.column(name)
+        return np.frombuffer(b"".join(values.to_pylist()), TYPES[name]) if pa.types.is_binary(values.type) else values.to_numpy()
 
     def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
-        doc, tie, place = (np.frombuffer(b"".join(found.column(c).to_pylist()), TYPES[c]) for c in ("doc", "tie", "place"))
+        doc, tie, place = (column(found, c) for c in ("doc", "tie", "place"))
         code = mixed(doc.view(np.uint64)) + tie.astype(np.uint64)
         order = np.argsort(code, kind="stable")
         wanted = mixed(texts.column("doc").to_numpy().view(np.uint64)) + texts.column("tie").to_numpy().astype(np.uint64)

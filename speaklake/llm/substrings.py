@@ -83,7 +83,7 @@ def without_repeated_runs(docs: DataFrame, digest: bool = False) -> DataFrame:
     last = "kept_sha256" if digest else "text"
 
     def compare(texts: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
-        return to_buckets(list(runs_near_anchors(texts, offsets, bounds)), buckets, later=True)
+        return to_buckets(list(runs_near_anchors(texts, offsets, bounds)), buckets, report="later")
 
     def trim(texts: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
         found = list(trimmed(texts, offsets, bounds))
@@ -91,8 +91,8 @@ def without_repeated_runs(docs: DataFrame, digest: bool = False) -> DataFrame:
         total, gone = (np.concatenate([np.empty(0, np.int64), *(x[i] for x in found)]) for i in (1, 2))
         return pa.table([texts.column("doc"), pa.array(total), pa.array(gone), pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", last])
 
-    near = matched(scattered(rows, anchors, buckets, later=False), parts, later=False)
-    again = matched(with_places(rows, near, compare, BUCKETED), parts, later=True)
+    near = matched(scattered(rows, anchors, buckets, report="any"), parts, report="any")
+    again = matched(with_places(rows, near, compare, BUCKETED), parts, report="later")
     return (with_places(rows, again, trim, f"doc_id long, n_words long, n_removed long, {last} string")
             .selectExpr(f"nullif(doc_id, {NO_ID}L) as doc_id", "n_words", "n_removed", last))
 
