@@ -2,13 +2,14 @@
 
 Two sets so alike must share one of their first shingles, if both are put in the same order: the first fifth is
 enough. The order puts shingles of many documents last, so a common passage alone brings nobody together. Documents
-that share a first shingle are candidates. They are compared by size, then by 2048-bit signatures, whose bits bound
+that share a first shingle are candidates. They are compared by size, then by 512-bit signatures, whose bits bound
 the overlap from above, and only then by their sorted shingles.
 
 A group of thousands of near copies would give millions of pairs. So each document is first compared with one leader
-per shingle, which links most such groups in few comparisons. Where a shingle still joins documents of different
-components, the rest is compared in full, in tiles: documents of one size band with those of the same or the next one.
-No link between components is missed.
+per shingle, which joins most such groups in few comparisons. Where a shingle is shared by documents of different
+components, these are compared with each other, in tiles: documents of one size band with those of the same or the next
+one. This is done for the components that signatures suggest, and again for those that the sets confirm, so no link
+between components is missed.
 
 Documents with equal sets are one node. With fewer than five words the whole sequence is one shingle. Without words or
 text a document has no shingles and links with nothing. Rows with equal id and text count as one document.
@@ -24,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speaklake.llm.components import components
-from speaklake.llm.repeats import NO_ID, Places, identified, matched, scattered, shares, with_places
+from speaklake.llm.repeats import NO_ID, Places, identified, matched, part_of, scattered, shares, with_places
 from speaklake.llm.words import Texts, mixed, runs_of, split_words, text_chunks
 from speaklake.operators.materialize import keep
 
 SHINGLE, PERCENT = 5, 80
-SIGNATURE_BITS = 2048
+SIGNATURE_BITS = 512
 FREQUENT, OFTEN = 50_000, 0.002  # shingles to put last: at most so many, each in so large a share of some task's documents
 BAND = 1.25
 
@@ -110,53 +111,35 @@ def may_link(n: np.ndarray, m: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.n
 
 
 def summaries(docs: DataFrame) -> DataFrame:
-    """doc, tie, n_shingles and node (fingerprint of the set) of every document."""
+    """doc, tie, node (fingerprint of the set), n (its size) and signature of every document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for texts in text_chunks(b.column("text")):
                 n = len(texts.bounds) - 1
                 row, key = shingles(texts)
-                yield pa.RecordBatch.from_arrays([b.column("doc").slice(texts.first, n), b.column("tie").slice(texts.first, n), pa.array(np.bincount(row, minlength=n)),
-                                                  pa.array(nodes_of(row, key, n))], ["doc", "tie", "n_shingles", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("doc").slice(texts.first, n), b.column("tie").slice(texts.first, n), pa.array(nodes_of(row, key, n)),
+                     pa.array(np.bincount(row, minlength=n)), pa.array([x.tobytes() for x in signatures(row, key, n)], pa.binary())],
+                    ["doc", "tie", "node", "n", "signature"])
 
-    return docs.mapInArrow(measure, "doc long, tie int, n_shingles long, node long")
+    return docs.mapInArrow(measure, "doc long, tie int, node long, n long, signature binary")
 
 
-def candidates(docs: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """Documents whose first shingles occur in others: part, doc, tie, node, n, signature, and those shingles."""
-    buckets, parts = sizes
+def shared_firsts(docs: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """The first shingles that several documents have: key, doc, tie."""
     frequent = frequent_shingles(docs)
 
     def find(b: pa.RecordBatch) -> Iterator[Places]:
         for texts in text_chunks(b.column("text")):
             row, key, place = first_shingles(*shingles(texts), len(texts.bounds) - 1, frequent)
-            yield Places(mixed(key), b.column("doc").to_numpy()[texts.first + row], b.column("tie").to_numpy()[texts.first + row], place.astype(np.int32))
+            yield Places(mixed(key), b.column("doc").to_numpy()[texts.first + row], b.column("tie").to_numpy()[texts.first + row], np.zeros(len(row), np.int32))
 
-    def describe(b: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
-        out = []
-        for texts in text_chunks(b.column("text")):
-            n = len(texts.bounds) - 1
-            row, key = shingles(texts)
-            _, first, place = head = first_shingles(row, key, n, frequent)
-            given = np.repeat(np.arange(n), np.diff(bounds[texts.first: texts.first + n + 1]))
-            known = np.isin((head[0] << 32) + place, (given << 32) + offsets[bounds[texts.first]: bounds[texts.first + n]])
-            held = np.searchsorted(head[0][known], np.arange(n + 1))
-            some = np.diff(held) > 0
-            shared = pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(first[known].view(np.int64)))
-            part = b.select(["part", "doc", "tie"]).slice(texts.first, n)
-            out.append(part.append_column("node", pa.array(nodes_of(row, key, n))).append_column("n", pa.array(np.bincount(row, minlength=n)))
-                       .append_column("signature", pa.array([x.tobytes() for x in signatures(row, key, n)], pa.binary()))
-                       .append_column("firsts", shared).filter(pa.array(some)))
-        return pa.concat_tables(out)
-
-    schema = "part int, doc long, tie int, node long, n long, signature binary, firsts array<long>"
-    found = matched(scattered(docs, find, buckets, "any"), parts, "any")
-    return with_places(docs, found, describe, schema)
-
-
-def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are alike: by signatures first, then shingle by shingle."""
+    return matched(scattered(docs, find, buckets, "keys"), parts, "keys")
+
+
+def within_bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that may be alike by their sizes and signatures."""
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
@@ -166,9 +149,15 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             some = may_link(b.column("n_a").to_numpy(), b.column("n_b").to_numpy(), fixed(b.column("s_a")), fixed(b.column("s_b")))
             yield b.select(["a", "b"]).filter(pa.array(some))
 
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
+            .select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(bound, "a long, b long"))
+
+
+def sets_of(nodes: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
+    """node and its sorted shingles, read from the text of the document that stands for it."""
+
     def read(b: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
-        b = b.append_column("wanted", pa.array(np.diff(bounds) > 0))
-        b = b.filter(b.column("wanted"))
+        b = b.filter(pa.array(np.diff(bounds) > 0))
         node, sets = [], []
         for texts in text_chunks(b.column("text")):
             n = len(texts.bounds) - 1
@@ -178,28 +167,34 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             sets += [key[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)]
         return pa.table([pa.array(node, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
+    wanted = nodes.select(part_of(F.col("doc"), F.col("tie"), parts).alias("part"), "doc", "tie", F.lit(0).alias("place"))
+    return with_places(docs, wanted, read, "node long, shingles binary").dropDuplicates(["node"])
+
+
+def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets overlap enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            alike = []
+            found = []
             for x, y in zip(b.column("x"), b.column("y"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                alike.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-            yield b.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    near = keep(pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-                .select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(bound, "a long, b long"))
-    ends = near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "node")
-    wanted = nodes.join(ends, "node").select("part", "doc", "tie", F.lit(0).alias("place"))
-    sets = with_places(docs, wanted, read, "node long, shingles binary")
-    return (near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                found.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+            yield b.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def tile_pairs(rows: DataFrame, tiles: int) -> DataFrame:
-    """Pairs of nodes of different components that share a first shingle and may be alike, from rows of shingle,
-    component, node, n and signature. A node meets those of its size band and of the next lower one."""
+def across(firsts: DataFrame, nodes: DataFrame, links: DataFrame, tiles: int) -> DataFrame:
+    """Pairs of nodes that share a first shingle and may be alike, but are in different components of the links. A node
+    meets those of its size band and of the next lower one."""
+    grouped = firsts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+             .where("x <> y and size > 2"))  # of two, one was the leader
+    rows = grouped.join(split.select("shingle"), "shingle").join(nodes.select("node", "n", "signature"), "node")
     band = F.floor(F.log("n") / float(np.log(BAND))).cast("int")
     tiled = (rows.withColumn("own", band).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
              .withColumn("tile", F.pmod(F.xxhash64("shingle", "band"), F.lit(tiles))))
@@ -232,22 +227,25 @@ def tile_pairs(rows: DataFrame, tiles: int) -> DataFrame:
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc, tie, n_shingles and component_id: the smallest id of all documents that links lead to, its own included."""
-    sizes = shares(docs)
-    rows = identified(docs, sizes[1])
-    found = keep(candidates(rows, sizes))
-    # One document stands for all with its set, and for its shingles.
-    nodes = keep(found.groupBy("node").agg(F.min(F.struct("doc", "tie", "part", "n", "signature", "firsts")).alias("d")).select("node", "d.*"))
-    firsts = keep(nodes.select("node", F.explode("firsts").alias("shingle")))
+    buckets, parts = shares(docs)
+    rows = identified(docs, parts)
+    known = keep(summaries(rows))
+    firsts = keep(shared_firsts(rows, buckets, parts).join(known.select("doc", "tie", "node"), ["doc", "tie"])
+                  .select(F.col("key").alias("shingle"), "node").distinct())
+    # One document stands for all with its set.
+    nodes = keep(known.join(firsts.select("node").distinct(), "node", "left_semi").groupBy("node")
+                 .agg(F.min(F.struct("doc", "tie", "n", "signature")).alias("d")).select("node", "d.*"))
     leaders = firsts.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
-    pairs = firsts.join(leaders, "shingle").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    links = keep(linked(pairs, nodes, rows))
-    grouped = firsts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")).drop("b")
-    split = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")).where("x <> y and size > 2")
-    rest = grouped.join(split.select("shingle"), "shingle").join(nodes.select("node", "n", "signature"), "node")
-    more = linked(tile_pairs(rest, sizes[0]), nodes, rows)
+    pairs = firsts.join(leaders, "shingle").where("node <> b").select(F.col("b").alias("a"), F.col("node").alias("b")).distinct()
+    near = keep(within_bounds(pairs, nodes))
+    near = keep(near.union(across(firsts, nodes, near, buckets)))
+    ends = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+    sets = keep(sets_of(nodes.join(ends, "node"), rows, parts))
+    links = keep(alike(near, sets))
+    more = alike(across(firsts, nodes, links, buckets).join(near, ["a", "b"], "left_anti"), sets)
     whole = components(links.union(more))
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
-    members = keep(summaries(rows).join(whole, "node", "left").select("doc", "tie", "n_shingles", alone.alias("group")))
+    members = keep(known.join(whole, "node", "left").select("doc", "tie", F.col("n").alias("n_shingles"), alone.alias("group")))
     ids = members.groupBy("group").agg(F.min(F.expr(f"nullif(doc, {NO_ID}L)")).alias("component_id"), F.min(F.struct("doc", "tie")).alias("first"))
     return members.join(ids, "group").drop("group")
 

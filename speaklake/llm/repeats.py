@@ -75,7 +75,8 @@ def reported(p: Places, report: str) -> tuple[np.ndarray, Places, np.ndarray]:
     which keys of the first result nothing was reported of.
 
     `report`: "any" reports the places of keys with more than one, "later" all but a key's first. "rank" reports every
-    place as 4 * offset, plus 2 if its key has more than one place, plus 1 if another is first.
+    place as 4 * offset, plus 2 if its key has more than one place, plus 1 if another is first. "keys" reports the same
+    places as "any", with their keys.
     """
     order, new, other = settled(p)
     twice = repeated(new, other)
@@ -105,7 +106,7 @@ def key_type(report: str) -> type:
 
 
 def to_buckets(held: list[Places], buckets: int, report: str, sure: list[Places] | None = None) -> pa.Table:
-    """Places as rows for `matched`: one of each key, and without a key those that are settled among themselves or
+    """Places as rows for `matched`: one of each key, and in buckets below 0 those that are settled among themselves or
     `sure` to be reported."""
     p = joined(held)
     first, done, _ = reported(p, report)
@@ -116,7 +117,8 @@ def to_buckets(held: list[Places], buckets: int, report: str, sure: list[Places]
     done = joined([done, *(sure or [])])
     if len(done.doc):
         by = np.lexsort((done.place, done.tie, done.doc))
-        rows.append([int(mixed(done.doc[by[:1]].view(np.uint64))[0] % np.uint64(buckets)), None, *(x[by].tobytes() for x in done[1:])])
+        through = int(mixed(done.doc[by[:1]].view(np.uint64))[0] % np.uint64(buckets))
+        rows.append([-1 - through, done.key[by].tobytes() if report == "keys" else None, *(x[by].tobytes() for x in done[1:])])
     return table_of(rows, ["bucket", *TYPES])
 
 
@@ -141,24 +143,24 @@ def scattered(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]
 
 
 def matched(rows: DataFrame, parts: int, report: str) -> DataFrame:
-    """The places that the whole corpus has to report, by part; see `reported`."""
+    """The places that the whole corpus has to report, by part; see `reported`. With keys, a row for each: key, doc, tie."""
 
     def gather(table: pa.Table) -> pa.Table:
         open_, known = [], []
-        for row in table.select(list(TYPES)).to_pylist():
+        for row in table.to_pylist():
             own = [np.frombuffer(row[c], t) for c, t in list(TYPES.items())[1:]]
-            if row["key"] is None:
-                known.append(Places(np.zeros(len(own[0]), np.uint64), *own))
-            else:
-                open_.append(Places(np.frombuffer(row["key"], key_type(report)), *own))
+            key = np.zeros(len(own[0]), np.uint64) if row["key"] is None else np.frombuffer(row["key"], np.uint64 if row["bucket"] < 0 else key_type(report))
+            (known if row["bucket"] < 0 else open_).append(Places(key, *own))
         p = joined(open_)
         first, found, alone = reported(p, report)
         if report == "rank":
             found = joined([found, Places(*(x[first[alone]] for x in p._replace(place=p.place * 4)))])
         p = joined([found, *known])
+        if report == "keys":
+            return pa.table({"key": p.key.view(np.int64), "doc": p.doc, "tie": p.tie})
         return table_of(rows_of(part_number(p.doc, p.tie, parts), parts, list(p[1:])), ["part", "doc", "tie", "place"])
 
-    return rows.groupBy("bucket").applyInArrow(gather, "part int, doc binary, tie binary, place binary")
+    return rows.groupBy("bucket").applyInArrow(gather, "key long, doc long, tie int" if report == "keys" else "part int, doc binary, tie binary, place binary")
 
 
 def part_of(doc: Column, tie: Column, parts: int) -> Column:
