@@ -2,8 +2,8 @@
 
 Two sets so alike must share one of their first shingles, if both are put in the same order: the first fifth is
 enough. The order puts shingles of many documents last, so a common passage alone brings nobody together. Documents
-that share a first shingle are candidates. They are compared by size, then by 512-bit signatures, whose bits bound
-the overlap from above, and only then by their sorted shingles.
+that share a first shingle are candidates. They are compared by size, then by hashed bitmaps of about two bits a
+shingle, whose counts bound the overlap from above, and only then by their sorted shingles.
 
 A group of thousands of near copies would give millions of pairs. So each document is first compared with one leader
 per shingle, which joins most such groups in few comparisons. Where a shingle is shared by documents of different
@@ -30,7 +30,6 @@ from speaklake.llm.words import Texts, mixed, runs_of, split_words, text_chunks
 from speaklake.operators.materialize import keep
 
 SHINGLE, PERCENT = 5, 80
-SIGNATURE_BITS = 512
 FREQUENT, OFTEN = 50_000, 0.002  # shingles to put last: at most so many, each in so large a share of some task's documents
 BAND = 1.25
 
@@ -92,22 +91,35 @@ def nodes_of(row: np.ndarray, key: np.ndarray, n: int) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)), 0).view(np.int64)
 
 
-def signatures(row: np.ndarray, key: np.ndarray, n: int) -> np.ndarray:
-    bits = np.zeros((n, SIGNATURE_BITS), bool)
-    bits[row, (key >> np.uint64(64 - SIGNATURE_BITS.bit_length() + 1)).astype(np.int64)] = True
-    return np.packbits(bits, axis=1)
-
-
-def fixed(column: pa.Array) -> np.ndarray:
-    """A column of signatures as rows of 64-bit words."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
-
-
-def may_link(n: np.ndarray, m: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets of n and m shingles can be alike: each bit that only one signature has is a shingle of that set
-    that the other lacks."""
-    most = np.minimum(n - np.bitwise_count(a & ~b).sum(1), m - np.bitwise_count(b & ~a).sum(1)).astype(np.int64)
-    return 100 * most >= PERCENT * (n + m - most)
+def signatures(row: np.ndarray, key: np.ndarray, n: int) -> list[bytes]:
+    """Per text a bitmap of its shingles: 256 bits, or the power of two from 1.5 to 3 bits a shingle if that is more."""
+    size = np.bincount(row, minlength=n)
+    bits = 2 ** np.maximum(np.ceil(np.log2(np.maximum(size, 1) * 1.5)), 8).astype(np.int64)
+    start = np.append(0, np.cumsum(bits))
+    marks = np.zeros(start[-1], bool)
+    marks[start[row] + (key % bits[row].astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(marks).tobytes()
+    return [packed[i // 8: j // 8] for i, j in zip(start[:-1], start[1:], strict=True)]
+
+
+def may_link(n: np.ndarray, m: np.ndarray, a: np.ndarray, b: np.ndarray, signature: list[bytes]) -> np.ndarray:
+    """Whether sets of n and m shingles can be alike, given the places of their signatures: each bit that only one has
+    is a shingle of that set that the other lacks. Of two lengths, the longer bitmap is folded to the shorter."""
+    length = np.array([len(x) for x in signature], np.int64)
+    shorter, out = np.minimum(length[a], length[b]), np.zeros(len(a), bool)
+    for size in np.unique(shorter):
+        pairs = np.flatnonzero(shorter == size)
+        used = np.unique(np.concatenate([a[pairs], b[pairs]]))
+        rows = np.empty((len(used), size // 8), np.uint64)
+        for folds in np.unique(length[used]) // size:
+            own = length[used] == folds * size
+            whole = np.frombuffer(b"".join(signature[i] for i in used[own]), np.uint64)
+            rows[own] = np.bitwise_or.reduce(whole.reshape(own.sum(), folds, size // 8), axis=1)
+        for part in np.array_split(pairs, len(pairs) * size // 16_000_000 + 1):
+            x, y = (rows[np.searchsorted(used, side[part])] for side in (a, b))
+            most = np.minimum(n[part] - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), m[part] - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+            out[part] = 100 * most >= PERCENT * (n[part] + m[part] - most)
+    return out
 
 
 def summaries(docs: DataFrame) -> DataFrame:
@@ -120,7 +132,7 @@ def summaries(docs: DataFrame) -> DataFrame:
                 row, key = shingles(texts)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc").slice(texts.first, n), b.column("tie").slice(texts.first, n), pa.array(nodes_of(row, key, n)),
-                     pa.array(np.bincount(row, minlength=n)), pa.array([x.tobytes() for x in signatures(row, key, n)], pa.binary())],
+                     pa.array(np.bincount(row, minlength=n)), pa.array(signatures(row, key, n), pa.binary())],
                     ["doc", "tie", "node", "n", "signature"])
 
     return docs.mapInArrow(measure, "doc long, tie int, node long, n long, signature binary")
@@ -146,7 +158,8 @@ def within_bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            some = may_link(b.column("n_a").to_numpy(), b.column("n_b").to_numpy(), fixed(b.column("s_a")), fixed(b.column("s_b")))
+            at = np.arange(b.num_rows)
+            some = may_link(b.column("n_a").to_numpy(), b.column("n_b").to_numpy(), at, at + b.num_rows, b.column("s_a").to_pylist() + b.column("s_b").to_pylist())
             yield b.select(["a", "b"]).filter(pa.array(some))
 
     return (pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
@@ -165,10 +178,11 @@ def sets_of(nodes: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
             at = np.searchsorted(row, np.arange(n + 1))
             node += nodes_of(row, key, n).tolist()
             sets += [key[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)]
-        return pa.table([pa.array(node, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
+        once = dict(zip(node, sets, strict=True))  # equal rows give equal sets
+        return pa.table([pa.array(once.keys(), pa.int64()), pa.array(once.values(), pa.binary())], ["node", "shingles"])
 
     wanted = nodes.select(part_of(F.col("doc"), F.col("tie"), parts).alias("part"), "doc", "tie", F.lit(0).alias("place"))
-    return with_places(docs, wanted, read, "node long, shingles binary").dropDuplicates(["node"])
+    return with_places(docs, wanted, read, "node long, shingles binary")
 
 
 def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,8 +206,8 @@ def across(firsts: DataFrame, nodes: DataFrame, links: DataFrame, tiles: int) ->
     """Pairs of nodes that share a first shingle and may be alike, but are in different components of the links. A node
     meets those of its size band and of the next lower one."""
     grouped = firsts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-             .where("x <> y and size > 2"))  # of two, one was the leader
+    split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y"))
     rows = grouped.join(split.select("shingle"), "shingle").join(nodes.select("node", "n", "signature"), "node")
     band = F.floor(F.log("n") / float(np.log(BAND))).cast("int")
     tiled = (rows.withColumn("own", band).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
@@ -203,7 +217,8 @@ def across(firsts: DataFrame, nodes: DataFrame, links: DataFrame, tiles: int) ->
         node, n, component, shingle, band, own = (table.column(c).to_numpy() for c in ("node", "n", "component", "shingle", "band", "own"))
         order = np.lexsort((node, own, band, shingle))
         node, n, component, shingle, band, own = (x[order] for x in (node, n, component, shingle, band, own))
-        signature = fixed(table.column("signature"))[order]
+        held = table.column("signature").to_pylist()
+        signature = [held[i] for i in order]
         found, apart, at = [], 1, np.arange(len(node))
         while True:  # each with the one so many places further on, for all groups at once
             at = at[at + apart < len(node)]
@@ -214,10 +229,9 @@ def across(firsts: DataFrame, nodes: DataFrame, links: DataFrame, tiles: int) ->
             # Two visitors of a band have met in their own.
             new = (component[i] != component[j]) & (own[j] == band[j]) & (100 * np.minimum(n[i], n[j]) >= PERCENT * np.maximum(n[i], n[j]))
             i, j = i[new], j[new]
-            for k in range(0, len(i), 100_000):
-                a, b = i[k: k + 100_000], j[k: k + 100_000]
-                some = may_link(n[a], n[b], signature[a], signature[b])
-                found.append(np.stack([node[a[some]], node[b[some]]]))
+            if len(i):
+                some = may_link(n[i], n[j], i, j, signature)
+                found.append(np.stack([node[i[some]], node[j[some]]]))
             apart += 1
         pairs = np.unique(np.concatenate([np.empty((2, 0), np.int64), *found], 1), axis=1)
         return pa.table([pairs.min(0), pairs.max(0)], ["a", "b"])
@@ -237,12 +251,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
                  .agg(F.min(F.struct("doc", "tie", "n", "signature")).alias("d")).select("node", "d.*"))
     leaders = firsts.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
     pairs = firsts.join(leaders, "shingle").where("node <> b").select(F.col("b").alias("a"), F.col("node").alias("b")).distinct()
+    wide = keep(firsts.join(leaders.where("size > 2").select("shingle"), "shingle"))  # of two, one was the leader
     near = keep(within_bounds(pairs, nodes))
-    near = keep(near.union(across(firsts, nodes, near, buckets)))
+    near = keep(near.union(across(wide, nodes, near, buckets)))
     ends = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
     sets = keep(sets_of(nodes.join(ends, "node"), rows, parts))
     links = keep(alike(near, sets))
-    more = alike(across(firsts, nodes, links, buckets).join(near, ["a", "b"], "left_anti"), sets)
+    more = alike(across(wide, nodes, links, buckets).join(near, ["a", "b"], "left_anti"), sets)
     whole = components(links.union(more))
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
     members = keep(known.join(whole, "node", "left").select("doc", "tie", F.col("n").alias("n_shingles"), alone.alias("group")))
