@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 from speaklake.operators.materialize import keep
 
 
+def merged_components(found: DataFrame, more: DataFrame) -> DataFrame:
+    """The components that result when further links are added to those already found."""
+    known = found.withColumnRenamed("component", "c")
+
+    def side(links: DataFrame, name: str) -> DataFrame:
+        return links.join(known.withColumnRenamed("node", name), name, "left").withColumn(name, F.coalesce("c", name)).drop("c")
+
+    joined = components(side(side(more, "a"), "b"))
+    inner = found.join(joined.select(F.col("node").alias("component"), F.col("component").alias("c")), "component", "left")
+    alone = joined.join(found, "node", "left_anti").select("node", "component")
+    return inner.select("node", F.coalesce("c", "component").alias("component")).union(alone)
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) of every node with a link; links have long columns a and b.
 
     Each round hangs the larger neighbours of a node, then its smaller ones, on the smallest node around. Chains get
-    shorter by half, so the rounds grow with the logarithm of the longest one. Rounds end when nothing changes.
+    shorter by half, so the rounds grow with the logarithm of the longest one. Rounds end when nothing changes. The joins
+    are told to merge, as dozens of small broadcasts would pile up in the driver.
     """
     edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
@@ -23,7 +37,7 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).where("a <> b").distinct()
+        small = large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).where("a <> b").distinct()
         edges = keep(small)

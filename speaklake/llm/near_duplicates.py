@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speaklake.llm.components import components
+from speaklake.llm.components import components, merged_components
 from speaklake.llm.repeats import NO_ID, Places, identified, matched, part_of, scattered, shares, with_places
 from speaklake.llm.words import Texts, mixed, runs_of, split_words, text_chunks
 from speaklake.operators.materialize import keep
@@ -202,10 +202,10 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def across(firsts: DataFrame, nodes: DataFrame, links: DataFrame, tiles: int) -> DataFrame:
-    """Pairs of nodes that share a first shingle and may be alike, but are in different components of the links. A node
+def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) -> DataFrame:
+    """Pairs of nodes that share a first shingle and may be alike, but are in different components. A node
     meets those of its size band and of the next lower one."""
-    grouped = firsts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = firsts.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y"))
     rows = grouped.join(split.select("shingle"), "shingle").join(nodes.select("node", "n", "signature"), "node")
@@ -253,12 +253,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = firsts.join(leaders, "shingle").where("node <> b").select(F.col("b").alias("a"), F.col("node").alias("b")).distinct()
     wide = keep(firsts.join(leaders.where("size > 2").select("shingle"), "shingle"))  # of two, one was the leader
     near = keep(within_bounds(pairs, nodes))
-    near = keep(near.union(across(wide, nodes, near, buckets)))
+    near = keep(near.union(across(wide, nodes, components(near), buckets)))
     ends = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
     sets = keep(sets_of(nodes.join(ends, "node"), rows, parts))
-    links = keep(alike(near, sets))
-    more = alike(across(wide, nodes, links, buckets).join(near, ["a", "b"], "left_anti"), sets)
-    whole = components(links.union(more))
+    found = components(alike(near, sets))
+    more = alike(across(wide, nodes, found, buckets).join(near, ["a", "b"], "left_anti"), sets)
+    whole = merged_components(found, more)
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
     members = keep(known.join(whole, "node", "left").select("doc", "tie", F.col("n").alias("n_shingles"), alone.alias("group")))
     ids = members.groupBy("group").agg(F.min(F.expr(f"nullif(doc, {NO_ID}L)")).alias("component_id"), F.min(F.struct("doc", "tie")).alias("first"))
