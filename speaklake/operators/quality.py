@@ -39,6 +39,6 @@ class QualityError(Exception):
 
 def enforce(counts: DataFrame, value_col: str = "violations", name_col: str = "rule") -> None:
     """Fail when any rule count is above zero (one small action on the aggregated rows)."""
-    bad = counts.where(F.col(value_col) > 0).select(name_col, value_col).limit(100).collect()
+    bad = counts.where(F.col(value_col) > 0).select(name_col, value_col).collect()
     if bad:
         raise QualityError(", ".join(f"{r[0]}={r[1]}" for r in bad))

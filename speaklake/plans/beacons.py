@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from speaklake.functions.columns import device_class, local_date, ts_lit, utc, utm_clean
 from speaklake.operators.beacons import (
-    HOUR_S, ORDER, RATE_LIMIT, admission, assign_sessions, distinct_beacons, gap_sessions, trailing_counts,
+    HOUR_S, ORDER, RATE_LIMIT, admission, assign_sessions, gap_sessions, trailing_counts,
     valid_beacons,
 )
 from speaklake.operators.materialize import keep
@@ -88,7 +88,7 @@ def build_attribution_30d(beacons: DataFrame, ttl_s: int = ATTRIBUTION_TTL_S, ma
 
 
 def build_rolling_rate_limit(beacons: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
-    d = trailing_counts(distinct_beacons(valid_beacons(beacons)), "vid", "received_at", HOUR_S, weight="copies")
+    d = trailing_counts(valid_beacons(beacons).groupBy("vid", "received_at").agg(F.count("*").alias("copies")), "vid", "received_at", HOUR_S, weight="copies")
     over = F.col("n") > limit
     g = d.groupBy("vid").agg(
         F.min(F.when(over, F.col("received_at"))).alias("first_over_at"),

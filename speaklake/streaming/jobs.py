@@ -58,7 +58,7 @@ def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """30-minute inactivity sessions per visitor, with late beacons joining or merging sessions."""
     base = state_root(spark, "sessions", table_path(root, "beacons"))
-    b = valid_beacons(read_stream(spark, root, "beacons")).select("vid", "pv", "received_at")
+    b = valid_beacons(read_stream(spark, root, "beacons")).select("vid", "pv", "received_at", "dur", "sc")
     return run_incremental(b, base, ["vid"], gap_sessions).select("vid", "session_start", "session_end", "beacons",
                                                                   "pageviews")
 
