@@ -72,11 +72,20 @@ def test_answer_tokens(spark):
     assert got == [["im", "twelve", "years", "caf", "sql", "py"], []]
 
 
-def test_redact_markers(spark):
+def test_redact(spark):
     # Made-up personal data for the test.
-    text = "Nome\nData de nascimento: 01/01/1990\nmail: ana.silva@example.com, site https://x.dev/a\nCPF 1\ndoc 123.456.789-09 zip 01234-567 tel (11) 91234-5678"
-    got = spark.createDataFrame([(text,)], "s string").select(redact(F.col("s"))).first()[0]
-    assert got == "Nome\n\nmail: [removed], site [removed]\n\ndoc [removed] zip [removed] tel [removed]"
+    cases = {
+        "mail ana.silva+cv@mail.example.com, or joão@exemplo.com.br": "mail [removed], or [removed]",
+        "see https://x.dev/a www.site.com linkedin.com/in/ana and/or node.js": "see [removed] [removed] [removed] and/or node.js",
+        "123.456.789-09 12345678909 12345678900 112345678909": "[removed] [removed] 12345678900 112345678909",
+        "(21) 98765-4321 +55 21 98765-4321 21 98765-4321 21987654321 (11) 3333-4444 98765-4321": " ".join(["[removed]"] * 6),
+        "+44 20 7946 0958 or 20000-123": "[removed] or [removed]",
+        "Work 2019-2022 and Jan 2020 - Mar 2023, 12 2019-2022, 40000 rows": "Work 2019-2022 and Jan 2020 - Mar 2023, 12 2019-2022, 40000 rows",
+        "Ana\n Endereço: Rua A, 10\nNASCIMENTO: 01/02/1990\nCPF 1\nAge: 30\nAddressed all reviews": "Ana\n\n\n\n\nAddressed all reviews",
+        "": "", None: None,
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "n int, s string").select("n", redact(F.col("s"))).collect()
+    assert [r[1] for r in sorted(rows)] == list(cases.values())
 
 
 def test_pseudonym_equals_python_hmac(spark, root):
@@ -114,25 +123,14 @@ def test_star_coverage_small_rows(spark):
     assert got == {1: (True, True, True, True, 100), 2: (False, False, False, False, 0), 3: (False, False, False, False, 0)}
 
 
-def test_redaction_matches_python_regex_on_documents(spark, root):
-    from speaklake.functions import text as FT
-
-    def py(p):
-        return re.compile(p.replace("(?imU)", "(?im)").replace("(?iU)", "(?i)").replace("(?U)", ""))
-
-    drop = py(FT.DROP_LINE_RE)
-    subs = [py(p) for p in (FT.EMAIL_RE, FT.URL_RE, FT.NATIONAL_ID_RE, FT.POSTCODE_RE, FT.PHONE_RE)]
-
-    def redact_py(t):
-        if t is None:
-            return None
-        t = drop.sub("", t)
-        for p in subs:
-            t = p.sub(FT.REDACTED, t)
-        return t
-
+def test_redacted_documents_hold_no_contacts(spark, root):
+    """Every document comes out once; one is marked as redacted exactly if its text changed, and no address is left."""
     docs = pd.read_parquet(f"{root}/documents.parquet")
-    want = sorted((d, redact_py(t)) for d, t in zip(docs.doc_id, docs.text))
-    got = sorted((r.doc_id, r.text) for r in T.build_pii_redact(Tables(spark, root).documents).collect())
-    assert [g for g, w in zip(got, want) if g != w] == []
-    assert any(FT.REDACTED in (t or "") for _, t in got)
+    got = T.build_pii_redact(Tables(spark, root).documents).toPandas()
+    assert sorted(got.doc_id) == sorted(docs.doc_id)
+    before = set(zip(docs.doc_id, docs.text))
+    for doc_id, text, changed in zip(got.doc_id, got.text, got.redacted):
+        if text is not None:
+            assert changed == ((doc_id, text) not in before)
+            assert not re.search(r"[a-z0-9]@[a-z0-9-]+[.][a-z]{2}|https?://[a-z]", text)
+    assert got.redacted.any()
