@@ -32,6 +32,7 @@ from speaklake.operators.materialize import keep
 SHINGLE, PERCENT = 5, 80
 FREQUENT, OFTEN = 50_000, 0.002  # shingles to put last: at most so many, each in so large a share of some task's documents
 BAND = 1.25
+PAIRS = 2_000_000  # looked at together
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +203,25 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
+def pairs_apart(component: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs of one group with different components, in blocks of some million pairs. Rows are sorted by
+    group and component; `new` marks the second and later rows that begin a group."""
+
+    def ends(starts: np.ndarray) -> np.ndarray:
+        bounds = np.append(np.flatnonzero(np.append(True, starts)), len(component))
+        return np.repeat(bounds[1:], np.diff(bounds))
+
+    begin, end = ends(new | (component[1:] != component[:-1])), ends(new)
+    total = np.append(0, np.cumsum(end - begin))
+    row = 0
+    while row < len(component):
+        last = max(row + 1, int(np.searchsorted(total, total[row] + PAIRS, "right")) - 1)
+        count = (end - begin)[row:last]
+        i = np.repeat(np.arange(row, last), count)
+        yield i, begin[i] + np.arange(len(i)) - (total[i] - total[row])
+        row = last
+
+
 def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) -> DataFrame:
     """Pairs of nodes that share a first shingle and may be alike, but are in different components. A node
     meets those of its size band and of the next lower one."""
@@ -214,27 +234,21 @@ def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) ->
              .withColumn("tile", F.pmod(F.xxhash64("shingle", "band"), F.lit(tiles))))
 
     def compare(table: pa.Table) -> pa.Table:
-        node, n, component, shingle, band, own = (table.column(c).to_numpy() for c in ("node", "n", "component", "shingle", "band", "own"))
-        order = np.lexsort((node, own, band, shingle))
-        node, n, component, shingle, band, own = (x[order] for x in (node, n, component, shingle, band, own))
-        held = table.column("signature").to_pylist()
-        signature = [held[i] for i in order]
-        found, apart, at = [], 1, np.arange(len(node))
-        while True:  # each with the one so many places further on, for all groups at once
-            at = at[at + apart < len(node)]
-            at = at[(shingle[at] == shingle[at + apart]) & (band[at] == band[at + apart])]
-            if not len(at):
-                break
-            i, j = at, at + apart
-            # Two visitors of a band have met in their own.
-            new = (component[i] != component[j]) & (own[j] == band[j]) & (100 * np.minimum(n[i], n[j]) >= PERCENT * np.maximum(n[i], n[j]))
-            i, j = i[new], j[new]
-            if len(i):
-                some = may_link(n[i], n[j], i, j, signature)
-                found.append(np.stack([node[i[some]], node[j[some]]]))
-            apart += 1
-        pairs = np.unique(np.concatenate([np.empty((2, 0), np.int64), *found], 1), axis=1)
-        return pa.table([pairs.min(0), pairs.max(0)], ["a", "b"])
+        nodes, first, node = np.unique(table.column("node").to_numpy(), return_index=True, return_inverse=True)
+        size, signature = table.column("n").to_numpy()[first], table.column("signature").take(pa.array(first)).to_pylist()
+        component, shingle, band, own = (table.column(c).to_numpy() for c in ("component", "shingle", "band", "own"))
+        order = np.lexsort((component, band, shingle))
+        node, component, shingle, band, own = (x[order] for x in (node, component, shingle, band, own))
+        found = [np.empty(0, np.int64)]
+        for i, j in pairs_apart(component, (shingle[1:] != shingle[:-1]) | (band[1:] != band[:-1])):
+            met = (own[i] == band[i]) | (own[j] == band[j])  # two visitors of a band have met in their own
+            i, j = node[i[met]], node[j[met]]
+            close = 100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j])
+            pairs = np.unique(np.minimum(i, j)[close] * len(nodes) + np.maximum(i, j)[close])
+            i, j = np.divmod(pairs, len(nodes))
+            found.append(pairs[may_link(size[i], size[j], i, j, signature)])
+        i, j = np.divmod(np.unique(np.concatenate(found)), len(nodes))
+        return pa.table([nodes[i], nodes[j]], ["a", "b"])
 
     return tiled.groupBy("tile").applyInArrow(compare, "a long, b long").distinct()
 
