@@ -253,6 +253,12 @@ def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) ->
     return tiled.groupBy("tile").applyInArrow(compare, "a long, b long").distinct()
 
 
+def drop_old_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of frames that are out of use. It does so when the driver collects garbage,
+    which between large joins may be too late for the disks."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc, tie, n_shingles and component_id: the smallest id of all documents that links lead to, its own included."""
     buckets, parts = shares(docs)
@@ -263,14 +269,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     # One document stands for all with its set.
     nodes = keep(known.join(firsts.select("node").distinct(), "node", "left_semi").groupBy("node")
                  .agg(F.min(F.struct("doc", "tie", "n", "signature")).alias("d")).select("node", "d.*"))
+    drop_old_shuffles(docs.sparkSession)
     leaders = firsts.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
     pairs = firsts.join(leaders, "shingle").where("node <> b").select(F.col("b").alias("a"), F.col("node").alias("b")).distinct()
     wide = keep(firsts.join(leaders.where("size > 2").select("shingle"), "shingle"))  # of two, one was the leader
     near = keep(within_bounds(pairs, nodes))
+    drop_old_shuffles(docs.sparkSession)
     near = keep(near.union(across(wide, nodes, components(near), buckets)))
+    drop_old_shuffles(docs.sparkSession)
     ends = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
     sets = keep(sets_of(nodes.join(ends, "node"), rows, parts))
+    drop_old_shuffles(docs.sparkSession)
     found = components(alike(near, sets))
+    drop_old_shuffles(docs.sparkSession)
     more = alike(across(wide, nodes, found, buckets).join(near, ["a", "b"], "left_anti"), sets)
     whole = merged_components(found, more)
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
