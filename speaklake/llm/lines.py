@@ -1,9 +1,13 @@
 """Remove runs of lines that the corpus has held before.
 
-A run of three lines is removed wherever the same three lines also stand earlier: in a document with a smaller id, or
-before in the same one. Longer repeated runs go whole, as their three-line windows overlap. Each window selects the
-lowest of its line hashes as fingerprint (winnowing): equal windows select equal fingerprints, so windows whose
-fingerprint is found once in the corpus need no further look.
+A run counts from three lines or from 100 bytes, so a single long line is one too. It is removed wherever the same
+lines also stand earlier: in a document with a smaller id, or before in the same one. A document shorter than that is
+removed if an earlier one holds the same lines and no others.
+
+Only the shortest runs that count are compared, at most three lines each. They overlap, so together they cover every
+longer repeated run from its first line to its last, as if each match were extended both ways. Each selects the lowest
+of its line hashes as fingerprint (winnowing): equal runs select equal fingerprints, so those whose fingerprint is
+found once in the corpus need no further look.
 
 Lines are compared without blanks around them. Empty lines don't count, and go if they stand within a removed run. A
 null text is an empty one. Rows without an id come first; rows with equal id and text count as one document.
@@ -11,12 +15,12 @@ null text is an empty one. Rows without an id come first; rows with equal id and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speaklake.llm.repeats import NO_ID
 
-RUN = 3
+RUN, LONG = 3, 100
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -26,14 +30,31 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def windows(rows: DataFrame, run: int) -> DataFrame:
-    """Every run of `run` lines: doc, tie, numbers of the first and the last line, fingerprint, hash of all its lines."""
-    hashes = F.expr(r"transform(split(text, '\n'), l -> if(l rlike '\\S', xxhash64(trim(l)), null))")
-    lines = (rows.select("doc", "tie", hashes.alias("hashes")).dropDuplicates(["doc", "tie"])
-             .select("doc", "tie", F.posexplode("hashes").alias("line", "hash")).where("hash is not null"))
-    ahead = Window.partitionBy("doc", "tie").orderBy("line").rowsBetween(0, run - 1)
-    return (lines.withColumn("run", F.collect_list("hash").over(ahead)).withColumn("last", F.max("line").over(ahead))
-            .where(F.size("run") == run)
-            .select("doc", "tie", "line", "last", F.array_min("run").alias("fingerprint"), F.xxhash64("run").alias("content")))
+    """The shortest runs that count: doc, tie, numbers of the first and the last line, fingerprint, hash of all lines."""
+    filled = F.expr(r"transform(split(text, '\n'), l -> if(l rlike '\\S', struct(xxhash64(trim(l)) as hash, octet_length(trim(l)) as bytes), null))")
+    lines = (rows.select("doc", "tie", filled.alias("lines")).dropDuplicates(["doc", "tie"])
+             .select("doc", "tie", F.posexplode("lines").alias("line", "l")).where("l is not null").select("doc", "tie", "line", "l.*"))
+    order = Window.partitionBy("doc", "tie").orderBy("line")
+    ahead = lines.select("doc", "tie", "line", F.lag("line").over(order).isNull().alias("begins"),
+                         *(F.lead(c, k).over(order).alias(f"{c}{k}") for k in range(run) for c in ("line", "hash", "bytes")))
+
+    def counts(first: int, size: int) -> Column:
+        return F.lit(size == run) | F.coalesce(sum(F.col(f"bytes{first + k}") for k in range(size)) >= LONG, F.lit(False))
+
+    def window(size: int, *kind: Column) -> Column:
+        hashes = [F.col(f"hash{k}") for k in range(size)]
+        return F.struct(F.col(f"line{size - 1}").alias("last"), F.array_min(F.array(*hashes)).alias("fingerprint"), F.xxhash64(*hashes, *kind).alias("content"))
+
+    found = []
+    for size in range(1, run + 1):
+        there = F.col(f"hash{size - 1}").isNotNull()
+        # Two shorter runs that count cover this one.
+        covered = counts(0, size - 1) & counts(1, size - 1) if size > 1 else F.lit(False)
+        found.append(F.when(there & counts(0, size) & ~covered, window(size)))
+        if size < run:
+            whole = F.col("begins") & there & F.col(f"hash{size}").isNull()
+            found.append(F.when(whole & ~counts(0, size), window(size, F.lit("whole"))))
+    return ahead.select("doc", "tie", "line", F.explode(F.filter(F.array(*found), lambda w: w.isNotNull())).alias("w")).select("doc", "tie", "line", "w.*")
 
 
 def repeated_runs(found: DataFrame) -> DataFrame:

@@ -77,17 +77,38 @@ def test_repeated_strings(docs):
         assert tuple(got[i]) == (i, len(d), sum(gone), spans, hashlib.sha256(left).hexdigest())
 
 
+def lines_left(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Every pair of equal lines extended both ways; the later run goes if it has three lines or 100 bytes, or is all of both texts."""
+    split = {i: (t or "").split("\n") for i, t in texts.items()}
+    filled = {i: [(k, x.strip(" ")) for k, x in enumerate(all_lines) if x.strip()] for i, all_lines in split.items()}
+    places, gone = {}, {i: set() for i in texts}
+    for i, own in filled.items():
+        for k, (_, line) in enumerate(own):
+            for j, m in places.get(line, []):
+                other = filled[j]
+                if k and m and own[k - 1][1] == other[m - 1][1]:
+                    continue  # found from the run's first line
+                n = 1
+                while k + n < len(own) and m + n < len(other) and own[k + n][1] == other[m + n][1]:
+                    n += 1
+                if n >= 3 or sum(len(x.encode()) for _, x in own[k: k + n]) >= 100 or n == len(own) == len(other) and i != j:
+                    gone[i] |= set(range(own[k][0], own[k + n - 1][0] + 1))
+            places.setdefault(line, []).append((i, k))
+    return {i: (i, len(x), len(gone[i]), "\n".join(y for k, y in enumerate(x) if k not in gone[i])) for i, x in split.items()}
+
+
 def test_repeated_lines(docs):
-    got, seen = by_id(lines.without_repeated_lines(docs)), set()
-    for i, text in TEXTS.items():
-        all_lines = (text or "").split("\n")
-        filled = [k for k, line in enumerate(all_lines) if line.strip()]
-        gone = set()
-        for k in range(len(filled) - 2):
-            run = tuple(all_lines[j].strip(" ") for j in filled[k: k + 3])
-            gone |= set(range(filled[k], filled[k + 2] + 1)) if run in seen else set()
-            seen.add(run)
-        assert tuple(got[i]) == (i, len(all_lines), len(gone), "\n".join(x for k, x in enumerate(all_lines) if k not in gone))
+    assert {i: tuple(r) for i, r in by_id(lines.without_repeated_lines(docs)).items()} == lines_left(TEXTS)
+
+
+def test_repeated_long_lines_and_short_documents(spark):
+    # Texts made up for the test.
+    long, half = "a long line " * 9, "half a long line, " * 3
+    texts = dict(enumerate([long, f"new\n{long}\nend", "short", "short", "short\nmore", f"{half}\n\n{half}x", f"a\n{half}\n{half}x\nb", f"{half}\nc",
+                            "short\nmore", f"p\n{long}\nq", f"p\n{long}\nr", "s\nt\nu\nv", "t\nu\nv\ns", "short\n\n"]))
+    got = {i: tuple(r) for i, r in by_id(lines.without_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))).items()}
+    assert got == lines_left(texts)
+    assert [got[i][3] for i in (1, 3, 6, 8, 10, 12)] == ["new\nend", "", "a\nb", "", "r", "s"]
 
 
 def shingle_set(text):
