@@ -30,9 +30,9 @@ ALERT_SHARE = 0.8
 
 
 def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table as a file stream (new files below `root` named like the table are picked up)."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 64).parquet(root))
+    """A landed table as a file stream: new files named like the table, and new part files in folders named like it."""
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 64)
+            .parquet(f"{root.rstrip('/')}/{name}*.parquet"))
 
 
 def stream_online_now(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,10 @@ def test_stream_online_windows_within_tolerance(stream_spark, root):
     assert set(got) == set(want)
     for k, n in want.items():
         assert abs(got[k] - n) <= (1 if n <= 20 else 0.1 * n), (k, got[k], n)
+
+
+def test_streams_read_tables_stored_in_parts(stream_spark, root, tmp_path):
+    t = Tables(stream_spark, root)
+    t.beacons.repartition(3).write.parquet(f"{tmp_path}/beacons.parquet")
+    cols = ["vid", "session_start", "session_end", "beacons", "pageviews"]
+    assert rows(jobs.stream_sessions(stream_spark, str(tmp_path)), cols) == rows(gap_sessions(valid_beacons(t.beacons)), cols)
