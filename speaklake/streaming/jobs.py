@@ -2,8 +2,8 @@
 
 Sources are the landed Parquet tables read with `readStream`; every job runs with an
 availableNow trigger to the end of the available input and can be restarted from its
-checkpoint. Late data is accepted: results are recomputed per touched key from the logged
-history (see `incremental`), or kept by Spark's state store for the windowed count.
+checkpoint. Late data is accepted, however late: results are recomputed per touched key from the
+logged history (see `incremental`), or merged from the sketches of all batches for the windowed count.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from speaklake.operators.review import replay_reviews
 from speaklake.sources.tables import SCHEMAS, Tables, table_path
 from speaklake.streaming.incremental import run_incremental, state_root
 
-# Lateness accepted from beacons and the width of the online-visitor windows.
-LATENESS = "3 days"
+# Width and distance of the online-visitor windows, and the size (log2) of their sketches: a standard error under 1 %.
 ONLINE_WINDOW = "5 minutes"
 ONLINE_SLIDE = "1 minute"
+SKETCH_SIZE = 14
 # Trial audio allowance in ms and the share at which a learner is alerted.
 TRIAL_AUDIO_MS = 120 * 60_000
 ALERT_SHARE = 0.8
@@ -36,23 +36,24 @@ def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct visitors in sliding 5-minute windows every minute."""
-    base = state_root(spark, "online_now", table_path(root, "beacons"))
-    b = valid_beacons(read_stream(spark, root, "beacons")).withWatermark("received_at", LATENESS)
-    agg = b.groupBy(F.window("received_at", ONLINE_WINDOW, ONLINE_SLIDE).alias("w")).agg(
-        F.approx_count_distinct("vid", 0.01).alias("visitors"))
+    """Approximate distinct visitors in sliding 5-minute windows every minute.
+
+    Each batch writes one sketch per window it touches; reading merges them, so late beacons count in their windows.
+    """
+    base = state_root(spark, "online_sketches", table_path(root, "beacons"))
     out = f"{base}/out"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "visitors",
-                     F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        (batch.groupBy(F.window("received_at", ONLINE_WINDOW, ONLINE_SLIDE).alias("w"))
+         .agg(F.hll_sketch_agg("vid", SKETCH_SIZE).alias("sketch"))
+         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sketch")
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
+    q = (valid_beacons(read_stream(spark, root, "beacons")).writeStream.foreachBatch(each_batch)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    rows = spark.read.parquet(out)
-    return (rows.groupBy("window_start").agg(F.max_by(F.struct("window_end", "visitors"), "batch").alias("_v"))
-            .select("window_start", "_v.window_end", "_v.visitors"))
+    return (spark.read.parquet(out).groupBy("window_start", "window_end")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors")))
 
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,17 @@ def test_streams_read_tables_stored_in_parts(stream_spark, root, tmp_path):
     t.beacons.repartition(3).write.parquet(f"{tmp_path}/beacons.parquet")
     cols = ["vid", "session_start", "session_end", "beacons", "pageviews"]
     assert rows(jobs.stream_sessions(stream_spark, str(tmp_path)), cols) == rows(gap_sessions(valid_beacons(t.beacons)), cols)
+
+
+def test_stream_online_windows_count_beacons_of_any_lateness(stream_spark, root, tmp_path):
+    beacons = Tables(stream_spark, root).beacons
+    middle = beacons.selectExpr("percentile_approx(unix_micros(received_at), 0.5) as m").first()["m"]
+    newer = f"unix_micros(received_at) >= {middle}"
+    wanted = jobs.stream_online_now(stream_spark, root).collect()
+    # The older half of the beacons lands after the newer one has been counted.
+    beacons.where(newer).coalesce(1).write.parquet(f"{tmp_path}/beacons.parquet")
+    assert 0 < jobs.stream_online_now(stream_spark, str(tmp_path)).count() < len(wanted)
+    beacons.where(f"not {newer}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/beacons.parquet")
+    got = {r["window_start"]: r["visitors"] for r in jobs.stream_online_now(stream_spark, str(tmp_path)).collect()}
+    assert set(got) == {r["window_start"] for r in wanted}
+    assert all(abs(got[r["window_start"]] - r["visitors"]) <= max(1, 0.05 * r["visitors"]) for r in wanted)
