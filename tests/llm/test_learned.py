@@ -34,3 +34,16 @@ def test_conversations_from_quotes(spark):
            for r in conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
     assert got == {1: (1, 0, None, "Hello there"), 2: (1, 1, 1, "How are you?"), 3: (1, 2, 2, "Fine"), 4: (1, 2, 2, "Busy"), 5: (1, 3, 3, "Good"),
                    6: (6, 0, None, "What?"), 7: (7, 0, None, ""), 8: (8, 0, None, "Hello there"), 9: (1, 1, 1, "")}
+
+
+def test_conversations_from_excerpts(spark):
+    # Messages made up for the test. 1 and 2 hold single lines of what 3 says.
+    plan = "Hi all,\n\nthe hall is free on Monday.\nWe could rehearse there.\n\nWho brings the lamps?\n\nThanks"
+    messages = [(1, "Hi all,\nlunch is late.\nThanks"), (2, "Who brings the lamps?\nNot me."), (3, plan),
+                (4, "> the hall is free on Monday.\n> We could rehearse there.\nGood idea"),
+                (5, "> We could rehearse there.\nYes\n> Who brings the lamps?\nI do\n> Thanks\nWelcome"),
+                (6, "> the hall is free\n> on Monday. We could\n> rehearse there.\nWhich hall?"),
+                (7, "> > We could rehearse there.\n> I do\nGreat"), (8, "> lunch is late.\nAgain?"), (9, "> Never said.\nWhat?"),
+                (10, "> said later\nToo early"), (11, "This was\nsaid later")]
+    got = {r["message_id"]: r["answers"] for r in conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: 3, 5: 3, 6: 3, 7: 5, 8: 1, 9: None, 10: None, 11: None}
