@@ -23,10 +23,10 @@ SHARDS, BUNDLES = 8, 4096
 
 
 def pack(vectors: np.ndarray, shards: int) -> list[list[int]]:
-    """Shards of each item, given its shares of the corpus in each measure. Items above half a shard's capacity are
-    cut into equal parts, which may land in different shards."""
+    """Shards of each item, given its shares of the corpus in each measure. Items above a shard's whole capacity
+    are cut into equal parts, which may land in different shards."""
     free = np.full((shards, vectors.shape[1]), 1 / shards)
-    parts = np.maximum(np.ceil(vectors.max(1) * shards * 2).astype(int), 1)
+    parts = np.maximum(np.ceil(vectors.max(1) * shards).astype(int), 1)
     out: list[list[int]] = [[] for _ in vectors]
     for i in np.argsort(-vectors.max(1) / parts, kind="stable"):
         part = vectors[i] / parts[i]

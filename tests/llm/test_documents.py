@@ -193,6 +193,14 @@ def test_shards(docs):
     assert dealt.count() == len(TEXTS) and dealt.columns == [c for c in docs.columns if c != "shard"] + ["shard"]
 
 
+def test_shards_keep_equal_texts_together_up_to_a_whole_shard(spark):
+    texts = ["same words"] * 11 + ["also equal"] * 9 + ["very often"] * 20 + [f"other {i:04}" for i in range(60)]
+    plan = sharding.shard_plan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    shards = {t: {r["shard"] for r in plan if texts[r["doc_id"]] == t} for t in texts[:40]}
+    assert [len(shards[t]) for t in ("same words", "also equal", "very often")] == [1, 1, 2]
+    assert max(Counter(r["shard"] for r in plan).values()) <= 14
+
+
 def test_quality_rules(spark, docs):
     rows = [(i, int(i % 2)) for i in TEXTS]
     got = by_id(quality.quality_report(docs, spark.createDataFrame(rows, "doc_id long, quality int")))
