@@ -34,3 +34,15 @@ def explode_phonemes(attempts: DataFrame, keep: list[str] | None = None) -> Data
     return (ph.select("attempt_id", *keep, F.col("word_seq").cast("int"), F.col("phoneme_seq").cast("int"),
                       F.col("_p.p").alias("phoneme"), F.col("_p.score").alias("score"))
             .where(F.col("score").isNotNull()))
+
+
+def phoneme_list(raw: Column) -> Column:
+    """The scored phonemes of a payload as a list of (word_seq, phoneme_seq, phoneme, score); empty when there are none."""
+    words = F.from_json(raw, WORDS_SCHEMA)["result"]["words"]
+
+    def of_word(word: Column, i: Column) -> Column:
+        found = F.transform(word["phonemes"], lambda p, j: F.struct(
+            i.alias("word_seq"), j.alias("phoneme_seq"), p["p"].alias("phoneme"), p["score"].alias("score")))
+        return F.coalesce(F.filter(found, lambda x: x["score"].isNotNull()), F.array())
+
+    return F.coalesce(F.flatten(F.transform(words, of_word)), F.array())

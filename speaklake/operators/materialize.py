@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
+from speaklake.session import checkpoint_dir
+
 
 def keep(df: DataFrame) -> DataFrame:
     """Compute `df` once for several later uses, as a reliable checkpoint: it survives the loss of executors.
 
-    The files go to the shared folder that the session names in spark.checkpoint.dir. Only a session in local mode
-    may leave it unset; it then gets a temporary folder. Spark removes the files once the frame is out of use if
+    The files go to the shared checkpoint folder. Spark removes them once the frame is out of use if
     spark.cleaner.referenceTracking.cleanCheckpoints is on.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        if not context.master.startswith("local[") and context.master != "local":
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint()

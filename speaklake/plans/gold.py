@@ -30,7 +30,10 @@ ENGAGED_MIN_ATTEMPTS = 5
 
 
 def build_user_daily_progress(attempts: DataFrame, users: DataFrame, deleted: DataFrame) -> DataFrame:
-    a = silver_attempts(attempts, deleted)
+    return user_daily_progress(silver_attempts(attempts, deleted), current_users(users, deleted))
+
+
+def user_daily_progress(a: DataFrame, users: DataFrame) -> DataFrame:
     daily = a.groupBy("user_id", "attempt_date").agg(
         F.count(F.lit(1)).alias("attempts"),
         avg_half_up("main_score", 1).alias("avg_main_score"),
@@ -39,7 +42,7 @@ def build_user_daily_progress(attempts: DataFrame, users: DataFrame, deleted: Da
         count_if(F.col("engine") == "azure").alias("azure_attempts"),
         count_if(F.col("used_llm")).alias("llm_attempts"),
     )
-    owners = (current_users(users, deleted).where(F.col("plan") == "owner")
+    owners = (users.where(F.col("plan") == "owner")
               .select("user_id", F.lit(True).alias("_owner")))
     return (daily.join(owners, "user_id", "left")
             .select("user_id", "attempt_date", "attempts", "avg_main_score", "practice_minutes", "max_level",
@@ -53,7 +56,10 @@ def scored_phonemes(attempts: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def build_phoneme_difficulty(attempts: DataFrame, deleted: DataFrame) -> DataFrame:
-    ph = scored_phonemes(silver_attempts(attempts, deleted), ["user_id"])
+    return phoneme_difficulty(scored_phonemes(silver_attempts(attempts, deleted), ["user_id"]))
+
+
+def phoneme_difficulty(ph: DataFrame) -> DataFrame:
     g = ph.groupBy("phoneme").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.countDistinct("user_id").alias("users_count"),
@@ -65,7 +71,11 @@ def build_phoneme_difficulty(attempts: DataFrame, deleted: DataFrame) -> DataFra
 
 
 def build_level_progression(attempts: DataFrame, deleted: DataFrame) -> DataFrame:
-    first = (silver_attempts(attempts, deleted).groupBy("user_id", "level")
+    return level_progression(silver_attempts(attempts, deleted))
+
+
+def level_progression(a: DataFrame) -> DataFrame:
+    first = (a.groupBy("user_id", "level")
              .agg(F.min("attempt_date").alias("first_date")))
     nxt = first.select("user_id", (F.col("level") - 1).alias("level"), F.col("first_date").alias("to_first_date"))
     return (first.join(nxt, ["user_id", "level"])
@@ -76,8 +86,12 @@ def build_level_progression(attempts: DataFrame, deleted: DataFrame) -> DataFram
 
 def build_funnel_by_source(users: DataFrame, attempts: DataFrame, deleted: DataFrame,
                            engaged_min: int = ENGAGED_MIN_ATTEMPTS) -> DataFrame:
-    u = current_users(users, deleted).where(F.col("plan") != "owner")
-    n = silver_attempts(attempts, deleted).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return funnel_by_source(current_users(users, deleted), silver_attempts(attempts, deleted), engaged_min)
+
+
+def funnel_by_source(users: DataFrame, a: DataFrame, engaged_min: int = ENGAGED_MIN_ATTEMPTS) -> DataFrame:
+    u = users.where(F.col("plan") != "owner")
+    n = a.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     j = u.join(n, "user_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     return (j.groupBy(F.coalesce("signup_source", F.lit("sem origem")).alias("signup_source"),
                       F.coalesce("signup_campaign", F.lit("")).alias("signup_campaign"))
@@ -90,10 +104,14 @@ def build_funnel_by_source(users: DataFrame, attempts: DataFrame, deleted: DataF
 
 
 def build_weekly_retention(users: DataFrame, attempts: DataFrame, deleted: DataFrame) -> DataFrame:
-    cohort = (current_users(users, deleted).where(F.col("plan") != "owner")
+    return weekly_retention(current_users(users, deleted), silver_attempts(attempts, deleted))
+
+
+def weekly_retention(users: DataFrame, a: DataFrame) -> DataFrame:
+    cohort = (users.where(F.col("plan") != "owner")
               .select("user_id", week_start(local_date("created_at")).alias("cohort_week")))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (silver_attempts(attempts, deleted)
+    active = (a
               .select("user_id", week_start(F.col("attempt_date")).alias("activity_week")).distinct())
     j = (active.join(cohort, "user_id")
          .withColumn("week_offset", (F.datediff("activity_week", "cohort_week") / 7).cast("int"))
@@ -105,16 +123,19 @@ def build_weekly_retention(users: DataFrame, attempts: DataFrame, deleted: DataF
 
 
 def build_daily_cost(attempts: DataFrame, deleted: DataFrame) -> DataFrame:
-    a = silver_attempts(attempts, deleted).withColumn("_in", usage_tokens(F.col("raw"), "in")) \
-        .withColumn("_out", usage_tokens(F.col("raw"), "out"))
+    return daily_cost(silver_attempts(attempts, deleted).withColumn("llm_in_tokens", usage_tokens(F.col("raw"), "in"))
+                      .withColumn("llm_out_tokens", usage_tokens(F.col("raw"), "out")))
+
+
+def daily_cost(a: DataFrame) -> DataFrame:
     llm = F.coalesce(F.col("used_llm"), F.lit(False))
     g = a.groupBy("attempt_date").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum(F.when(F.col("engine") == "azure", F.coalesce("audio_ms", F.lit(0))).otherwise(0)).alias("_ms"),
         count_if(llm).alias("llm_calls"),
-        count_if(llm & F.col("_in").isNotNull()).alias("llm_calls_measured"),
-        F.sum(F.when(llm, F.coalesce("_in", F.lit(DEFAULT_TOKENS_IN)))).alias("_tin"),
-        F.sum(F.when(llm, F.coalesce("_out", F.lit(DEFAULT_TOKENS_OUT)))).alias("_tout"),
+        count_if(llm & F.col("llm_in_tokens").isNotNull()).alias("llm_calls_measured"),
+        F.sum(F.when(llm, F.coalesce("llm_in_tokens", F.lit(DEFAULT_TOKENS_IN)))).alias("_tin"),
+        F.sum(F.when(llm, F.coalesce("llm_out_tokens", F.lit(DEFAULT_TOKENS_OUT)))).alias("_tout"),
     )
     tin = F.coalesce("_tin", F.lit(0)).cast("long")
     tout = F.coalesce("_tout", F.lit(0)).cast("long")

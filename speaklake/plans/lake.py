@@ -1,128 +1,46 @@
-"""Lake layers: landing extract, bronze ingest, silver build and gold build.
+"""Landing extract of a window of days, bronze ingest of landed rows, and the silver and gold tables as queries.
 
-Each step is a pure function from DataFrames to DataFrames plus a small writer. Writers never
-delete: a run writes a new version folder of each table and records it in `_latest`, so a run
-that stops half way leaves the previous version in use and a rerun gives the same tables.
+The extract and the ingest replace whole day partitions. `refresh` holds the regular job that keeps silver and gold up to date.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speaklake.functions.columns import local_date, to_date
 from speaklake.functions.payload import usage_tokens
-from speaklake.operators.current import current_attempts, current_users, current_visits, current_words, drop_erased, latest_per_key
-from speaklake.operators.quality import QualityError, enforce, outside, rule_counts
+from speaklake.operators.current import current_attempts, current_visits, current_words, drop_erased, erased_ids
+from speaklake.operators.materialize import keep
+from speaklake.operators.partitions import remove_rows, replace_partitions, stored
+from speaklake.operators.quality import duplicate_keys, enforce, rule_counts
 from speaklake.plans import gold
-from speaklake.plans.extract import key_fingerprint, pseudonymizer
+from speaklake.plans.extract import key_fingerprint
 from speaklake.plans.params import PERIOD_FIRST_DAY, PERIOD_LAST_DAY
-from speaklake.plans.quality import build_dq_gold_tests, erased_visitors, phoneme_rows, suppress
+from speaklake.plans.quality import build_dq_gold_tests, build_dq_pii_scan, erased_attempt_ids, erased_visitors, phoneme_rows, suppress
+from speaklake.plans.refresh import declared, is_fit
+from speaklake.sources.landing import extract_days, local_day_window
 from speaklake.sources.tables import Tables
 
 DAILY = ("attempts", "attempt_words", "visits")
 SNAPSHOTS = ("users", "review_items", "deleted_users")
 
 
-# ---------------------------------------------------------------- versioned table writes
-
-def write_version(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None, run_id: str | None = None) -> str:
-    """Write `df` as a new version of `table` below `root` and point `_latest` at it."""
-    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = f"{root.rstrip('/')}/{table}/version={run_id}"
-    w = df.write.mode("errorifexists").option("compression", "zstd")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root.rstrip('/')}/{table}/_latest")
-    return path
-
-
-def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Current version of a table written by `write_version`, or None when there is none."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        rows = spark.read.text(f"{root.rstrip('/')}/{table}/_latest").limit(1).collect()
-    except AnalysisException:
-        return None
-    return spark.read.parquet(rows[0][0]) if rows else None
-
-
-def merge_upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `source` replace target rows with the same key; other target rows stay."""
-    if target is None:
-        return source
-    return target.join(source.select(*keys).distinct(), keys, "left_anti").unionByName(source, allowMissingColumns=True)
-
-
 # ---------------------------------------------------------------- silver
 
 SILVER_ATTEMPT_COLUMNS = ["attempt_id", "user_id", "created_at", "level", "engine", "main_score", "audio_ms", "used_llm",
                           "llm_in_tokens", "llm_out_tokens", "attempt_date"]
 
 
-def attempt_gate(a: DataFrame) -> F.Column:
-    """True for attempts that pass the silver range and domain rules."""
-    ok = F.col("main_score").between(0, 100) & F.col("level").between(1, 5) & F.col("engine").isin("azure", "browser")
-    for c in ("accuracy", "completeness", "fluency"):
-        ok = ok & ~F.coalesce(outside(F.col(c), 0, 100), F.lit(False))
-    ok = ok & ~F.coalesce(F.col("audio_ms") < 0, F.lit(False))
-    return F.coalesce(ok, F.lit(False))
-
-
-def silver_frames(t: Tables) -> dict[str, DataFrame]:
-    """Silver tables before the write: current row per key, erased accounts removed, local dates."""
-    deleted = t.deleted_users
-    cur = drop_erased(current_attempts(t.attempts), deleted)
-    gate = attempt_gate(cur)
-    attempts = (cur.where(gate)
-                .withColumn("llm_in_tokens", usage_tokens(F.col("raw"), "in"))
-                .withColumn("llm_out_tokens", usage_tokens(F.col("raw"), "out"))
-                .withColumn("attempt_date", local_date("created_at")))
-    quarantine = cur.where(~gate)
-    keep = attempts.select("attempt_id", "created_at")
-    words = current_words(t.attempt_words).drop("dt").join(keep, "attempt_id") \
-        .withColumnRenamed("created_at", "attempt_created_at").withColumn("attempt_date", local_date("attempt_created_at"))
-    phon = phoneme_rows(t.attempts).join(keep.select("attempt_id"), "attempt_id") \
-        .withColumn("attempt_date", local_date("attempt_created_at"))
-    visits = (current_visits(t.visits).join(erased_visitors(deleted), "vid", "left_anti").drop("dt")
-              .withColumn("visit_date", local_date("created_at")))
-    users = current_users(t.users, deleted).withColumn("signup_date", local_date("created_at"))
-    reviews = drop_erased(latest_per_key(t.review_items, ["user_id", "word"], [F.col("snapshot").desc()]), deleted)
-    return {"attempts": attempts.select(*SILVER_ATTEMPT_COLUMNS), "attempts_quarantine": quarantine,
-            "attempt_words": words, "attempt_phonemes": phon, "visits": visits, "users": users,
-            "review_items": reviews}
-
-
-SILVER_KEYS = {"attempts": ["attempt_id"], "attempt_words": ["attempt_id", "seq"],
-               "attempt_phonemes": ["attempt_id", "word_seq", "phoneme_seq"], "visits": ["pv"], "users": ["user_id"],
-               "review_items": ["user_id", "word"]}
-
-
-def run_silver(spark: SparkSession, root: str, silver_root: str) -> dict[str, str]:
-    """Gate, upsert and write every silver table; fails before writing on orphans."""
-    f = silver_frames(Tables(spark, root))
-    orphans = f["attempt_words"].join(f["attempts"].select("attempt_id"), "attempt_id", "left_anti")
-    if not orphans.isEmpty():
-        raise QualityError("attempt_words rows without an attempt")
-    written = {}
-    for name, keys in SILVER_KEYS.items():
-        merged = merge_upsert(read_latest(spark, silver_root, name), f[name], keys)
-        written[name] = write_version(merged, silver_root, name)
-    written["attempts_quarantine"] = write_version(f["attempts_quarantine"], silver_root, "attempts_quarantine")
-    return written
-
-
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Silver attempts: current row per attempt, gated, erased accounts removed, local date."""
-    return silver_frames(Tables(spark, root))["attempts"]
+    t = Tables(spark, root)
+    return (drop_erased(current_attempts(t.attempts), t.deleted_users).where(is_fit())
+            .withColumn("llm_in_tokens", usage_tokens(F.col("raw"), "in")).withColumn("llm_out_tokens", usage_tokens(F.col("raw"), "out"))
+            .withColumn("attempt_date", local_date("created_at")).select(*SILVER_ATTEMPT_COLUMNS))
 
 
 # ---------------------------------------------------------------- bronze
@@ -139,7 +57,6 @@ def bronze_frames(t: Tables, first: date, last: date) -> dict[str, DataFrame]:
     kept = suppress({n: out[n] for n in ("attempts", "attempt_words", "visits", "users", "review_items")},
                     t.deleted_users)
     # Words of erased attempts anywhere in the landing, not only in the window, are removed too.
-    from speaklake.plans.quality import erased_attempt_ids
     kept["attempt_words"] = out["attempt_words"].join(erased_attempt_ids(t.attempts, t.deleted_users), "attempt_id", "left_anti")
     kept["deleted_users"] = out["deleted_users"]
     return kept
@@ -157,49 +74,48 @@ def bronze_ingest(spark: SparkSession, root: str, first: date | str = PERIOD_FIR
 
 
 def run_bronze(spark: SparkSession, root: str, bronze_root: str, first: date | str = PERIOD_FIRST_DAY,
-               last: date | str = PERIOD_LAST_DAY) -> dict[str, str]:
-    """Replace the window of every bronze table and remove erased accounts from the whole table.
+               last: date | str = PERIOD_LAST_DAY) -> None:
+    """Replace the window's partitions of every bronze table, then remove erased accounts from all partitions that hold any.
 
-    Each new version is the previous version outside the window plus the window's landed rows, so
-    an empty window day ends up empty, rows outside the window are kept, and erasure is re-applied
-    on every run. Daily tables are partitioned by dt, snapshot tables by snapshot.
+    A day of the window without rows becomes empty; other days keep their files. Daily tables are partitioned by dt,
+    snapshot tables by snapshot.
     """
     first, last = to_date(first), to_date(last)
     t = Tables(spark, root)
-    window = bronze_frames(t, first, last)
-    merged = {}
-    for name in DAILY + SNAPSHOTS:
-        part = "dt" if name in DAILY else "snapshot"
-        old = read_latest(spark, bronze_root, name)
-        keep = old.where(~F.col(part).between(F.lit(first), F.lit(last))) if old is not None else None
-        merged[name] = keep.unionByName(window[name], allowMissingColumns=True) if keep is not None else window[name]
-    kept = suppress({n: merged[n] for n in ("attempts", "attempt_words", "visits", "users", "review_items")},
-                    t.deleted_users)
-    kept["deleted_users"] = merged["deleted_users"]
-    return {name: write_version(kept[name], bronze_root, name, ["dt" if name in DAILY else "snapshot"])
-            for name in DAILY + SNAPSHOTS}
+    for name, rows in bronze_frames(t, first, last).items():
+        part, path = "dt" if name in DAILY else "snapshot", f"{bronze_root}/{name}"
+        old = stored(spark, path)
+        days = [] if old is None else [r[0] for r in old.where(F.col(part).between(F.lit(first), F.lit(last))).select(part).distinct().collect()]
+        replace_partitions(rows, path, part, days)
+    # Children first: their accounts are known from the attempts.
+    ids, doomed = erased_ids(t.deleted_users), erased_attempt_ids(t.attempts, t.deleted_users)
+    for name, part, gone, on in (("attempt_words", "dt", doomed, "attempt_id"), ("attempts", "dt", ids, "user_id"),
+                                 ("visits", "dt", erased_visitors(t.deleted_users), "vid"), ("users", "snapshot", ids, "user_id"),
+                                 ("review_items", "snapshot", ids, "user_id")):
+        remove_rows(spark, f"{bronze_root}/{name}", part, gone, on)
 
 
 # ---------------------------------------------------------------- landing extract
 
 def extract_frames(t: Tables, first: date, last: date) -> dict[str, DataFrame]:
-    """Window rows of the daily tables and the newest snapshots, with quarantine split off."""
-    a = current_attempts(t.attempts).withColumn("day", local_date("created_at"))
-    a = a.where(F.col("day").between(F.lit(first), F.lit(last)))
+    """Window rows of the daily tables and the newest snapshots. Attempts that break a range rule are split off, with their
+    words and phonemes."""
+    window = local_day_window(F.col("created_at"), first, last)  # the same in every landing of a row
     good = F.coalesce(F.col("level").between(1, 5) & F.col("main_score").between(0, 100), F.lit(False))
-    attempts = a.where(good)
-    keep = attempts.where(F.col("level").isin(1, 2)).select("attempt_id", "day", F.col("created_at").alias("attempt_created_at"))
-    words = current_words(t.attempt_words).drop("dt").join(keep, "attempt_id")
-    phon = phoneme_rows(t.attempts).join(keep.select("attempt_id", "day"), "attempt_id")
-    visits = current_visits(t.visits).withColumn("day", local_date("created_at")) \
-        .where(F.col("day").between(F.lit(first), F.lit(last)))
-    snaps = {}
+    a = current_attempts(t.attempts.where(window)).withColumn("day", local_date("created_at")).withColumn("_good", good)
+    parent = a.where(F.col("level").isin(1, 2) | ~F.col("_good")).select("attempt_id", "day", "_good", F.col("created_at").alias("attempt_created_at"))
+    words = current_words(t.attempt_words).drop("dt").join(parent, "attempt_id")
+    phonemes = phoneme_rows(t.attempts.where(window)).join(parent.drop("attempt_created_at"), "attempt_id")
+    visits = current_visits(t.visits.where(window)).withColumn("day", local_date("created_at"))
+    frames = {"visits": visits}
+    for name, rows in (("attempts", a), ("attempt_words", words), ("attempt_phonemes", phonemes)):
+        frames[name] = rows.where("_good").drop("_good")
+        frames[f"{name}_quarantine"] = rows.where("not _good").drop("_good")
     for name in SNAPSHOTS:
         df = getattr(t, name)
         newest = df.agg(F.max("snapshot").alias("snapshot"))
-        snaps[name] = df.join(F.broadcast(newest), "snapshot").withColumn("day", F.lit(last))
-    return {"attempts": attempts, "attempt_words": words, "attempt_phonemes": phon, "visits": visits,
-            "attempts_quarantine": a.where(~good), **snaps}
+        frames[name] = df.join(F.broadcast(newest), "snapshot").withColumn("day", F.lit(last))
+    return frames
 
 
 def extract_counts(frames: dict[str, DataFrame], first: date, last: date) -> DataFrame:
@@ -224,39 +140,49 @@ def daily_extract(spark: SparkSession, root: str, first: date | str = date(2026,
     return extract_counts(extract_frames(Tables(spark, root), first, last), first, last)
 
 
-ID_COLUMNS = ("user_id", "signup_vid", "pv", "vid", "sid")
+def declared_extract(frames: dict[str, DataFrame], key: str) -> dict[str, DataFrame]:
+    """The frames with declared columns only, ids as pseudonyms, and the day of each row."""
+    out = {}
+    for name, rows in frames.items():
+        table = name.removesuffix("_quarantine")
+        if table == "attempt_phonemes":
+            out[name] = rows.select("attempt_id", "word_seq", "phoneme_seq", "phoneme", "score", "attempt_created_at", "day")
+        else:
+            more = ["attempt_created_at", "day"] if table == "attempt_words" else ["day"]
+            out[name] = declared(table, rows, key, more).drop("phonemes", "extracted_at", "snapshot")
+    return out
+
+
+EXTRACT_KEYS = {"attempts": ["attempt_id"], "attempt_words": ["attempt_id", "seq"], "attempt_phonemes": ["attempt_id", "word_seq", "phoneme_seq"],
+                "visits": ["pageview_key"], "users": ["user_key"], "review_items": ["user_key", "word"], "deleted_users": ["user_key"]}
 
 
 def run_extract(spark: SparkSession, root: str, landing_root: str, key: str, first: date | str, last: date | str) -> dict:
-    """Pseudonymize, gate and write one landing version per table; return the run manifest."""
-    from speaklake.plans.quality import build_dq_pii_scan
+    """Extract a window of days into landing partitions `<table>/dt=<day>` and `<table>/snapshot=<last day>`.
 
+    Each table and day gets its own folder, replaced as a whole and holding an empty file when there are no rows. Personal
+    data in a text column, a repeated key or a word without an attempt stops the run before it writes anything. The returned manifest, also
+    written below `_runs`, counts the rows that lie in the folders afterwards and names the stage that failed.
+    """
     first, last = to_date(first), to_date(last)
-    manifest = {"status": "failed", "key_id": key_fingerprint(key), "window": [str(first), str(last)],
-                "failed_stage": None, "counts": {}}
+    manifest = {"status": "failed", "key_id": key_fingerprint(key), "window": [str(first), str(last)], "failed_stage": "extract", "counts": {}}
     try:
-        frames = extract_frames(Tables(spark, root), first, last)
-        attach, pseudo = pseudonymizer(spark, key)
-        out = {}
-        for name, df in frames.items():
-            cols = [c for c in ID_COLUMNS if c in df.columns]
-            if cols:
-                df = attach(df)
-                df = df.select(*[pseudo(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns
-                                 if c not in ("_ipad", "_opad")])
-            out[name] = df
+        out = {name: keep(rows) for name, rows in declared_extract(extract_frames(Tables(spark, root), first, last), key).items()}
         manifest["failed_stage"] = "quality"
-        enforce(build_dq_pii_scan({n: out[n] for n in ("attempts", "visits", "users")}).where(
-            F.col("column_name").isin(*ID_COLUMNS)), name_col="column_name")
+        enforce(build_dq_pii_scan(out), name_col="column_name")
+        for name, keys in EXTRACT_KEYS.items():
+            enforce(duplicate_keys(out[name], "day", keys).select(F.lit(name).alias("rule"), F.col("duplicate_keys").alias("violations")))
+        enforce(rule_counts(out["attempt_words"].join(out["attempts"], "attempt_id", "left_anti"), {"attempt_words.orphans": F.lit(True)}))
         manifest["failed_stage"] = "write"
-        for name, df in out.items():
-            write_version(df, landing_root, name, ["day"])
-        manifest["counts"] = {f"{r.table_name}/{r.day}": r.rows for r in extract_counts(frames, first, last).collect()}
-        manifest["status"] = "ok"
-        manifest["failed_stage"] = None
+        for name, rows in out.items():
+            for day in [last] if name in SNAPSHOTS else extract_days(first, last):
+                path = f"{landing_root}/{name}/{'snapshot' if name in SNAPSHOTS else 'dt'}={day}"
+                rows.where(F.col("day") == F.lit(day)).drop("day").write.mode("overwrite").parquet(path)
+                manifest["counts"][f"{name}/{day}"] = spark.read.parquet(path).count()
+        manifest |= {"status": "ok", "failed_stage": None}
     finally:
         spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite") \
-            .text(f"{landing_root.rstrip('/')}/_runs/{first}_{last}")
+            .text(f"{landing_root}/_runs/{first}_{last}")
     return manifest
 
 
@@ -285,10 +211,6 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
     return out.unionByName(tests)
 
 
-def run_gold(spark: SparkSession, root: str, gold_root: str) -> dict[str, str]:
-    """Write the six gold tables, then report the data tests (failures do not delete rows)."""
-    t = Tables(spark, root)
-    return {name: write_version(df, gold_root, name) for name, df in gold_frames(t).items()}
 
 # Reference SQL (DuckDB) for the silver attempts.
 SILVER_BUILD_SQL = """

@@ -79,7 +79,7 @@ def build_dq_pii_scan(tables: dict[str, DataFrame]) -> DataFrame:
         rules = {}
         for c in cols:
             v = F.col(c)
-            bad = ~v.rlike(PSEUDONYM) if c in KEY_COLUMNS else (v.rlike(EMAIL_IN_TEXT) | v.rlike(WHOLE_UUID))
+            bad = ~v.rlike(PSEUDONYM) if c in KEY_COLUMNS or c.endswith("_key") else (v.rlike(EMAIL_IN_TEXT) | v.rlike(WHOLE_UUID))
             rules[c] = v.isNotNull() & bad
         r = rule_counts(df, rules, "column_name", "violations").select(F.lit(name).alias("table_name"), "column_name",
                                                                         "violations")
@@ -88,12 +88,14 @@ def build_dq_pii_scan(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_dq_gold_tests(attempts: DataFrame, users: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Violation counts of the gold data tests; gold rows are reported, never removed."""
-    prog = gold.build_user_daily_progress(attempts, users, deleted)
-    phon = gold.build_phoneme_difficulty(attempts, deleted)
-    ret = gold.build_weekly_retention(users, attempts, deleted)
-    lvl = gold.build_level_progression(attempts, deleted)
-    fun = gold.build_funnel_by_source(users, attempts, deleted)
+    """Violation counts of the gold data tests over the landed tables."""
+    return gold_tests(gold.build_user_daily_progress(attempts, users, deleted), gold.build_phoneme_difficulty(attempts, deleted),
+                      gold.build_weekly_retention(users, attempts, deleted), gold.build_level_progression(attempts, deleted),
+                      gold.build_funnel_by_source(users, attempts, deleted))
+
+
+def gold_tests(prog: DataFrame, phon: DataFrame, ret: DataFrame, lvl: DataFrame, fun: DataFrame) -> DataFrame:
+    """Violation counts of the data tests of the gold tables; rows are reported, never removed."""
 
     def excess(df: DataFrame, keys: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(

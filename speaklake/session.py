@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -32,14 +34,15 @@ def build_session(app: str = "speaklake", master: str | None = None, shuffle_par
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+    """The shared folder the cluster names in spark.checkpoint.dir, for cut lineage, streaming state and written stages.
 
-    Jobs that cut lineage or keep streaming state write below it; it must be on storage every
-    executor sees. Raises when the session names none.
+    Only a session in local mode may leave it unset; it then gets a temporary folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return d.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")

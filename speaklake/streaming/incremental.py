@@ -11,26 +11,18 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from speaklake.session import checkpoint_dir
 
-def state_root(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for one job over one source below the session's checkpoint folder.
 
-    Uses spark.checkpoint.dir (or the context's checkpoint dir). Only a local-mode session
-    without one gets a fresh folder under the system temp folder.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to shared storage for streaming jobs")
-        d = tempfile.mkdtemp(prefix="speaklake-stream-")
+def state_root(spark: SparkSession, job: str, source: str) -> str:
+    """Folder for one job over one source below the session's checkpoint folder."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{d.rstrip('/')}/speaklake/{job}/{tag}"
+    return f"{checkpoint_dir(spark)}/speaklake/{job}/{tag}"
 
 
 def run_incremental(stream: DataFrame, base: str, keys: list[str],

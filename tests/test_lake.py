@@ -1,6 +1,7 @@
-"""Laws of the lake jobs: upserts replace and never duplicate, erasure is idempotent, reruns agree."""
+"""Laws of the landing extract and the bronze ingest: whole days are replaced, erasure is idempotent, reruns agree."""
 
 import glob
+import hashlib
 import os
 import tempfile
 
@@ -11,28 +12,6 @@ from speaklake.plans.quality import build_suppress_deleted, suppress
 from speaklake.sources.tables import Tables
 
 
-def test_merge_upsert_replaces_by_key(spark):
-    # Made-up rows: key 1 is corrected, key 2 is absent from the new landing and stays.
-    old = spark.createDataFrame([(1, 50.0), (2, 70.0)], "attempt_id long, main_score double")
-    new = spark.createDataFrame([(1, 55.0), (3, 90.0)], "attempt_id long, main_score double")
-    got = sorted(tuple(r) for r in lake.merge_upsert(old, new, ["attempt_id"]).collect())
-    assert got == [(1, 55.0), (2, 70.0), (3, 90.0)]
-    assert sorted(tuple(r) for r in lake.merge_upsert(lake.merge_upsert(old, new, ["attempt_id"]), new,
-                                                        ["attempt_id"]).collect()) == got
-
-
-def test_versioned_writes_and_rerun(spark, root):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = lake.run_silver(spark, root, out)
-    n1 = {k: spark.read.parquet(v).count() for k, v in first.items()}
-    second = lake.run_silver(spark, root, out)
-    n2 = {k: spark.read.parquet(v).count() for k, v in second.items()}
-    assert n1 == n2
-    cur = lake.read_latest(spark, out, "attempts")
-    assert cur.count() == cur.select("attempt_id").distinct().count()
-    assert "dt" not in cur.columns and "attempt_date" in cur.columns
-
-
 def test_suppression_is_idempotent(spark, root):
     t = Tables(spark, root)
     tables = {n: getattr(t, n) for n in ("attempts", "attempt_words", "visits", "users", "review_items")}
@@ -49,13 +28,22 @@ def test_bronze_counts_repeat(spark, root):
     assert a == b and a["deleted_users"] > 0
 
 
-def test_extract_writes_pseudonymized_partitions(spark, root):
+def test_extract_replaces_whole_days_and_publishes_no_personal_data(spark, root):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     key = "q" * 32  # made-up key for the test
     m = lake.run_extract(spark, root, out, key, "2026-09-29", "2026-09-30")
-    assert m["status"] == "ok" and m["key_id"] == __import__("hashlib").sha256(key.encode()).hexdigest()[:8]
-    users = lake.read_latest(spark, out, "users")
-    assert users.where(~F.col("user_id").rlike("^[0-9a-f]{32}$")).count() == 0
+    assert m["status"] == "ok" and m["key_id"] == hashlib.sha256(key.encode()).hexdigest()[:8]
+    lake.run_extract(spark, root, out, key, "2026-09-30", "2026-09-30")
+    assert spark.read.parquet(f"{out}/visits").count() == 0  # no visits in the window, and readable all the same
+    want = {(r["table_name"], str(r["day"])): r["rows"] for r in lake.daily_extract(spark, root).collect()}
+    for (name, day), rows in want.items():
+        part = "snapshot" if name in lake.SNAPSHOTS else "dt"
+        landed = spark.read.parquet(f"{out}/{name}").where(F.col(part) == day)
+        assert landed.count() == rows == m["counts"][f"{name}/{day}"]
+        assert not {"name", "email", "raw", "user_id", "vid", "signup_vid", "pv", "sid"} & set(landed.columns)
+        for c in landed.columns:
+            if c.endswith("_key"):
+                assert landed.where(~F.col(c).rlike("^[0-9a-f]{32}$")).count() == 0
 
 
 def test_csv_export_format(spark, root):
@@ -74,15 +62,11 @@ def test_csv_export_format(spark, root):
 
 def test_bronze_window_replace_is_idempotent(spark, root):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    lake.run_bronze(spark, root, out)
-    first = {n: lake.read_latest(spark, out, n).count() for n in ("attempts", "visits", "users")}
-    lake.run_bronze(spark, root, out, "2026-09-01", "2026-09-30")
-    again = {n: lake.read_latest(spark, out, n).count() for n in ("attempts", "visits", "users")}
-    assert first == again
-    want = {r.table_name: r.rows for r in lake.bronze_ingest(spark, root).collect()}
-    assert all(first[n] == want[n] for n in first)
-    cols = lake.read_latest(spark, out, "attempts").columns
-    assert "_ingested_at" in cols and "_source_file" in cols
+    want = {r["table_name"]: r["rows"] for r in lake.bronze_ingest(spark, root).collect()}
+    for first in ("2026-06-01", "2026-09-01"):
+        lake.run_bronze(spark, root, out, first, "2026-09-30")
+        assert {name: spark.read.parquet(f"{out}/{name}").count() for name in want} == want
+    assert {"_ingested_at", "_source_file"} <= set(spark.read.parquet(f"{out}/attempts").columns)
 
 
 def test_csv_cells_are_spreadsheet_safe(spark):
