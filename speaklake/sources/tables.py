@@ -57,6 +57,10 @@ SCHEMAS: dict[str, str] = {
         "fetched_on string, repo string, day string, views string, uniques string, clones string, stars string, "
         "forks string"
     ),
+    "questions": "question_id long, kind string, text string, terms array<string>",
+    "answers": "attempt_id long, question_id long, transcript string, reply string",
+    "sentences": "sentence_id long, text string",
+    "resumes": "resume_id long, user_id string, uploaded_at timestamp, text string",
     "user_consents": "user_id string, kind string, version string, accepted_at timestamp",
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
