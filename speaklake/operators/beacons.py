@@ -65,7 +65,7 @@ def distinct_beacons(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-_FOLD_SCHEMA = "vid string, received_at timestamp, pv string, dur int, sc int, refused long"
+_FOLD_SCHEMA = "vid string, received_at timestamp, pv string, dur int, sc int, row long, refused long"
 
 
 def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
@@ -79,12 +79,12 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         # Sequential admission of one cluster: dense rows may be refused, context rows are accepted.
         # Defined here so that it ships to Python workers by value.
-        pdf = pdf.sort_values(["received_at", "pv", "dur", "sc"], kind="mergesort")
+        pdf = pdf.sort_values(["received_at", "pv", "dur", "sc", "row"], kind="mergesort")
         accepted: deque = deque()
         out = []
-        for t, dense, copies, vid, ts, pv, dur, sc in zip(pdf["_t"].to_numpy(), pdf["_dense"].to_numpy(),
-                                                           pdf["copies"].to_numpy(), pdf["vid"], pdf["received_at"],
-                                                           pdf["pv"], pdf["dur"], pdf["sc"]):
+        for t, dense, copies, vid, ts, pv, dur, sc, row in zip(pdf["_t"].to_numpy(), pdf["_dense"].to_numpy(),
+                                                                pdf["copies"].to_numpy(), pdf["vid"], pdf["received_at"],
+                                                                pdf["pv"], pdf["dur"], pdf["sc"], pdf["row"]):
             while accepted and accepted[0] <= t - window_us:
                 accepted.popleft()
             refused = 0
@@ -94,10 +94,12 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
                 else:
                     accepted.append(t)
             if dense and refused:
-                out.append((vid, ts, pv, dur, sc, refused))
-        return pd.DataFrame(out, columns=["vid", "received_at", "pv", "dur", "sc", "refused"])
+                out.append((vid, ts, pv, dur, sc, row, refused))
+        return pd.DataFrame(out, columns=["vid", "received_at", "pv", "dur", "sc", "row", "refused"])
 
-    d = trailing_counts(distinct_beacons(valid), "vid", "received_at", HOUR_S, weight="copies", out="_n")
+    # Beacons may be equal in all that orders them; the hash of the whole row tells them apart.
+    rows = distinct_beacons(valid).withColumn("row", F.xxhash64(*valid.columns))
+    d = trailing_counts(rows, "vid", "received_at", HOUR_S, weight="copies", out="_n")
     d = d.withColumn("_dense", F.col("_n") > limit)
     dense = d.where("_dense").select("vid", "received_at", "pv", "dur", "sc")
     # Dense beacons of a visitor at most an hour apart share a cluster, named by its first time.
@@ -110,13 +112,13 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     members = (rows.join(cb, ["vid", "_h"])
                .where((F.col("received_at") > F.col("_lo") - F.expr(f"INTERVAL {HOUR_S} SECONDS"))
                       & (F.col("received_at") <= F.col("_hi")))
-               .select("vid", "_c", "received_at", "pv", "dur", "sc", "copies", "_dense",
+               .select("vid", "_c", "received_at", "pv", "dur", "sc", "row", "copies", "_dense",
                        F.unix_micros("received_at").alias("_t")))
     refused = members.groupBy("vid", "_c").applyInPandas(replay, _FOLD_SCHEMA)
-    keys = ["vid", "received_at", "pv", "dur", "sc"]
+    keys = ["vid", "received_at", "pv", "dur", "sc", "row"]
     refused = refused.groupBy(*keys).agg(F.max("refused").alias("_ref"))
     return (d.drop("_n").join(refused, keys, "left")
-            .withColumn("accepted", F.col("copies") - F.coalesce("_ref", F.lit(0))).drop("_ref", "_dense"))
+            .withColumn("accepted", F.col("copies") - F.coalesce("_ref", F.lit(0))).drop("_ref", "_dense", "row"))
 
 
 def _bucketed(df: DataFrame, bucket_s: int) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speaklake.functions.columns import local_date
-from speaklake.operators.beacons import RATE_LIMIT, admission, gap_sessions, valid_beacons
+from speaklake.operators.beacons import RATE_LIMIT, admission, valid_beacons
 from speaklake.operators.current import current_attempts, current_users, drop_erased
 from speaklake.plans.beacons import fold_page_views
 from speaklake.plans.extract import review_events
 from speaklake.operators.review import replay_reviews
 from speaklake.sources.tables import SCHEMAS, Tables, table_path
 from speaklake.streaming.incremental import run_incremental, state_root
+from speaklake.streaming.visitors import (
+    ADMISSION_CHANGES, SESSION_CHANGES, Admission, Sessions, changes_by_visitor, current_sessions, current_totals,
+)
 
 # Width and distance of the online-visitor windows, and the size (log2) of their sketches: a standard error under 1 %.
 ONLINE_WINDOW = "5 minutes"
@@ -29,10 +32,16 @@ TRIAL_AUDIO_MS = 120 * 60_000
 ALERT_SHARE = 0.8
 
 
-def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table as a file stream: new files named like the table, and new part files in folders named like it."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 64)
-            .parquet(f"{root.rstrip('/')}/{name}*.parquet"))
+def read_stream(spark: SparkSession, root: str, name: str, files: int | None = 64) -> DataFrame:
+    """A landed table as a file stream: new files named like the table, and new part files in folders named like it.
+
+    A batch takes so many files, or all new ones. Streams with a watermark need the latter where the files of one landing
+    are in no order of time, or they would take some for late.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files:
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
@@ -58,23 +67,14 @@ def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """30-minute inactivity sessions per visitor, with late beacons joining or merging sessions."""
-    base = state_root(spark, "sessions", table_path(root, "beacons"))
-    b = valid_beacons(read_stream(spark, root, "beacons")).select("vid", "pv", "received_at", "dur", "sc")
-    return run_incremental(b, base, ["vid"], gap_sessions).select("vid", "session_start", "session_end", "beacons",
-                                                                  "pageviews")
+    base = state_root(spark, "visitor_sessions", table_path(root, "beacons"))
+    return current_sessions(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons", None)), Sessions(), SESSION_CHANGES, base))
 
 
 def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
     """Admission control per visitor (at most 400 accepted beacons in any trailing hour)."""
-    base = state_root(spark, "rate_limit", table_path(root, "beacons"))
-    b = valid_beacons(read_stream(spark, root, "beacons"))
-
-    def totals(history: DataFrame) -> DataFrame:
-        a = admission(history, RATE_LIMIT)
-        return a.groupBy("vid").agg(F.sum("accepted").cast("long").alias("accepted"),
-                                    F.sum(F.col("copies") - F.col("accepted")).cast("long").alias("refused"))
-
-    return run_incremental(b, base, ["vid"], totals)
+    base = state_root(spark, "visitor_admission", table_path(root, "beacons"))
+    return current_totals(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons", None)), Admission(), ADMISSION_CHANGES, base))
 
 
 def stream_visit_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -105,14 +105,14 @@ def stream_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = state_root(spark, "quota_alerts", table_path(root, "attempts"))
     trial = current_users(t.users, t.deleted_users).where(F.col("plan") == "trial").select("user_id")
-    a = (read_stream(spark, root, "attempts").where((F.col("engine") == "azure") & F.col("audio_ms").isNotNull())
-         .select("attempt_id", "user_id", "created_at", "audio_ms", "extracted_at"))
+    a = read_stream(spark, root, "attempts").select("attempt_id", "user_id", "created_at", "engine", "audio_ms", "extracted_at")
     threshold = int(TRIAL_AUDIO_MS * ALERT_SHARE)
 
     def alerts(history: DataFrame) -> DataFrame:
         from pyspark.sql import Window
 
-        cur = current_attempts(history).join(trial, "user_id", "left_semi")
+        # Only the newest landing of an attempt decides whether its audio counts.
+        cur = current_attempts(history).where((F.col("engine") == "azure") & F.col("audio_ms").isNotNull()).join(trial, "user_id", "left_semi")
         w = Window.partitionBy("user_id").orderBy("created_at", "attempt_id").rowsBetween(Window.unboundedPreceding, 0)
         run = cur.withColumn("_run", F.sum("audio_ms").over(w))
         return run.groupBy("user_id").agg(F.min(F.when(F.col("_run") >= threshold, F.col("created_at"))).alias("alert_at"),

@@ -1,14 +1,18 @@
 """Streaming jobs give the batch results of their twins over the same tables, also when rerun."""
 
+import datetime as dt
 import tempfile
+from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
-from speaklake.operators.beacons import gap_sessions, valid_beacons
+from speaklake.operators.beacons import admission, gap_sessions, valid_beacons
 from speaklake.plans import beacons as B
 from speaklake.plans.extract import build_review_schedule
-from speaklake.sources.tables import Tables
+from speaklake.sources.tables import SCHEMAS, Tables
 from speaklake.streaming import jobs
+from speaklake.streaming.visitors import admit
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +50,6 @@ def test_stream_review_schedule_equals_batch(stream_spark, root):
 
 
 def test_stream_online_windows_within_tolerance(stream_spark, root):
-    from pyspark.sql import functions as F
-
     t = Tables(stream_spark, root)
     exact = (valid_beacons(t.beacons).groupBy(F.window("received_at", "5 minutes", "1 minute").alias("w"))
              .agg(F.countDistinct("vid").alias("n")).select(F.col("w.start").alias("s"), F.col("w.end").alias("e"), "n"))
@@ -77,3 +79,45 @@ def test_stream_online_windows_count_beacons_of_any_lateness(stream_spark, root,
     got = {r["window_start"]: r["visitors"] for r in jobs.stream_online_now(stream_spark, str(tmp_path)).collect()}
     assert set(got) == {r["window_start"] for r in wanted}
     assert all(abs(got[r["window_start"]] - r["visitors"]) <= max(1, 0.05 * r["visitors"]) for r in wanted)
+
+
+def test_late_beacons_and_restarts(stream_spark, root, tmp_path):
+    # The beacons land in four parts by time, but a fifth of them two days late. Each run goes on where the last one stopped.
+    beacons = Tables(stream_spark, root).beacons
+    first = beacons.selectExpr("min(received_at) as t").first()["t"]
+    delay = F.when(F.abs(F.hash("pv", "dur")) % 5 == 0, F.expr("interval 46 hours")).otherwise(F.expr("interval 0 hours"))
+    part = F.least(F.floor(F.datediff(F.col("received_at") + delay, F.lit(first)) / 4), F.lit(3))
+    beacons = beacons.withColumn("part", part).persist()
+    sessions, totals = ["vid", "session_start", "session_end", "beacons", "pageviews"], ["vid", "accepted", "refused"]
+    for i in range(4):
+        beacons.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/beacons.parquet")
+        landed = beacons.where(F.col("part") <= i).drop("part")
+        assert rows(jobs.stream_sessions(stream_spark, str(tmp_path)), sessions) == rows(gap_sessions(valid_beacons(landed)), sessions)
+        assert rows(jobs.stream_rate_limit(stream_spark, str(tmp_path)), totals) == rows(B.build_admission_totals(landed), totals)
+
+
+def test_admission_state_of_one_visitor():
+    # Hits made up for the test: with two allowed an hour, refused ones don't count.
+    minute = 60_000_000
+    accepted = deque()
+    assert admit([(0, 1), (10 * minute, 3), (59 * minute, 1)], accepted, limit=2) == (2, 3)
+    assert admit([(60 * minute, 1), (65 * minute, 1), (70 * minute, 5)], accepted, limit=2) == (2, 5)
+
+
+def test_corrected_attempts_raise_no_alert(stream_spark, tmp_path):
+    # Made up for the test: an attempt of 97 minutes turns out to have been scored by the browser.
+    hour = [dt.datetime(2026, 9, 1, h, tzinfo=dt.timezone.utc) for h in range(3)]
+    rows = {"attempts": [{"attempt_id": 1, "user_id": u, "created_at": hour[0], "engine": e, "audio_ms": 97 * 60_000, "extracted_at": hour[n]}
+                         for u, e, n in (("a", "azure", 1), ("a", "browser", 2))] + [
+                        {"attempt_id": 2, "user_id": "b", "created_at": hour[0], "engine": "azure", "audio_ms": 97 * 60_000, "extracted_at": hour[1]}],
+            "users": [{"user_id": u, "snapshot": dt.date(2026, 9, 1), "plan": "trial"} for u in "ab"], "deleted_users": []}
+    for name, table in rows.items():
+        stream_spark.createDataFrame(table, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [(r["user_id"], r["alert_at"].astimezone(dt.timezone.utc)) for r in jobs.stream_quota_alerts(stream_spark, str(tmp_path)).collect()] == [("b", hour[0])]
+
+
+def test_equal_beacons_are_refused_one_by_one(spark):
+    # Made up for the test: four beacons that only differ in their campaign.
+    at = dt.datetime(2026, 9, 20, tzinfo=dt.timezone.utc)
+    beacons = spark.createDataFrame([(at, "p", "v", 1, 1, c) for c in "abcd"], "received_at timestamp, pv string, vid string, dur int, sc int, uc string")
+    assert admission(beacons, 1).selectExpr("sum(accepted)").first()[0] == 1
