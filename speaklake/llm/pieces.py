@@ -29,8 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"  # stands for a space in pieces
 MOST_MODEL_BYTES = 64 * 2**20  # a model is sent to every executor
-CACHED_WORDS, CACHED_LENGTH = 300_000, 40
-NO_PIECE = -1
+CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 500_000, 40, 1_000_000
 
 
 def one_mark_a_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -40,6 +39,10 @@ def one_mark_a_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("one_mark_a_byte", one_mark_a_byte)
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class Words(dict):
     """Packed ids by word, filled on demand and emptied when full."""
 
@@ -47,7 +50,7 @@ class Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), "<u4").tobytes()
+        ids = self.encode(word)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -56,82 +59,113 @@ class Words(dict):
 
 
 class Pieces:
-    """A vocabulary with the scores that order its merges."""
+    """A vocabulary with the scores that order its merges.
+
+    Tokens are numbered anew for the encoder: the plain pieces, then single characters that only occur within pieces, then
+    one number for all other characters, and one for the beginning of a word.
+    """
 
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
         ids = range(self.library.get_piece_size())
-        plain = [i for i in ids if not (self.library.is_control(i) or self.library.is_byte(i) or self.library.is_unknown(i) or self.library.is_unused(i))]
-        self.id = {self.library.id_to_piece(i): i for i in plain}
-        self.score = {piece: self.library.get_score(i) for piece, i in self.id.items()}
+        self.controls = {i for i in ids if self.library.is_control(i)}
+        plain = [i for i in ids if not (i in self.controls or self.library.is_byte(i) or self.library.is_unknown(i) or self.library.is_unused(i))]
+        self.text = [self.library.id_to_piece(i) for i in plain]
+        self.score = {piece: self.library.get_score(i) for piece, i in zip(self.text, plain, strict=True)}
         self.byte = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.ends = [np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id())]
+        self.packed = [packed([i]) for i in plain]
+        for character in sorted({c for piece in self.text for c in piece} - self.score.keys()):
+            self.text.append(character)
+            self.packed.append(self.packed_character(character))
+        self.other, self.start = len(self.text), len(self.text) + 1
+        self.size = [*map(len, self.text), 1]
+        token = {text: i for i, text in enumerate(self.text)}
+        # The longest other token that a token begins with.
+        self.shorter = [next((token[x[:n]] for n in range(len(x) - 1, 0, -1) if x[:n] in token), None) for x in self.text] + [None]
         self.automaton = ahocorasick.Automaton()
-        for piece in self.id:
-            self.automaton.add_word(piece, len(piece))
+        for text, i in token.items():
+            self.automaton.add_word(text, i)
         self.automaton.make_automaton()
         # No piece of most vocabularies has a blank after another character. Then nothing merges across such a place.
-        apart = not any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.id)
+        apart = not any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.text)
         self.word = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+" if apart else r"(?s).+")
-        self.words = Words(self.encode_word)
-        self.compatible = lru_cache(maxsize=2**18)(lambda a, b: self.merged(a + b) == [x for x in (a, b) if x])
+        self.words, self.pairs = Words(self.encode_word), {}
+        self.ends = [packed([i]) for i in (self.library.bos_id(), self.library.eos_id())]
         # Decoding: the bytes of each id.
-        self.controls = {i for i in ids if self.library.is_control(i)}
         self.bytes = [b"" if i in self.controls else self.library.id_to_piece(i).replace(BLANK, " ").encode() for i in ids]
         for b, i in enumerate(self.byte):
             if self.library.is_byte(i):
                 self.bytes[i] = bytes([b])
         self.bytes[self.library.unk_id()] = self.library.decode([self.library.unk_id()]).encode()
-        self.blank_first = {i for piece, i in self.id.items() if piece.startswith(BLANK)}
+        self.blank_first = {i for i in plain if self.library.id_to_piece(i).startswith(BLANK)}
         self.added_blank = self.library.normalize("x").startswith(BLANK)
 
+    def packed_character(self, character: str) -> bytes:
+        """Ids of a character without a piece: its bytes where the vocabulary has them."""
+        unknown = self.library.unk_id()
+        return packed([unknown] if self.byte[0] == unknown else [self.byte[b] for b in character.encode()])
+
     def merged(self, text: str) -> list[str]:
         """What merging makes of a text, neighbour by neighbour."""
-        parts = list(text)
+        parts, score = list(text), self.score
         while True:
-            best = max(((self.score[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score), default=None)
+            best = None
+            for i in range(len(parts) - 1):
+                found = score.get(parts[i] + parts[i + 1])
+                if found is not None and (best is None or found > best):
+                    best, at = found, i
             if best is None:
                 return parts
-            i = -best[1]
-            parts[i: i + 2] = [parts[i] + parts[i + 1]]
-
-    def longest(self, text: str) -> list[int]:
-        """Length of the longest piece that begins at each place; 1 where none does."""
-        found = [1] * len(text)
-        for end, length in self.automaton.iter(text):
-            found[end + 1 - length] = max(length, found[end + 1 - length])
-        return found
-
-    def encode_word(self, text: str) -> list[int]:
-        longest, failed = self.longest(text), bytearray(len(text) // 8 + 1)
-        tokens, at, length = [""], 0, longest[0]
+            parts[at: at + 2] = [parts[at] + parts[at + 1]]
+
+    def compatible(self, pair: int) -> bool:
+        """Whether two neighbours, joined and merged anew, fall apart into the same two."""
+        two = [self.text[i] for i in divmod(pair, self.start + 1) if i < self.other]
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
+        self.pairs[pair] = fits = self.merged("".join(two)) == two
+        return fits
+
+    def encode_word(self, text: str) -> bytes:
+        size, shorter, pairs, count = self.size, self.shorter, self.pairs, self.start + 1
+        longest = [self.other] * len(text)
+        for end, token in self.automaton.iter(text):  # of those that begin at a place, the longest comes last
+            longest[end + 1 - size[token]] = token
+        longest.append(None)
+        failed = None
+        tokens, last, at, token = [], self.start, 0, longest[0]
         while at < len(text):
-            while length:
-                end, token = at + length, text[at: at + length]
-                if (length == 1 or token in self.id) and not failed[end >> 3] >> (end & 7) & 1 and self.compatible(tokens[-1], token):
-                    break
-                length -= 1
-            if length:
+            while token is not None:
+                pair = last * count + token
+                fits = pairs.get(pair)
+                if fits or (fits is None and self.compatible(pair)):
+                    end = at + size[token]
+                    if not (failed and failed[end >> 3] >> (end & 7) & 1):
+                        break
+                token = shorter[token]
+            if token is not None:
                 tokens.append(token)
-                at, length = end, longest[end] if end < len(text) else 0
+                last, at, token = token, end, longest[end]
             else:
+                failed = failed or bytearray(len(text) // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
-                length = len(tokens.pop()) - 1
-                at -= length + 1
-        return [i for token in tokens[1:] for i in ([self.id[token]] if token in self.id else self.unknown(token))]
-
-    def unknown(self, character: str) -> list[int]:
-        """Ids of a character without a piece: its bytes where the vocabulary has them."""
-        unknown = self.library.unk_id()
-        return [unknown] if self.byte[0] == unknown else [self.byte[b] for b in character.encode()]
+                token = tokens.pop()
+                last, at, token = tokens[-1] if tokens else self.start, at - size[token], shorter[token]
+        if self.other not in tokens:
+            return b"".join([self.packed[i] for i in tokens])
+        at, out = 0, []
+        for token in tokens:
+            out.append(self.packed_character(text[at]) if token == self.other else self.packed[token])
+            at += size[token]
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """Begin id, ids of the text, end id."""
         words = self.word.findall(self.library.normalize(text)) if text else []
         return b"".join([self.ends[0], *map(self.words.__getitem__, words), self.ends[1]])
 
-    def decode(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4").tolist()
+    def decode(self, ids: bytes) -> str:
+        ids = np.frombuffer(ids, "<u4").tolist()
         first = next((i for i in ids if self.bytes[i]), None)
         cuts = [k for k, i in enumerate(ids) if i in self.controls]  # bytes don't join across them
         parts = [b"".join(map(self.bytes.__getitem__, ids[i:j])) for i, j in zip([0, *cuts], [*cuts, len(ids)])]
