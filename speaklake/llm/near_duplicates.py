@@ -5,11 +5,12 @@ enough. The order puts shingles of many documents last, so a common passage alon
 that share a first shingle are candidates. They are compared by size, then by hashed bitmaps of about two bits a
 shingle, whose counts bound the overlap from above, and only then by their sorted shingles.
 
-A group of thousands of near copies would give millions of pairs. So each document is first compared with one leader
-per shingle, which joins most such groups in few comparisons. Where a shingle is shared by documents of different
-components, these are compared with each other, in tiles: documents of one size band with those of the same or the next
-one. This is done for the components that signatures suggest, and again for those that the sets confirm, so no link
-between components is missed.
+A group of thousands of near copies would give millions of pairs, so no step returns pairs. Each document is first held
+against one leader per shingle, which brings most such groups together in few comparisons. Where a shingle is shared by
+documents that are still apart, these are compared in tiles: documents of one size band with those of the same or the next
+one. A tile returns only the links that join two groups. The families found so far hold every pair that may be alike. Each
+family's sets then meet once and are compared exactly, except where two documents are already linked through others. Large
+families are cut into size bands and blocks, so that no task holds more than a few thousand sets.
 
 Documents with equal sets are one node. With fewer than five words the whole sequence is one shingle. Without words or
 text a document has no shingles and links with nothing. Rows with equal id and text count as one document.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speaklake.llm.components import components, merged_components
@@ -33,6 +34,7 @@ SHINGLE, PERCENT = 5, 80
 FREQUENT, OFTEN = 50_000, 0.002  # shingles to put last: at most so many, each in so large a share of some task's documents
 BAND = 1.25
 PAIRS = 2_000_000  # looked at together
+BLOCK = 4000  # nodes of a family that are compared in one task
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -186,23 +188,6 @@ def sets_of(nodes: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
     return with_places(docs, wanted, read, "node long, shingles binary")
 
 
-def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = []
-            for x, y in zip(b.column("x"), b.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                found.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-            yield b.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
-
-
 def pairs_apart(component: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of all pairs of one group with different components, in blocks of some million pairs. Rows are sorted by
     group and component; `new` marks the second and later rows that begin a group."""
@@ -222,35 +207,111 @@ def pairs_apart(component: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.nda
         row = last
 
 
+class Groups:
+    """Groups of numbered items that links join."""
+
+    def __init__(self, labels: np.ndarray):
+        self.labels = np.unique(labels, return_inverse=True)[1]
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Join the groups of items a and b, pair by pair. Returns the places of the pairs that joined two groups."""
+        x, y = self.labels[a], self.labels[b]
+        _, first = np.unique(np.minimum(x, y) * len(self.labels) + np.maximum(x, y), return_index=True)
+        parent, joining = {}, []
+
+        def top(i: int) -> int:
+            while i in parent:
+                i = parent[i]
+            return i
+
+        for k, i, j in zip(first.tolist(), x[first].tolist(), y[first].tolist(), strict=True):
+            i, j = top(i), top(j)
+            if i != j:
+                parent[max(i, j)] = min(i, j)
+                joining.append(k)
+        if parent:
+            names = np.arange(self.labels.max() + 1)
+            names[list(parent)] = [top(i) for i in parent]
+            self.labels = names[self.labels]
+        return np.array(joining, np.int64)
+
+
 def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) -> DataFrame:
-    """Pairs of nodes that share a first shingle and may be alike, but are in different components. A node
-    meets those of its size band and of the next lower one."""
+    """Links between nodes that share a first shingle and may be alike, but are in different components, as far as they
+    join groups within a tile. A node meets those of its size band and of the next lower one."""
     grouped = firsts.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y"))
     rows = grouped.join(split.select("shingle"), "shingle").join(nodes.select("node", "n", "signature"), "node")
-    band = F.floor(F.log("n") / float(np.log(BAND))).cast("int")
-    tiled = (rows.withColumn("own", band).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+    tiled = (rows.withColumn("own", size_band()).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
              .withColumn("tile", F.pmod(F.xxhash64("shingle", "band"), F.lit(tiles))))
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, first, node = np.unique(table.column("node").to_numpy(), return_index=True, return_inverse=True)
         size, signature = table.column("n").to_numpy()[first], table.column("signature").take(pa.array(first)).to_pylist()
         component, shingle, band, own = (table.column(c).to_numpy() for c in ("component", "shingle", "band", "own"))
+        groups = Groups(component[first])
         order = np.lexsort((component, band, shingle))
         node, component, shingle, band, own = (x[order] for x in (node, component, shingle, band, own))
-        found = [np.empty(0, np.int64)]
+        links = [np.empty((2, 0), np.int64)]
         for i, j in pairs_apart(component, (shingle[1:] != shingle[:-1]) | (band[1:] != band[:-1])):
             met = (own[i] == band[i]) | (own[j] == band[j])  # two visitors of a band have met in their own
             i, j = node[i[met]], node[j[met]]
-            close = 100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j])
-            pairs = np.unique(np.minimum(i, j)[close] * len(nodes) + np.maximum(i, j)[close])
-            i, j = np.divmod(pairs, len(nodes))
-            found.append(pairs[may_link(size[i], size[j], i, j, signature)])
-        i, j = np.divmod(np.unique(np.concatenate(found)), len(nodes))
+            close = (100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j])) & (groups.labels[i] != groups.labels[j])
+            i, j = np.divmod(np.unique(np.minimum(i, j)[close] * len(nodes) + np.maximum(i, j)[close]), len(nodes))
+            some = may_link(size[i], size[j], i, j, signature)
+            i, j = i[some], j[some]
+            joining = groups.join(i, j)
+            links.append(np.stack([i[joining], j[joining]]))
+        i, j = np.concatenate(links, axis=1)
         return pa.table([nodes[i], nodes[j]], ["a", "b"])
 
-    return tiled.groupBy("tile").applyInArrow(compare, "a long, b long").distinct()
+    return tiled.groupBy("tile").applyInArrow(compare, "a long, b long")
+
+
+def size_band() -> Column:
+    return F.floor(F.log("n") / float(np.log(BAND))).cast("int")
+
+
+def exact_links(sets: DataFrame) -> DataFrame:
+    """Links between alike nodes of each family, as far as they join two groups; sets has node, family, n and shingles.
+
+    A family of more than BLOCK nodes is cut by size band, where a node also visits the next higher one, and by hash into
+    blocks, of which each two meet.
+    """
+    large = sets.groupBy("family", size_band().alias("own")).agg(F.count("*").alias("size"))
+    whole = large.groupBy("family").agg(F.sum("size").alias("total"), F.max("size").alias("most"))
+    rows = sets.join(whole, "family").withColumn("own", F.when(F.col("total") > BLOCK, size_band()).otherwise(0))
+    rows = rows.withColumn("band", F.explode(F.when(F.col("total") > BLOCK, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))))
+    blocks = F.when(F.col("total") > BLOCK, F.ceil(2 * F.col("most") / BLOCK)).otherwise(1)
+    rows = rows.withColumn("block", F.pmod(F.hash("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+    tiled = rows.select("node", "shingles", "own", "family", "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, own = table.column("node").to_numpy(), table.column("own").to_numpy()
+        band, sets = table.column("band")[0].as_py(), [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        size = np.array([len(x) for x in sets])
+        start = np.append(0, np.cumsum(size))
+        keys, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        groups, links = Groups(np.arange(len(node))), []
+        mark = np.zeros(len(keys), bool)
+        for i in range(len(node) - 1):
+            j = np.arange(i + 1, len(node))
+            j = j[(groups.labels[j] != groups.labels[i]) & (100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j]))
+                  & ((own[i] == band) | (own[j] == band))]
+            if len(j):
+                mark[flat[start[i]: start[i + 1]]] = True
+                ends = np.cumsum(size[j])
+                at = np.arange(ends[-1]) + np.repeat(start[j] - ends + size[j], size[j])
+                common = np.add.reduceat(mark[flat[at]], ends - size[j], dtype=np.int64)
+                mark[flat[start[i]: start[i + 1]]] = False
+                j = j[100 * common >= PERCENT * (size[i] + size[j] - common)]
+                joining = groups.join(np.full(len(j), i), j)
+                links += [(node[i], x) for x in node[j[joining]]]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return tiled.groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def drop_old_shuffles(spark: SparkSession) -> None:
@@ -273,17 +334,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     leaders = firsts.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
     pairs = firsts.join(leaders, "shingle").where("node <> b").select(F.col("b").alias("a"), F.col("node").alias("b")).distinct()
     wide = keep(firsts.join(leaders.where("size > 2").select("shingle"), "shingle"))  # of two, one was the leader
-    near = keep(within_bounds(pairs, nodes))
-    drop_old_shuffles(docs.sparkSession)
-    near = keep(near.union(across(wide, nodes, components(near), buckets)))
-    drop_old_shuffles(docs.sparkSession)
-    ends = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    sets = keep(sets_of(nodes.join(ends, "node"), rows, parts))
+    near = components(within_bounds(pairs, nodes))
     drop_old_shuffles(docs.sparkSession)
-    found = components(alike(near, sets))
+    families = keep(merged_components(near, across(wide, nodes, near, buckets)).withColumnRenamed("component", "family"))
     drop_old_shuffles(docs.sparkSession)
-    more = alike(across(wide, nodes, found, buckets).join(near, ["a", "b"], "left_anti"), sets)
-    whole = merged_components(found, more)
+    members = nodes.join(families, "node").select("node", "doc", "tie", "n", "family")
+    sets = keep(sets_of(members, rows, parts).join(members.select("node", "n", "family"), "node"))
+    whole = components(exact_links(sets))
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
     members = keep(known.join(whole, "node", "left").select("doc", "tie", F.col("n").alias("n_shingles"), alone.alias("group")))
     ids = members.groupBy("group").agg(F.min(F.expr(f"nullif(doc, {NO_ID}L)")).alias("component_id"), F.min(F.struct("doc", "tie")).alias("first"))
