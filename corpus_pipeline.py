@@ -1,7 +1,8 @@
 """Prepare a training corpus: filter, deduplicate, decontaminate, mix and shard the documents of a folder of tables.
 
 Each stage takes (spark, documents, folder of tables) and works on what the one before it kept. `run` writes every
-stage's result to the shared folder in spark.checkpoint.dir and reads it again, so a lost executor costs one stage.
+stage's result to the shared folder in spark.checkpoint.dir and reads it again, so a lost executor costs one stage. These folders
+stay, as the returned rows are read from the last one.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speaklake.llm.decontamination import without_benchmark
 from speaklake.llm.mixing import mixed_corpus
@@ -39,8 +41,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Deal the corpus into shards of equal size."""
-    return sharded_corpus(docs)
+    """Deal the corpus into shards of equal size, each in training order: that of the files and rows it was written in."""
+    position = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return sharded_corpus(docs.withColumn("position", position), order="position")
 
 
 STAGES = [

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speaklake.llm.components import components, merged_components
+from speaklake.llm.components import Groups, components, merged_components
 from speaklake.llm.repeats import NO_ID, Places, identified, matched, part_of, scattered, shares, with_places
 from speaklake.llm.words import Texts, mixed, runs_of, split_words, text_chunks
 from speaklake.operators.materialize import keep
@@ -207,35 +207,6 @@ def pairs_apart(component: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.nda
         row = last
 
 
-class Groups:
-    """Groups of numbered items that links join."""
-
-    def __init__(self, labels: np.ndarray):
-        self.labels = np.unique(labels, return_inverse=True)[1]
-
-    def join(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Join the groups of items a and b, pair by pair. Returns the places of the pairs that joined two groups."""
-        x, y = self.labels[a], self.labels[b]
-        _, first = np.unique(np.minimum(x, y) * len(self.labels) + np.maximum(x, y), return_index=True)
-        parent, joining = {}, []
-
-        def top(i: int) -> int:
-            while i in parent:
-                i = parent[i]
-            return i
-
-        for k, i, j in zip(first.tolist(), x[first].tolist(), y[first].tolist(), strict=True):
-            i, j = top(i), top(j)
-            if i != j:
-                parent[max(i, j)] = min(i, j)
-                joining.append(k)
-        if parent:
-            names = np.arange(self.labels.max() + 1)
-            names[list(parent)] = [top(i) for i in parent]
-            self.labels = names[self.labels]
-        return np.array(joining, np.int64)
-
-
 def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) -> DataFrame:
     """Links between nodes that share a first shingle and may be alike, but are in different components, as far as they
     join groups within a tile. A node meets those of its size band and of the next lower one."""

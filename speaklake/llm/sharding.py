@@ -74,13 +74,14 @@ def shard_plan(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", F.col("_bytes").alias("size"), F.col("_words").alias("words"), F.col("_crc").alias("text_crc32"), "shard", "slot")
 
 
-def sharded_corpus(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def sharded_corpus(docs: DataFrame, shards: int = SHARDS, order: str | None = None) -> DataFrame:
     """The documents with all their columns and their shard, in files that hold little but one shard each.
 
-    A column named shard is replaced.
+    Each shard is sorted by the column `order`, if one is named. A column named shard is replaced.
     """
     rows = assigned(measured(docs, F.struct(*(c for c in docs.columns if c != "shard")).alias("_row")), shards)
-    return rows.repartitionByRange("shard", "_hash").select("_row.*", "shard")
+    place = [F.col(f"_row.{order}")] if order else [F.col("_hash")]
+    return rows.repartitionByRange("shard", *place).sortWithinPartitions("shard", *place).select("_row.*", "shard")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
