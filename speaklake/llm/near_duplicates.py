@@ -244,19 +244,22 @@ def size_band() -> Column:
     return F.floor(F.log("n") / float(np.log(BAND))).cast("int")
 
 
-def exact_links(sets: DataFrame) -> DataFrame:
-    """Links between alike nodes of each family, as far as they join two groups; sets has node, family, n and shingles.
+def exact_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between alike nodes of each family, as far as they join two groups, from the members (node, n, family) and
+    their sets.
 
     A family of more than BLOCK nodes is cut by size band, where a node also visits the next higher one, and by hash into
     blocks, of which each two meet.
     """
-    large = sets.groupBy("family", size_band().alias("own")).agg(F.count("*").alias("size"))
-    whole = large.groupBy("family").agg(F.sum("size").alias("total"), F.max("size").alias("most"))
-    rows = sets.join(whole, "family").withColumn("own", F.when(F.col("total") > BLOCK, size_band()).otherwise(0))
-    rows = rows.withColumn("band", F.explode(F.when(F.col("total") > BLOCK, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))))
-    blocks = F.when(F.col("total") > BLOCK, F.ceil(2 * F.col("most") / BLOCK)).otherwise(1)
+    sizes = members.groupBy("family", size_band().alias("own")).agg(F.count("*").alias("size"))
+    sizes = sizes.groupBy("family").agg(F.sum("size").alias("total"), F.max("size").alias("most"))
+    large = F.col("total") > BLOCK
+    rows = members.join(sizes, "family").withColumn("own", F.when(large, size_band()).otherwise(0))
+    rows = rows.withColumn("band", F.explode(F.when(large, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))))
+    blocks = F.when(large, F.ceil(2 * F.col("most") / BLOCK)).otherwise(1)
     rows = rows.withColumn("block", F.pmod(F.hash("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-    tiled = rows.select("node", "shingles", "own", "family", "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    tiled = (rows.select("node", "own", "family", "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+             .join(sets, "node"))
 
     def compare(table: pa.Table) -> pa.Table:
         node, own = table.column("node").to_numpy(), table.column("own").to_numpy()
@@ -307,13 +310,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     wide = keep(firsts.join(leaders.where("size > 2").select("shingle"), "shingle"))  # of two, one was the leader
     near = components(within_bounds(pairs, nodes))
     drop_old_shuffles(docs.sparkSession)
-    families = keep(merged_components(near, across(wide, nodes, near, buckets)).withColumnRenamed("component", "family"))
+    families = merged_components(near, across(wide, nodes, near, buckets)).withColumnRenamed("component", "family")
+    members = keep(nodes.join(families, "node").select("node", "doc", "tie", "n", "family"))
+    drop_old_shuffles(docs.sparkSession)
+    whole = components(exact_links(members.select("node", "n", "family"), sets_of(members, rows, parts)))
     drop_old_shuffles(docs.sparkSession)
-    members = nodes.join(families, "node").select("node", "doc", "tie", "n", "family")
-    sets = keep(sets_of(members, rows, parts).join(members.select("node", "n", "family"), "node"))
-    whole = components(exact_links(sets))
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
     members = keep(known.join(whole, "node", "left").select("doc", "tie", F.col("n").alias("n_shingles"), alone.alias("group")))
+    drop_old_shuffles(docs.sparkSession)
     ids = members.groupBy("group").agg(F.min(F.expr(f"nullif(doc, {NO_ID}L)")).alias("component_id"), F.min(F.struct("doc", "tie")).alias("first"))
     return members.join(ids, "group").drop("group")
 
