@@ -77,7 +77,8 @@ def test_redact(spark):
     cases = {
         "mail ana.silva+cv@mail.example.com, or joão@exemplo.com.br": "mail [removed], or [removed]",
         "see https://x.dev/a www.site.com linkedin.com/in/ana and/or node.js": "see [removed] [removed] [removed] and/or node.js",
-        "123.456.789-09 12345678909 12345678900 112345678909": "[removed] [removed] 12345678900 112345678909",
+        "123.456.789-09 12345678909 12345678900 112345678909": "[removed] [removed] [removed] 112345678909",
+        "see https://x.dev/?to=ana@mail.com&x=1 or ana@x.com/me": "see [removed] or [removed]/me",
         "(21) 98765-4321 +55 21 98765-4321 21 98765-4321 21987654321 (11) 3333-4444 98765-4321": " ".join(["[removed]"] * 6),
         "+44 20 7946 0958 or 20000-123": "[removed] or [removed]",
         "Work 2019-2022 and Jan 2020 - Mar 2023, 12 2019-2022, 40000 rows": "Work 2019-2022 and Jan 2020 - Mar 2023, 12 2019-2022, 40000 rows",
