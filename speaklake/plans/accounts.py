@@ -15,6 +15,7 @@ from speaklake.functions.columns import (
     account_segment, converted, count_if, local_date, local_date_of, paying_now, round_half_up, ts_lit, utc,
 )
 from speaklake.operators.current import current_users, drop_erased
+from speaklake.operators.partitions import stored
 from speaklake.plans.params import PERIOD_END
 from speaklake.plans.sql_views import CURRENT_ATTEMPTS, CURRENT_USERS, LOCAL
 from speaklake.sources.tables import Tables
@@ -79,6 +80,17 @@ def build_trial_reminders(users: DataFrame, deleted: DataFrame, as_of: datetime
             .unionByName(ended.withColumn("kind", F.lit("ended")).select(*cols)))
 
 
+def unsent(reminders: DataFrame, sent: str) -> DataFrame:
+    """Reminders that the table at the path `sent` doesn't list yet, by account and kind."""
+    before = stored(reminders.sparkSession, sent)
+    return reminders if before is None else reminders.join(before.select("user_id", "kind"), ["user_id", "kind"], "left_anti")
+
+
+def record_sent(reminders: DataFrame, sent: str, at: datetime) -> None:
+    """Add reminders to the table of those sent, with the time, so that a repeated job sends none of them again."""
+    reminders.select("user_id", "kind", ts_lit(at).alias("sent_at")).write.mode("append").parquet(sent)
+
+
 def prospects(users: DataFrame, deleted: DataFrame) -> DataFrame:
     """Current accounts other than erased ones and the owner."""
     return current_users(users, deleted).where(F.col("plan") != "owner")

@@ -11,7 +11,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from speaklake.plans import answers, billing, difficulty, history, personal_data
+from speaklake.plans import accounts, answers, billing, difficulty, history, personal_data
 from speaklake.plans.extract import build_attempt_rollup
 from speaklake.sources.tables import Tables
 from tests.conftest import data_root
@@ -174,3 +174,18 @@ def test_one_file_per_account(spark, root, tmp_path):
                 got[user, line["table"]] += 1
                 assert line["record"].get("user_id", user) == user
     assert got == want and want
+
+
+def test_reminders_are_sent_once(spark, root, tmp_path):
+    t, sent = Tables(spark, root), str(tmp_path / "sent")
+    kinds = set()
+    for day in (0, 0, 2):
+        at = dt.datetime(2026, 9, 28, 12, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+        due = accounts.build_trial_reminders(t.users, t.deleted_users, at)
+        new = accounts.unsent(due, sent).select("user_id", "kind").collect()
+        assert not kinds & {tuple(r) for r in new}
+        kinds |= {tuple(r) for r in new}
+        assert kinds >= {(r["user_id"], r["kind"]) for r in due.collect()}
+        if new:
+            accounts.record_sent(spark.createDataFrame(new), sent, at)
+    assert len(kinds) == spark.read.parquet(sent).where("sent_at is not null").count() > 0
