@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from speaklake.functions.text import answer_tokens, clean_whitespace, redact
 from speaklake.plans import text as T
 from speaklake.plans.extract import build_pseudonymize, key_fingerprint, pseudonymizer
+from speaklake.plans.ops import leak_report
 from speaklake.sources.tables import Tables
 
 
@@ -135,3 +136,10 @@ def test_redacted_documents_hold_no_contacts(spark, root):
             assert changed == ((doc_id, text) not in before)
             assert not re.search(r"[a-z0-9]@[a-z0-9-]+[.][a-z]{2}|https?://[a-z]", text)
     assert got.redacted.any()
+
+
+def test_leak_report_looks_into_links(spark):
+    # Secrets and cells made up for the test.
+    secrets = spark.createDataFrame([("u-1",), ("me@x.test",), ("a/b",), (None,)], "value string")
+    page = spark.createDataFrame([("https://x.test/u-1?mail=me@x.test&n=1", 1), ("see a/b, or u-12", 2), (None, 3)], "link string, user_id int")
+    assert [tuple(r) for r in leak_report({"page": page}, secrets).collect()] == [("page", "user_id", 3)]
