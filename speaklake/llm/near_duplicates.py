@@ -10,7 +10,7 @@ against one leader per shingle, which brings most such groups together in few co
 documents that are still apart, these are compared in tiles: documents of one size band with those of the same or the next
 one. A tile returns only the links that join two groups. The families found so far hold every pair that may be alike. Each
 family's sets then meet once and are compared exactly, except where two documents are already linked through others. Large
-families are cut into size bands and blocks, so that no task holds more than a few thousand sets.
+families are cut into size bands and blocks, so that no task holds more than some million shingles.
 
 Documents with equal sets are one node. With fewer than five words the whole sequence is one shingle. Without words or
 text a document has no shingles and links with nothing. Rows with equal id and text count as one document.
@@ -32,9 +32,10 @@ from speaklake.operators.materialize import keep
 
 SHINGLE, PERCENT = 5, 80
 FREQUENT, OFTEN = 50_000, 0.002  # shingles to put last: at most so many, each in so large a share of some task's documents
-BAND = 1.25
+BAND = (100 / PERCENT) ** 4  # largest over smallest size in a band; alike sets differ by the fourth root of it at most
 PAIRS = 2_000_000  # looked at together
-BLOCK = 4000  # nodes of a family that are compared in one task
+TILE = 4_000_000  # shingles of a family that are compared in one task, 8 bytes each
+MARKS = 2**26
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -169,25 +170,6 @@ def within_bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(bound, "a long, b long"))
 
 
-def sets_of(nodes: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
-    """node and its sorted shingles, read from the text of the document that stands for it."""
-
-    def read(b: pa.Table, offsets: np.ndarray, bounds: np.ndarray) -> pa.Table:
-        b = b.filter(pa.array(np.diff(bounds) > 0))
-        node, sets = [], []
-        for texts in text_chunks(b.column("text")):
-            n = len(texts.bounds) - 1
-            row, key = shingles(texts)
-            at = np.searchsorted(row, np.arange(n + 1))
-            node += nodes_of(row, key, n).tolist()
-            sets += [key[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)]
-        once = dict(zip(node, sets, strict=True))  # equal rows give equal sets
-        return pa.table([pa.array(once.keys(), pa.int64()), pa.array(once.values(), pa.binary())], ["node", "shingles"])
-
-    wanted = nodes.select(part_of(F.col("doc"), F.col("tie"), parts).alias("part"), "doc", "tie", F.lit(0).alias("place"))
-    return with_places(docs, wanted, read, "node long, shingles binary")
-
-
 def pairs_apart(component: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of all pairs of one group with different components, in blocks of some million pairs. Rows are sorted by
     group and component; `new` marks the second and later rows that begin a group."""
@@ -209,12 +191,12 @@ def pairs_apart(component: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.nda
 
 def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) -> DataFrame:
     """Links between nodes that share a first shingle and may be alike, but are in different components, as far as they
-    join groups within a tile. A node meets those of its size band and of the next lower one."""
+    join groups within a tile. A node meets those of its size band and, if near enough, of the next one."""
     grouped = firsts.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y"))
     rows = grouped.join(split.select("shingle"), "shingle").join(nodes.select("node", "n", "signature"), "node")
-    tiled = (rows.withColumn("own", size_band()).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+    tiled = (rows.withColumn("own", size_band()).withColumn("band", F.explode(bands_met()))
              .withColumn("tile", F.pmod(F.xxhash64("shingle", "band"), F.lit(tiles))))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -240,30 +222,68 @@ def across(firsts: DataFrame, nodes: DataFrame, found: DataFrame, tiles: int) ->
     return tiled.groupBy("tile").applyInArrow(compare, "a long, b long")
 
 
-def size_band() -> Column:
-    return F.floor(F.log("n") / float(np.log(BAND))).cast("int")
+def size_band(times: float = 1) -> Column:
+    """The band of n times a factor."""
+    return F.floor(F.log(F.col("n") * times) / float(np.log(BAND))).cast("int")
+
+
+def bands_met() -> Column:
+    """A node's own band and that of the largest sets that may be like it."""
+    return F.array_distinct(F.array(size_band(), size_band(100 / PERCENT)))
 
 
-def exact_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between alike nodes of each family, as far as they join two groups, from the members (node, n, family) and
-    their sets.
+def among(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that may be members, by a bitmap of their hashes. It passes every member, and few others as long as
+    members are few, so that only their texts are moved. Its size is fixed: 8 MB."""
+    at = 1 + F.pmod(F.xxhash64("doc", "tie"), F.lit(MARKS))
+    marks = (members.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("marks")))
+    bit = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.col("marks").substr((F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(at)).join(F.broadcast(marks), "bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns))
 
-    A family of more than BLOCK nodes is cut by size band, where a node also visits the next higher one, and by hash into
-    blocks, of which each two meet.
+
+def tiles_of(members: DataFrame) -> DataFrame:
+    """The tiles in which each member (doc, tie, n, family) is compared. The lowest bit of a tile marks visitors.
+
+    A family of more than TILE shingles is cut by size band, where a node also visits the next higher one if near enough, and by hash into
+    blocks, of which each two meet. Tiles are known by a hash. If two fall together, their nodes are compared in vain.
     """
-    sizes = members.groupBy("family", size_band().alias("own")).agg(F.count("*").alias("size"))
+    sizes = members.groupBy("family", size_band().alias("own")).agg(F.sum("n").alias("size"))
     sizes = sizes.groupBy("family").agg(F.sum("size").alias("total"), F.max("size").alias("most"))
-    large = F.col("total") > BLOCK
+    large = F.col("total") > TILE
     rows = members.join(sizes, "family").withColumn("own", F.when(large, size_band()).otherwise(0))
-    rows = rows.withColumn("band", F.explode(F.when(large, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))))
-    blocks = F.when(large, F.ceil(2 * F.col("most") / BLOCK)).otherwise(1)
-    rows = rows.withColumn("block", F.pmod(F.hash("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-    tiled = (rows.select("node", "own", "family", "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-             .join(sets, "node"))
+    rows = rows.withColumn("band", F.explode(F.when(large, bands_met()).otherwise(F.array("own"))))
+    blocks = F.when(large, F.ceil(2 * F.col("most") / TILE)).otherwise(1)
+    rows = rows.withColumn("block", F.pmod(F.hash("doc", "tie"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+    tile = F.hash("family", "band", F.least("block", "other"), F.greatest("block", "other"))
+    return rows.select("doc", "tie", tile.bitwiseAND(-2).bitwiseOR((F.col("own") != F.col("band")).cast("int")).alias("place"))
+
+
+def exact_links(members: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
+    """Links between alike nodes of each family, as far as they join two groups, from the members (doc, tie, n, family).
+    Their sets are read from the documents that stand for them and go straight to the tiles."""
+
+    def read(b: pa.Table, tiles: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        many = np.diff(bounds)
+        wanted = np.flatnonzero(many)
+        b, rows = b.take(pa.array(wanted)), {}
+        for texts in text_chunks(b.column("text")):
+            n = len(texts.bounds) - 1
+            row, key = shingles(texts)
+            at = np.searchsorted(row, np.arange(n + 1))
+            for i, node in enumerate(nodes_of(row, key, n).tolist()):
+                doc = wanted[texts.first + i]
+                packed = key[at[i]: at[i + 1]].tobytes()
+                rows |= {(tile, node): packed for tile in tiles[bounds[doc]: bounds[doc + 1]].tolist()}  # equal rows give equal sets
+        tile, node = np.array(list(rows), np.int64).reshape(-1, 2).T
+        return pa.table([pa.array(tile & -2, pa.int32()), pa.array(tile & 1 == 1), pa.array(node), pa.array(rows.values(), pa.binary())],
+                        ["tile", "visits", "node", "shingles"])
 
     def compare(table: pa.Table) -> pa.Table:
-        node, own = table.column("node").to_numpy(), table.column("own").to_numpy()
-        band, sets = table.column("band")[0].as_py(), [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        node, visits = table.column("node").to_numpy(), table.column("visits").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
         size = np.array([len(x) for x in sets])
         start = np.append(0, np.cumsum(size))
         keys, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -272,7 +292,7 @@ def exact_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         for i in range(len(node) - 1):
             j = np.arange(i + 1, len(node))
             j = j[(groups.labels[j] != groups.labels[i]) & (100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j]))
-                  & ((own[i] == band) | (own[j] == band))]
+                  & ~(visits[i] & visits[j])]  # two visitors have met in their own band
             if len(j):
                 mark[flat[start[i]: start[i + 1]]] = True
                 ends = np.cumsum(size[j])
@@ -285,7 +305,9 @@ def exact_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return tiled.groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
+    places = tiles_of(members).withColumn("part", part_of(F.col("doc"), F.col("tie"), parts))
+    sets = with_places(among(docs, members), places, read, "tile int, visits boolean, node long, shingles binary")
+    return sets.groupBy("tile").applyInArrow(compare, "a long, b long")
 
 
 def drop_old_shuffles(spark: SparkSession) -> None:
@@ -311,9 +333,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     near = components(within_bounds(pairs, nodes))
     drop_old_shuffles(docs.sparkSession)
     families = merged_components(near, across(wide, nodes, near, buckets)).withColumnRenamed("component", "family")
-    members = keep(nodes.join(families, "node").select("node", "doc", "tie", "n", "family"))
+    members = keep(nodes.join(families, "node").select("doc", "tie", "n", "family"))
     drop_old_shuffles(docs.sparkSession)
-    whole = components(exact_links(members.select("node", "n", "family"), sets_of(members, rows, parts)))
+    whole = components(exact_links(members, rows, parts))
     drop_old_shuffles(docs.sparkSession)
     alone = F.when(F.col("node") == 0, F.xxhash64("doc", "tie")).otherwise(F.coalesce("component", "node"))
     members = keep(known.join(whole, "node", "left").select("doc", "tie", F.col("n").alias("n_shingles"), alone.alias("group")))
