@@ -116,6 +116,10 @@ def shingle_set(text):
     return {tuple(words[k: k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
 
 
+def by_doc(groups):
+    return {(r["doc"], r["tie"]): (r["n_shingles"], r["component_id"]) for r in groups.collect()}
+
+
 def test_near_duplicate_groups(docs):
     sets = {i: shingle_set(t) for i, t in TEXTS.items()}
     group = {i: i for i in sets}
@@ -130,6 +134,12 @@ def test_near_duplicate_groups(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_large_families_are_cut(docs, monkeypatch):
+    whole = by_doc(near_duplicates.duplicate_groups(docs))
+    monkeypatch.setattr(near_duplicates, "TILE", 300)  # so that bands and blocks arise
+    assert by_doc(near_duplicates.duplicate_groups(docs)) == whole
+
+
 def test_benchmark_passages(spark, docs):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
