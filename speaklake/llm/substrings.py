@@ -91,7 +91,7 @@ def without_repeated_runs(docs: DataFrame, digest: bool = False) -> DataFrame:
         total, gone = (np.concatenate([np.empty(0, np.int64), *(x[i] for x in found)]) for i in (1, 2))
         return pa.table([texts.column("doc"), pa.array(total), pa.array(gone), pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", last])
 
-    near = matched(scattered(rows, anchors, buckets, report="any"), parts, report="any")
+    near = matched(scattered(rows, anchors, buckets, report="likely"), parts, report="likely")
     again = matched(with_places(rows, near, compare, BUCKETED), parts, report="later")
     return (with_places(rows, again, trim, f"doc_id long, n_words long, n_removed long, {last} string")
             .selectExpr(f"nullif(doc_id, {NO_ID}L) as doc_id", "n_words", "n_removed", last))

@@ -10,9 +10,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from speaklake.llm import decontamination, lines, mixing, near_duplicates, quality, sharding, substrings, suffixes, toxicity
+from speaklake.llm import decontamination, lines, mixing, near_duplicates, quality, repeats, sharding, substrings, suffixes, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, shard string, bucket int, part int"
@@ -77,6 +78,17 @@ def test_repeated_strings(docs):
         assert tuple(got[i]) == (i, len(d), sum(gone), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_verdicts_compare_whole_fingerprints(spark):
+    """Two strings whose fingerprints agree in the lower half only are not the same string; documents 3 and 4 share one."""
+    def find(batch):
+        doc = batch.column("id").to_numpy()
+        key = np.where(doc < 3, doc << 40, 7 << 40).astype(np.uint64) + np.uint64(5)
+        yield repeats.Places(key, doc, np.zeros_like(doc), doc * 10)
+
+    found = repeats.matched(repeats.scattered(spark.range(1, 5, numPartitions=4), find, 1, "any"), 1, "any").collect()
+    assert sorted(x for r in found for x in np.frombuffer(r.doc, np.int64)) == [3, 4]
+
+
 def lines_left(texts: dict[int, str | None]) -> dict[int, tuple]:
     """Every pair of equal lines extended both ways; the later run goes if it has three lines or 100 bytes, or is all of both texts."""
     split = {i: (t or "").split("\n") for i, t in texts.items()}
