@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import re
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from speaklake.functions.text import answer_tokens, clean_whitespace, redact
 from speaklake.plans import text as T
-from speaklake.plans.extract import build_pseudonymize, key_fingerprint, pseudonymizer
+from speaklake.plans.extract import DEVELOPMENT_KEY, build_pseudonymize, key_fingerprint, pseudonymizer, session_key
 from speaklake.plans.ops import leak_report
 from speaklake.sources.tables import Tables
 
@@ -116,6 +117,17 @@ def test_pseudonym_long_key_and_short_key(spark):
     assert long_key not in plan
 
 
+def test_cluster_without_a_key_keeps_one_of_its_own(spark, tmp_path):
+    def on_cluster(folder):
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda name, default: str(tmp_path / folder) if name == "spark.checkpoint.dir" else default),
+                               sparkContext=SimpleNamespace(master="spark://host:7077"), read=spark.read, createDataFrame=spark.createDataFrame)
+
+    key = session_key(on_cluster("a"))
+    assert len(key) >= 32 and key != DEVELOPMENT_KEY
+    assert session_key(on_cluster("a")) == key != session_key(on_cluster("b"))
+    assert session_key(spark) == DEVELOPMENT_KEY
+
+
 def test_star_coverage_small_rows(spark):
     # Made-up interview answers.
     docs = spark.createDataFrame([(1, "Last year I had to migrate the jobs. I built a pipeline and it reduced costs.", "en", "x", 0),
