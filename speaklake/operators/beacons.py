@@ -4,8 +4,8 @@ session assignment and page-view folding.
 A visitor can send a large share of all beacons, so nothing here partitions by visitor alone
 when the work grows with the visitor's history:
 
-* trailing-hour counts partition by (visitor, hour bucket); every beacon is also copied into
-  the next bucket as context, so each partition holds at most two hours of one visitor;
+* trailing-hour counts partition by (visitor, hour bucket); every beacon also enters the next
+  bucket, where it expires, so each partition holds at most two hours of one visitor;
 * admission control replays sequentially only the "dense" beacons (more than the limit of hits
   in their trailing hour, counting every hit). A beacon with at most `limit` hits in its hour is
   accepted whatever happened before, so dense beacons are cut into clusters that are replayed
@@ -46,18 +46,17 @@ def trailing_counts(df: DataFrame, key: str, ts: str, span_s: int, weight: str |
                     out: str = "n") -> DataFrame:
     """Add `out` = number (or sum of `weight`) of rows with the same key and ts in (ts - span, ts].
 
-    Rows are partitioned by (key, span bucket); each row is also placed in the following bucket
-    as context, so the frame of every own row is complete inside its partition.
+    Rows are partitioned by (key, span bucket). Each row also enters the following bucket twice: it counts from its start
+    on, and no longer once the span has passed. So one running sum gives all counts, however many rows a span holds.
     """
     span_us = span_s * 1_000_000
-    us = F.unix_micros(ts)
-    base = df.withColumn("_us", us).withColumn("_bk", F.floor(F.col("_us") / span_us))
-    own = base.withColumn("_own", F.lit(True))
-    ctx = base.withColumn("_bk", F.col("_bk") + 1).withColumn("_own", F.lit(False))
-    w = Window.partitionBy(key, "_bk").orderBy("_us").rangeBetween(-(span_us - 1), 0)
-    val = F.sum(weight) if weight else F.count(F.lit(1))
-    return (own.unionByName(ctx).withColumn(out, val.over(w).cast("long"))
-            .where(F.col("_own")).drop("_own", "_bk", "_us"))
+    own = (df.withColumn("_us", F.unix_micros(ts)).withColumn("_bk", F.floor(F.col("_us") / span_us))
+           .withColumn("_w", (F.col(weight) if weight else F.lit(1)).cast("long")).withColumn("_own", F.lit(True)))
+    steps = F.array(F.struct(F.col("_us"), F.col("_w")), F.struct((F.col("_us") + span_us).alias("_us"), (-F.col("_w")).alias("_w")))
+    earlier = own.select(key, (F.col("_bk") + 1).alias("_bk"), F.inline(steps))
+    running = Window.partitionBy(key, "_bk").orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (own.unionByName(earlier, allowMissingColumns=True).withColumn(out, F.sum("_w").over(running))
+            .where(F.col("_own")).drop("_own", "_bk", "_us", "_w"))
 
 
 def distinct_beacons(valid: DataFrame) -> DataFrame:
