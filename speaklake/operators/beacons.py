@@ -15,6 +15,7 @@ when the work grows with the visitor's history:
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -64,7 +65,7 @@ def distinct_beacons(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-_FOLD_SCHEMA = "vid string, received_at timestamp, pv string, dur int, sc int, row long, refused long"
+_REFUSED = "vid string, _t long, pv string, dur int, sc int, row long, refused long"
 
 
 def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
@@ -75,26 +76,23 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     """
     window_us = HOUR_S * 1_000_000
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Sequential admission of one cluster: dense rows may be refused, context rows are accepted.
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Sequential admission of clusters in order: dense rows may be refused, context rows are accepted.
+        # Only the accepted times of one trailing hour are held, however long a cluster is.
         # Defined here so that it ships to Python workers by value.
-        pdf = pdf.sort_values(["received_at", "pv", "dur", "sc", "row"], kind="mergesort")
-        accepted: deque = deque()
-        out = []
-        for t, dense, copies, vid, ts, pv, dur, sc, row in zip(pdf["_t"].to_numpy(), pdf["_dense"].to_numpy(),
-                                                                pdf["copies"].to_numpy(), pdf["vid"], pdf["received_at"],
-                                                                pdf["pv"], pdf["dur"], pdf["sc"], pdf["row"]):
-            while accepted and accepted[0] <= t - window_us:
-                accepted.popleft()
-            refused = 0
-            for _ in range(int(copies)):
-                if dense and len(accepted) >= limit:
-                    refused += 1
-                else:
-                    accepted.append(t)
-            if dense and refused:
-                out.append((vid, ts, pv, dur, sc, row, refused))
-        return pd.DataFrame(out, columns=["vid", "received_at", "pv", "dur", "sc", "row", "refused"])
+        cluster, accepted = None, deque()
+        for pdf in batches:
+            out = []
+            for vid, c, t, pv, dur, sc, row, copies, dense in pdf.itertuples(index=False, name=None):
+                if cluster != (vid, c):
+                    cluster, accepted = (vid, c), deque()
+                while accepted and accepted[0] <= t - window_us:
+                    accepted.popleft()
+                fit = min(copies, max(limit - len(accepted), 0)) if dense else copies
+                accepted.extend([t] * fit)
+                if fit < copies:
+                    out.append((vid, t, pv, dur, sc, row, copies - fit))
+            yield pd.DataFrame(out, columns=["vid", "_t", "pv", "dur", "sc", "row", "refused"])
 
     # Beacons may be equal in all that orders them; the hash of the whole row tells them apart.
     rows = distinct_beacons(valid).withColumn("row", F.xxhash64(*valid.columns))
@@ -102,7 +100,7 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     d = d.withColumn("_dense", F.col("_n") > limit)
     dense = d.where("_dense").select("vid", "received_at", "pv", "dur", "sc")
     # Dense beacons of a visitor at most an hour apart share a cluster, named by its first time.
-    clusters = (run_starts(dense, HOUR_S).groupBy("vid", F.col("_start").alias("_c"))
+    clusters = (run_starts(dense, HOUR_S).groupBy("vid", F.unix_micros("_start").alias("_c"))
                 .agg(F.min("received_at").alias("_lo"), F.max("received_at").alias("_hi")))
     # Rows of each cluster's span plus the hour before it, matched through hour buckets.
     hours = F.sequence(F.floor(F.unix_seconds("_lo") / HOUR_S) - 1, F.floor(F.unix_seconds("_hi") / HOUR_S))
@@ -111,9 +109,9 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     members = (rows.join(cb, ["vid", "_h"])
                .where((F.col("received_at") > F.col("_lo") - F.expr(f"INTERVAL {HOUR_S} SECONDS"))
                       & (F.col("received_at") <= F.col("_hi")))
-               .select("vid", "_c", "received_at", "pv", "dur", "sc", "row", "copies", "_dense",
-                       F.unix_micros("received_at").alias("_t")))
-    refused = members.groupBy("vid", "_c").applyInPandas(replay, _FOLD_SCHEMA)
+               .select("vid", "_c", F.unix_micros("received_at").alias("_t"), "pv", "dur", "sc", "row", "copies", "_dense"))
+    refused = (members.repartition("vid", "_c").sortWithinPartitions("vid", "_c", "_t", "pv", "dur", "sc", "row")
+               .mapInPandas(replay, _REFUSED).withColumn("received_at", F.timestamp_micros("_t")))
     keys = ["vid", "received_at", "pv", "dur", "sc", "row"]
     refused = refused.groupBy(*keys).agg(F.max("refused").alias("_ref"))
     return (d.drop("_n").join(refused, keys, "left")
