@@ -32,11 +32,12 @@ TRIAL_AUDIO_MS = 120 * 60_000
 ALERT_SHARE = 0.8
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files: int | None = 64) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, files: int | None = None) -> DataFrame:
     """A landed table as a file stream: new files named like the table, and new part files in folders named like it.
 
     A batch takes so many files, or all new ones. Streams with a watermark need the latter where the files of one landing
-    are in no order of time, or they would take some for late.
+    are in no order of time, or they would take some for late; streams that read the history of touched keys again need it to
+    read that once a run and not once for every few files.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files:
@@ -58,7 +59,7 @@ def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
          .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sketch")
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    q = (valid_beacons(read_stream(spark, root, "beacons")).writeStream.foreachBatch(each_batch)
+    q = (valid_beacons(read_stream(spark, root, "beacons", 64)).writeStream.foreachBatch(each_batch)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return (spark.read.parquet(out).groupBy("window_start", "window_end")
@@ -68,13 +69,13 @@ def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """30-minute inactivity sessions per visitor, with late beacons joining or merging sessions."""
     base = state_root(spark, "visitor_sessions", table_path(root, "beacons"))
-    return current_sessions(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons", None)), Sessions(), SESSION_CHANGES, base))
+    return current_sessions(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons")), Sessions(), SESSION_CHANGES, base))
 
 
 def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
     """Admission control per visitor (at most 400 accepted beacons in any trailing hour)."""
     base = state_root(spark, "visitor_admission", table_path(root, "beacons"))
-    return current_totals(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons", None)), Admission(), ADMISSION_CHANGES, base))
+    return current_totals(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons")), Admission(), ADMISSION_CHANGES, base))
 
 
 def stream_visit_upsert(spark: SparkSession, root: str) -> DataFrame:

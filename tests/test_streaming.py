@@ -7,11 +7,12 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
-from speaklake.operators.beacons import admission, gap_sessions, valid_beacons
+from speaklake.operators.beacons import admission, gap_sessions, trailing_counts, valid_beacons
 from speaklake.plans import beacons as B
 from speaklake.plans.extract import build_review_schedule
-from speaklake.sources.tables import SCHEMAS, Tables
+from speaklake.sources.tables import SCHEMAS, Tables, table_path
 from speaklake.streaming import jobs
+from speaklake.streaming.incremental import state_root
 from speaklake.streaming.visitors import admit
 
 
@@ -121,3 +122,22 @@ def test_equal_beacons_are_refused_one_by_one(spark):
     at = dt.datetime(2026, 9, 20, tzinfo=dt.timezone.utc)
     beacons = spark.createDataFrame([(at, "p", "v", 1, 1, c) for c in "abcd"], "received_at timestamp, pv string, vid string, dur int, sc int, uc string")
     assert admission(beacons, 1).selectExpr("sum(accepted)").first()[0] == 1
+
+
+def test_many_hits_of_one_visitor(spark):
+    """Made-up hits, one a second for three hours: counts come from running sums, and admission holds no visitor whole."""
+    hits = spark.range(10800).select(F.lit("v").alias("vid"), F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("received_at"),
+                                     F.lit("p").alias("pv"), F.lit(1).alias("dur"), F.lit(1).alias("sc"))
+    counts = trailing_counts(hits, "vid", "received_at", 3600)
+    assert "unboundedpreceding" in counts._jdf.queryExecution().toString().lower()
+    assert [r.n for r in counts.orderBy("received_at").collect()] == [min(i + 1, 3600) for i in range(10800)]
+    admitted = admission(hits)
+    assert "FlatMapGroupsInPandas" not in admitted._jdf.queryExecution().toString()
+    assert [r.accepted for r in admitted.orderBy("received_at").collect()] == [int(i % 3600 < 400) for i in range(10800)]
+
+
+def test_page_view_stream_reads_a_landing_of_many_files_at_once(stream_spark, root, tmp_path):
+    Tables(stream_spark, root).beacons.limit(650).repartition(65).write.parquet(f"{tmp_path}/beacons.parquet")
+    jobs.stream_visit_upsert(stream_spark, str(tmp_path))
+    log = stream_spark.read.parquet(f"{state_root(stream_spark, 'visit_upsert', table_path(str(tmp_path), 'beacons'))}/log")
+    assert log.select("batch_id").distinct().count() == 1
