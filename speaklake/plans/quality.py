@@ -67,7 +67,8 @@ def build_dq_orphans(attempts: DataFrame, words: DataFrame) -> DataFrame:
 
 # Columns holding pseudonymized keys in exports; every other string column is free text.
 KEY_COLUMNS = ("user_id", "signup_vid", "pv", "vid", "sid")
-EMAIL_IN_TEXT = r"(?U)[^\s@]+@[^\s@]+\.[^\s@]+"
+# One character on either side is enough to find an address; a run of them would be tried again from each of its characters.
+EMAIL_IN_TEXT = r"(?U)[^\s@]@[^\s@]+\.[^\s@]"
 WHOLE_UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 PSEUDONYM = r"^[0-9a-f]{32}$"
 

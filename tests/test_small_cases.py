@@ -1,12 +1,14 @@
 """Small cases, made up for the tests, of rules that the tables rarely exercise."""
 
 import datetime as dt
+import time
 from types import SimpleNamespace
 
 import pytest
 
 from speaklake.plans.billing import build_subscription_state
 from speaklake.plans.ops import build_identity_merge
+from speaklake.plans.quality import build_dq_pii_scan
 
 
 def tables(spark):
@@ -38,3 +40,13 @@ def test_paid_days_have_24_hours_in_any_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert until - 1793000000000000 == 34 * 86_400 * 10**6
+
+
+def test_personal_data_scan_of_addresses_and_long_runs(spark):
+    # Made up for the test: addresses, near misses, and payloads without a blank.
+    found = ["a@b.c", "see ana@mail.example.org now", "x@y z@w.v"]
+    clean = ["@b.c", "a@@b.c", "a@.b", "a@b.", "a@b .c", "a@ b.c", "a b", None]
+    rows = spark.createDataFrame([(x,) for x in found + clean + ["x" * 100_000] * 4], "note string")
+    start = time.monotonic()
+    assert [tuple(r) for r in build_dq_pii_scan({"t": rows}).collect()] == [("t", "note", len(found))]
+    assert time.monotonic() - start < 15
