@@ -24,9 +24,13 @@ def stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_partitions(rows: DataFrame, path: str, part: str, touched: list | None = None) -> None:
-    """Write `rows` in place of the partitions they belong to. Those of `touched` without rows become empty."""
+    """Write `rows` in place of the partitions they belong to. Those of `touched` without rows become empty.
+
+    The rows of a partition are brought together first, or every task would leave a small file in each partition. Large
+    partitions still take several tasks.
+    """
     written = Observation()
-    (rows.observe(written, F.collect_set(part).alias("parts")).write.mode("overwrite")
+    (rows.hint("rebalance", part).observe(written, F.collect_set(part).alias("parts")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
     for value in set(touched or ()) - set(written.get["parts"]):
         rows.sparkSession.createDataFrame([], rows.drop(part).schema).write.mode("overwrite").parquet(f"{path}/{part}={value}")

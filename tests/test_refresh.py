@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from speaklake.operators.partitions import replace_partitions
 from speaklake.operators.quality import QualityError
 from speaklake.plans import refresh
 from speaklake.sources.tables import SCHEMAS
@@ -88,3 +89,9 @@ def test_personal_data_stops_the_run(spark, tmp_path):
 
 def test_three_runs_equal_a_rebuild(spark, root):
     assert_matches_sql(refresh.lake_refresh(spark, root), refresh.LAKE_REFRESH_SQL, root)
+
+
+def test_a_partition_is_written_as_one_file(spark, tmp_path):
+    replace_partitions(spark.range(1000).selectExpr("id", "id % 5 AS part").repartition(8), f"{tmp_path}/t", "part")
+    assert sorted(len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("part=*")) == [1] * 5
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 1000
