@@ -6,8 +6,8 @@ when the work grows with the visitor's history:
 
 * trailing-hour counts partition by (visitor, hour bucket); every beacon also enters the next
   bucket, where it expires, so each partition holds at most two hours of one visitor;
-* admission control replays sequentially only the "dense" beacons (more than the limit of hits
-  in their trailing hour, counting every hit). A beacon with at most `limit` hits in its hour is
+* admission control leaves out visitors' quiet hours, where too few beacons meet for any to be refused,
+  and replays sequentially only the "dense" beacons (more than the limit of hits in their trailing hour, counting every hit). A beacon with at most `limit` hits in its hour is
   accepted whatever happened before, so dense beacons are cut into clusters that are replayed
   independently, each with the accepted sparse beacons of the hour before it as context.
 """
@@ -65,6 +65,27 @@ def distinct_beacons(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def busy_hours(valid: DataFrame, limit: int) -> DataFrame:
+    """Hours (vid, _h) in which a visitor may have more than `limit` beacons in a trailing hour, and the hour before each.
+
+    A trailing hour lies in two hours of the clock, so hours that hold few beacons together with the one before are quiet.
+    """
+    hours = Window.partitionBy("vid").orderBy("_h")
+    counts = valid.groupBy("vid", _hour().alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.withColumn("_two", F.sum("_n").over(hours.rangeBetween(-1, 0)))
+            .withColumn("_most", F.max("_two").over(hours.rangeBetween(0, 1))).where(F.col("_most") > limit).select("vid", "_h"))
+
+
+def _hour():
+    return F.floor(F.unix_seconds("received_at") / HOUR_S)
+
+
+def by_busy_hours(valid: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Beacons in quiet hours, which are all accepted, and those in busy ones."""
+    marked, busy = valid.withColumn("_h", _hour()), busy_hours(valid, limit)
+    return tuple(marked.join(busy, ["vid", "_h"], how).select(*valid.columns) for how in ("left_anti", "left_semi"))
+
+
 _REFUSED = "vid string, _t long, pv string, dur int, sc int, row long, refused long"
 
 
@@ -74,6 +95,18 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     A beacon is refused when `limit` beacons of its visitor were already accepted in its trailing
     hour; refused beacons do not count toward later ones.
     """
+    quiet, busy = by_busy_hours(valid, limit)
+    return replayed(busy, limit).unionByName(distinct_beacons(quiet).withColumn("accepted", F.col("copies")))
+
+
+def accepted_beacons(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
+    """The valid beacons that the rate limit accepts. Exact repeats may be collapsed into one row."""
+    quiet, busy = by_busy_hours(valid, limit)
+    return quiet.unionByName(replayed(busy, limit).where(F.col("accepted") > 0).select(*valid.columns))
+
+
+def replayed(valid: DataFrame, limit: int) -> DataFrame:
+    """`admission` of beacons in busy hours."""
     window_us = HOUR_S * 1_000_000
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +138,7 @@ def admission(valid: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     # Rows of each cluster's span plus the hour before it, matched through hour buckets.
     hours = F.sequence(F.floor(F.unix_seconds("_lo") / HOUR_S) - 1, F.floor(F.unix_seconds("_hi") / HOUR_S))
     cb = clusters.withColumn("_h", F.explode(hours))
-    rows = d.withColumn("_h", F.floor(F.unix_seconds("received_at") / HOUR_S))
+    rows = d.withColumn("_h", _hour())
     members = (rows.join(cb, ["vid", "_h"])
                .where((F.col("received_at") > F.col("_lo") - F.expr(f"INTERVAL {HOUR_S} SECONDS"))
                       & (F.col("received_at") <= F.col("_hi")))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speaklake.functions.columns import device_class, local_date, ts_lit, utc, utm_clean
 from speaklake.operators.beacons import (
-    HOUR_S, ORDER, RATE_LIMIT, admission, assign_sessions, gap_sessions, trailing_counts,
+    HOUR_S, ORDER, RATE_LIMIT, accepted_beacons, admission, assign_sessions, gap_sessions, trailing_counts,
     valid_beacons,
 )
 from speaklake.operators.materialize import keep
@@ -103,15 +103,14 @@ def build_admission_totals(beacons: DataFrame, limit: int = RATE_LIMIT) -> DataF
                                 F.sum(F.col("copies") - F.col("accepted")).cast("long").alias("refused"))
 
 
-def page_view_fields(b: DataFrame) -> DataFrame:
-    """Columns a page view takes from its first accepted beacon."""
-    path = F.substring(F.when(F.col("path").startswith("/"), F.col("path")).otherwise(F.concat(F.lit("/"), "path")), 1, 200)
-    return b.select(
-        "*", path.alias("_path"), utm_clean("ref").alias("_ref_host"), utm_clean("us").alias("_utm_source"),
-        utm_clean("um").alias("_utm_medium"), utm_clean("uc").alias("_utm_campaign"), utm_clean("ut").alias("_utm_content"),
-        device_class("w").alias("_device"),
-        F.when(F.col("ia").isin(*KNOWN_INAPP), F.col("ia")).otherwise(F.lit("")).alias("_inapp"),
-        (F.col("nw") != 0).alias("_is_new"))
+def page_view_fields(first: str) -> list[Column]:
+    """Columns a page view takes from its first accepted beacon, given as a struct column."""
+    b = F.col(first)
+    path = F.substring(F.when(b["path"].startswith("/"), b["path"]).otherwise(F.concat(F.lit("/"), b["path"])), 1, 200)
+    return [path.alias("path"), utm_clean(b["ref"]).alias("ref_host"), utm_clean(b["us"]).alias("utm_source"),
+            utm_clean(b["um"]).alias("utm_medium"), utm_clean(b["uc"]).alias("utm_campaign"), utm_clean(b["ut"]).alias("utm_content"),
+            device_class(b["w"]).alias("device"), F.when(b["ia"].isin(*KNOWN_INAPP), b["ia"]).otherwise(F.lit("")).alias("inapp"),
+            (b["nw"] != 0).alias("is_new")]
 
 
 def fold_page_views(accepted: DataFrame) -> DataFrame:
@@ -119,31 +118,22 @@ def fold_page_views(accepted: DataFrame) -> DataFrame:
 
     Aggregates per (pv, vid) first and then keeps the visitor of the earliest beacon, both
     order-insensitive merges, so beacons may arrive in any order and partial results combine.
+    Fields are cleaned once per page view, not per beacon.
     """
-    f = page_view_fields(accepted)
-    key = F.struct(*[F.col(c) for c in ORDER], F.col("vid"), F.col("sid"))
-    first = F.struct(F.col("received_at").alias("created_at"), "sid", F.col("_path").alias("path"),
-                     F.col("_ref_host").alias("ref_host"), F.col("_utm_source").alias("utm_source"),
-                     F.col("_utm_medium").alias("utm_medium"), F.col("_utm_campaign").alias("utm_campaign"),
-                     F.col("_utm_content").alias("utm_content"), F.col("_device").alias("device"),
-                     F.col("_inapp").alias("inapp"), F.col("_is_new").alias("is_new"))
-    per_vid = f.groupBy("pv", "vid").agg(
-        F.min(key).alias("_k"), F.min_by(first, key).alias("_f"),
+    first = F.struct(*ORDER, "vid", "sid", "path", "ref", "us", "um", "uc", "ut", "w", "ia", "nw")
+    per_vid = accepted.groupBy("pv", "vid").agg(
+        F.min(first).alias("_f"),
         F.max(F.least(F.greatest("dur", F.lit(0)), F.lit(MAX_DUR_S))).alias("dur_s"),
         F.max(F.least(F.greatest("sc", F.lit(0)), F.lit(100))).alias("max_scroll"),
         F.bool_or(F.col("cta") != 0).alias("clicked_cta"), F.max("received_at").alias("updated_at"))
-    per_pv = per_vid.groupBy("pv").agg(F.min_by(F.struct("vid", "_f", "dur_s", "max_scroll", "clicked_cta", "updated_at"),
-                                                "_k").alias("_v"))
-    return per_pv.select("pv", "_v.vid", "_v._f.sid", "_v._f.created_at", "_v.updated_at", "_v._f.path",
-                         "_v._f.ref_host", "_v._f.utm_source", "_v._f.utm_medium", "_v._f.utm_campaign",
-                         "_v._f.utm_content", "_v._f.device", "_v._f.inapp", "_v._f.is_new",
-                         F.col("_v.dur_s").cast("int").alias("dur_s"), F.col("_v.max_scroll").cast("int").alias("max_scroll"),
-                         F.col("_v.clicked_cta").alias("clicked_cta"))
+    per_pv = per_vid.groupBy("pv").agg(F.min(F.struct("_f", "dur_s", "max_scroll", "clicked_cta", "updated_at")).alias("_v"))
+    return per_pv.select("pv", "_v.*").select(
+        "pv", "_f.vid", "_f.sid", F.col("_f.received_at").alias("created_at"), "updated_at", *page_view_fields("_f"),
+        F.col("dur_s").cast("int").alias("dur_s"), F.col("max_scroll").cast("int").alias("max_scroll"), "clicked_cta")
 
 
 def build_visit_beacon_upsert(beacons: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
-    a = admission(valid_beacons(beacons), limit).where(F.col("accepted") > 0)
-    return fold_page_views(a)
+    return fold_page_views(accepted_beacons(valid_beacons(beacons), limit))
 
 
 def build_session_table(beacons: DataFrame) -> DataFrame:

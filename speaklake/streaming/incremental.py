@@ -39,8 +39,10 @@ def run_incremental(stream: DataFrame, base: str, keys: list[str],
         batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
         ks = spark.read.parquet(f"{log}/batch_id={batch_id}").select(*keys).distinct()
         ks.write.mode("overwrite").parquet(f"{touched}/batch_id={batch_id}")
-        history = spark.read.parquet(log).drop("batch_id").join(ks, keys, "left_semi")
-        recompute(history).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # All new rows belong to touched keys; only earlier ones are looked up.
+        logged, new = spark.read.parquet(log), F.col("batch_id") == batch_id
+        history = logged.where(new).unionByName(logged.where(~new).join(ks, keys, "left_semi").select(*logged.columns))
+        recompute(history.drop("batch_id")).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     q = (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())

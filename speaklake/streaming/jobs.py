@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speaklake.functions.columns import local_date
-from speaklake.operators.beacons import RATE_LIMIT, admission, valid_beacons
+from speaklake.operators.beacons import accepted_beacons, valid_beacons
 from speaklake.operators.current import current_attempts, current_users, drop_erased
 from speaklake.plans.beacons import fold_page_views
 from speaklake.plans.extract import review_events
@@ -81,12 +81,8 @@ def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
 def stream_visit_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Page-view rows upserted from the beacon stream (recomputed per touched visitor)."""
     base = state_root(spark, "visit_upsert", table_path(root, "beacons"))
-    b = valid_beacons(read_stream(spark, root, "beacons"))
-
-    def views(history: DataFrame) -> DataFrame:
-        return fold_page_views(admission(history, RATE_LIMIT).where(F.col("accepted") > 0))
-
-    rows = run_incremental(b, base, ["vid"], views)
+    b = valid_beacons(read_stream(spark, root, "beacons")).drop("user_agent")  # page views don't keep it
+    rows = run_incremental(b, base, ["vid"], lambda history: fold_page_views(accepted_beacons(history)))
     # A pv re-sent under another visitor id is folded under each visitor; its earliest beacon's visitor wins.
     cols = [c for c in rows.columns if c != "pv"]
     first = rows.groupBy("pv").agg(F.min_by(F.struct(*cols), F.struct("created_at", "vid")).alias("_r"))

@@ -7,7 +7,7 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
-from speaklake.operators.beacons import admission, gap_sessions, trailing_counts, valid_beacons
+from speaklake.operators.beacons import admission, by_busy_hours, gap_sessions, trailing_counts, valid_beacons
 from speaklake.plans import beacons as B
 from speaklake.plans.extract import build_review_schedule
 from speaklake.sources.tables import SCHEMAS, Tables, table_path
@@ -136,6 +136,17 @@ def test_many_hits_of_one_visitor(spark):
     assert [r.accepted for r in admitted.orderBy("received_at").collect()] == [int(i % 3600 < 400) for i in range(10800)]
 
 
+def test_only_busy_hours_are_replayed(spark):
+    # Made-up hits, in minutes, with two allowed an hour. "b" has three in two hours of the clock, but never within 60 minutes.
+    hits = {"a": [50, 55, 65, 111, 300, 301], "b": [50, 55, 115, 120], "c": [0]}
+    table = spark.createDataFrame([(v, dt.datetime.fromtimestamp(1_699_999_200 + 60 * m, dt.timezone.utc), "p", 1, 1) for v, times in hits.items() for m in times],
+                                  "vid string, received_at timestamp, pv string, dur int, sc int")
+    quiet, busy = by_busy_hours(table, 2)
+    assert sorted(r["vid"] for r in quiet.collect()) == ["a", "a", "b", "c"] and busy.count() == 7
+    refused = [(r["vid"], (int(r["received_at"].timestamp()) - 1_699_999_200) // 60) for r in admission(table, 2).where("accepted = 0").collect()]
+    assert refused == [("a", 65)]
+
+
 def test_page_view_stream_reads_a_landing_of_many_files_at_once(stream_spark, root, tmp_path):
     Tables(stream_spark, root).beacons.limit(650).repartition(65).write.parquet(f"{tmp_path}/beacons.parquet")
     jobs.stream_visit_upsert(stream_spark, str(tmp_path))
