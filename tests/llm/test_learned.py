@@ -2,6 +2,9 @@
 
 import os
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from speaklake.llm import quality, toxicity
 from speaklake.llm.quotations import conversations
 
@@ -26,6 +29,18 @@ def test_quality_rules_on_labels_they_have_not_seen(spark):
     assert n.get((0, True), 0) / n[0, False] < 0.1
 
 
+def test_quality_rules_learn_from_every_labelled_document(spark):
+    # Made-up measures of 12000 good rows, alike but for one statistic, and one bad row far from them.
+    rows = spark.range(12001).selectExpr("id as doc_id", "false as base_failed", "transform(sequence(1, 9), i -> if(id = 12000, 50D, 0D) + pmod(hash(id, i), 100) / 100D) as shape")
+    labels = spark.range(12001).selectExpr("id as doc_id", "int(id < 12000) as quality")
+    for bad in (12000, 7, 4321):  # whichever row is the only bad one, it must be seen
+        marked = labels.withColumn("quality", (F.col("doc_id") != bad).cast("int"))
+        assert quality.fit_rules(rows, marked) is not None
+    forest, threshold = quality.fit_rules(rows, labels)
+    lengths = quality.path_lengths(forest, np.array([r["shape"] for r in rows.orderBy("doc_id").select("shape").collect()]))
+    assert lengths[-1] < threshold and (lengths[:-1] < threshold).sum() <= 60
+
+
 def test_conversations_from_quotes(spark):
     # Messages made up for the test; 3 and 4 answer 2, 6 quotes nothing that was said, 8 says what 1 said.
     messages = [(1, "Hello there"), (2, "> Hello there\nHow are you?"), (3, "> > Hello there\n> How are you?\nFine"), (4, "> how are  you\nBusy"),
