@@ -62,16 +62,16 @@ def training_time(share: Column, start: Column, end: Column) -> Column:
 
 
 def planned(rows: DataFrame, schedule: tuple[tuple[float, float], ...], share: float, passes: int) -> DataFrame:
-    """Add source_size, target, taken and positions to rows that have doc_id, source, size, _hash and _tie."""
+    """Add to rows that have doc_id, source, size, _hash and _tie: source_size, target, and the positions and words of
+    the passes that take the document."""
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), schedule, share, passes)
     placed = with_total_before(rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))),
                                "source_no", "_hash", "size", "_before", "doc_id", "_tie")
     visits = F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), lambda k: k * F.col("source_size") + F.col("_before"))
     goal = F.floor(F.col("target"))
-    taken = F.aggregate(visits, F.lit(0).cast("long"), lambda total, at: total + F.least("size", F.greatest(goal - at, F.lit(0).cast("long"))))
-    positions = F.transform(F.filter(visits, lambda at: (at < goal) & (F.col("size") > 0)),
-                            lambda at: training_time(at / F.col("target"), F.col("start_weight"), F.col("end_weight")))
-    return placed.withColumn("taken", taken).withColumn("positions", positions)
+    made = F.filter(visits, lambda at: (at < goal) & (F.col("size") > 0))
+    positions = F.transform(made, lambda at: training_time(at / F.col("target"), F.col("start_weight"), F.col("end_weight")))
+    return placed.withColumn("words", F.transform(made, lambda at: F.least("size", goal - at))).withColumn("positions", positions)
 
 
 def measured(docs: DataFrame, *more: Column) -> DataFrame:
@@ -81,11 +81,20 @@ def measured(docs: DataFrame, *more: Column) -> DataFrame:
 
 def mix_plan(docs: DataFrame, schedule: tuple[tuple[float, float], ...] = SCHEDULE, share: float = SHARE,
              passes: int = PASSES) -> DataFrame:
-    """One row per document: doc_id, size in words, source_size, target of its source, words taken over all passes,
-    and the training positions (0 to 1) at which the passes reach it. At the end of a source's demand a document may
-    be taken in part, so the words taken from a source equal its target."""
-    return planned(keep(measured(docs)), schedule, share, passes).select(
-        "doc_id", "size", "source_size", "target", "taken", "positions")
+    """Mix the documents and report on each: doc_id, size in words, source_size, target of its source, words taken over
+    all passes, the training positions (0 to 1) at which the passes reach it, and its places in the mixed corpus, from 0.
+    At the end of a source's demand a document may be taken in part, so the words taken from a source equal its target."""
+    rows = planned(keep(measured(docs, F.monotonically_increasing_id().alias("_id"))), schedule, share, passes)
+    about = ("_id", "doc_id", "size", "source_size", "target", "positions")
+    visits = rows.select(*about, "_hash", "_tie", F.inline_outer(F.arrays_zip(F.col("positions").alias("position"), F.col("words").alias("taken"))))
+    # Documents that the mix leaves out stay in the table without a place; they count as nothing.
+    ordered = with_total_before(
+        visits.withColumn("_all", F.lit(0)).withColumn("_one", F.col("position").isNotNull().cast("int"))
+        .withColumn("_order", F.coalesce(((F.col("position") - 0.5) * 2.0**63).cast("long"), "_hash")),
+        "_all", "_order", "_one", "place", "position", "_hash", "doc_id", "_tie")
+    return (ordered.groupBy(*about).agg(F.coalesce(F.sum("taken"), F.lit(0)).cast("long").alias("taken"),
+                                        F.sort_array(F.collect_list(F.when(F.col("position").isNotNull(), F.col("place")))).alias("places"))
+            .select("doc_id", "size", "source_size", "target", "taken", "positions", "places"))
 
 
 def mixed_corpus(docs: DataFrame, schedule: tuple[tuple[float, float], ...] = SCHEDULE, share: float = SHARE,
@@ -100,5 +109,5 @@ def mixed_corpus(docs: DataFrame, schedule: tuple[tuple[float, float], ...] = SC
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Plan the mix of all of `documents`: 150 % of their words, by source weights 5, 2 and 1 in turn."""
+    """Mix all of `documents` in training order: 150 % of their words, by source weights 5, 2 and 1 in turn."""
     return mix_plan(spark.read.parquet(f"{root}/documents.parquet"))

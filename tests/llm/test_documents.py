@@ -203,6 +203,9 @@ def test_source_mix(docs):
     free = {own[0]["target"] / weights[s] for s, own in by_source.items() if own[0]["target"] < 2 * own[0]["source_size"]}
     assert max(free) - min(free) < 1e-6
     assert mixing.mixed_corpus(docs).columns == docs.columns
+    order = sorted((place, r["doc_id"]) for r in rows for place in r["places"])
+    assert [place for place, _ in order] == list(range(sum(len(r["positions"]) for r in rows)))
+    assert [i for _, i in order] == [r["doc_id"] for r in mixing.mixed_corpus(docs).collect()]
 
 
 def test_shards(docs):
