@@ -65,15 +65,15 @@ def distinct_beacons(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def busy_hours(valid: DataFrame, limit: int) -> DataFrame:
-    """Hours (vid, _h) in which a visitor may have more than `limit` beacons in a trailing hour, and the hour before each.
+def mark_busy(counts: DataFrame, limit: int) -> DataFrame:
+    """Add `_busy` to the number of beacons _n per visitor and hour _h: more than `limit` of them may lie in a trailing
+    hour that ends in this or the next hour.
 
     A trailing hour lies in two hours of the clock, so hours that hold few beacons together with the one before are quiet.
     """
     hours = Window.partitionBy("vid").orderBy("_h")
-    counts = valid.groupBy("vid", _hour().alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
     return (counts.withColumn("_two", F.sum("_n").over(hours.rangeBetween(-1, 0)))
-            .withColumn("_most", F.max("_two").over(hours.rangeBetween(0, 1))).where(F.col("_most") > limit).select("vid", "_h"))
+            .withColumn("_busy", F.max("_two").over(hours.rangeBetween(0, 1)) > limit).drop("_two"))
 
 
 def _hour():
@@ -82,7 +82,8 @@ def _hour():
 
 def by_busy_hours(valid: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Beacons in quiet hours, which are all accepted, and those in busy ones."""
-    marked, busy = valid.withColumn("_h", _hour()), busy_hours(valid, limit)
+    marked = valid.withColumn("_h", _hour())
+    busy = mark_busy(marked.groupBy("vid", "_h").agg(F.count(F.lit(1)).alias("_n")), limit).where("_busy").select("vid", "_h")
     return tuple(marked.join(busy, ["vid", "_h"], how).select(*valid.columns) for how in ("left_anti", "left_semi"))
 
 

@@ -19,9 +19,7 @@ from speaklake.plans.extract import review_events
 from speaklake.operators.review import replay_reviews
 from speaklake.sources.tables import SCHEMAS, Tables, table_path
 from speaklake.streaming.incremental import run_incremental, state_root
-from speaklake.streaming.visitors import (
-    ADMISSION_CHANGES, SESSION_CHANGES, Admission, Sessions, changes_by_visitor, current_sessions, current_totals,
-)
+from speaklake.streaming.visitors import changed_summaries, current_sessions, current_totals, hourly_hits, session_slots
 
 # Width and distance of the online-visitor windows, and the size (log2) of their sketches: a standard error under 1 %.
 ONLINE_WINDOW = "5 minutes"
@@ -68,14 +66,14 @@ def stream_online_now(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """30-minute inactivity sessions per visitor, with late beacons joining or merging sessions."""
-    base = state_root(spark, "visitor_sessions", table_path(root, "beacons"))
-    return current_sessions(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons")), Sessions(), SESSION_CHANGES, base))
+    base = state_root(spark, "session_slots", table_path(root, "beacons"))
+    return current_sessions(changed_summaries(session_slots(valid_beacons(read_stream(spark, root, "beacons"))), base))
 
 
 def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
     """Admission control per visitor (at most 400 accepted beacons in any trailing hour)."""
-    base = state_root(spark, "visitor_admission", table_path(root, "beacons"))
-    return current_totals(changes_by_visitor(valid_beacons(read_stream(spark, root, "beacons")), Admission(), ADMISSION_CHANGES, base))
+    base = state_root(spark, "hourly_hits", table_path(root, "beacons"))
+    return current_totals(changed_summaries(hourly_hits(valid_beacons(read_stream(spark, root, "beacons"))), base))
 
 
 def stream_visit_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from speaklake.plans.extract import build_review_schedule
 from speaklake.sources.tables import SCHEMAS, Tables, table_path
 from speaklake.streaming import jobs
 from speaklake.streaming.incremental import state_root
-from speaklake.streaming.visitors import admit
+from speaklake.streaming.visitors import admit, current_sessions, session_slots
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +97,16 @@ def test_late_beacons_and_restarts(stream_spark, root, tmp_path):
         assert rows(jobs.stream_rate_limit(stream_spark, str(tmp_path)), totals) == rows(B.build_admission_totals(landed), totals)
 
 
+def test_sessions_follow_from_slots_without_python(spark):
+    # Made-up beacons of one visitor, in seconds: a session goes on after exactly 30 idle minutes, and ends after a second more.
+    beacons = spark.createDataFrame([("v", p, dt.datetime.fromtimestamp(1_699_999_200 + t, dt.timezone.utc)) for p, t in
+                                     (("a", 10), ("a", 1700), ("b", 3500), ("b", 5301), ("b", 5302), ("a", 5303))], "vid string, pv string, received_at timestamp")
+    sessions = current_sessions(session_slots(beacons))
+    assert "InPandas" not in sessions._jdf.queryExecution().toString()
+    assert sorted((int(r["session_start"].timestamp()) - 1_699_999_200, int(r["session_end"].timestamp()) - 1_699_999_200, r["beacons"], r["pageviews"])
+                  for r in sessions.collect()) == [(10, 5300, 3, 2), (5301, 7103, 3, 2)]
+
+
 def test_admission_state_of_one_visitor():
     # Hits made up for the test: with two allowed an hour, refused ones don't count.
     minute = 60_000_000
