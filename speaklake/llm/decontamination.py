@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from speaklake.llm.words import ALPHANUMERIC, covered, split_words, text_chunks
 
 WINDOW = 10
-BLOCK_BYTES, SHARD_BYTES = 16_000_000, 6_000_000
+BLOCK_BYTES, SHARD_BYTES = 16_000_000, 2_000_000  # a shard takes about 30 times its size in memory
 FOUND = "n_words long, longest long, runs array<int>, items array<string>"
 
 

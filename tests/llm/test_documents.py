@@ -8,12 +8,15 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from speaklake.llm import decontamination, lines, mixing, near_duplicates, quality, repeats, sharding, substrings, suffixes, toxicity
+from speaklake.llm.words import ALPHANUMERIC, split_words, text_chunks
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, shard string, bucket int, part int"
@@ -179,6 +182,20 @@ def test_benchmark_passages(spark, docs):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()) == clean
 
 
+def test_matching_passages_needs_little_memory():
+    column = pa.array([" ".join(t or "" for t in TEXTS.values())] * 300)
+    block = decontamination.block_of(["a"], [TEXTS[5]], decontamination.WINDOW)
+    assert column.nbytes > 12_000_000
+    tracemalloc.start()
+    try:
+        for texts in text_chunks(column, decontamination.SHARD_BYTES):
+            found = split_words(texts, ALPHANUMERIC, fold=True)
+            assert len(decontamination.search(block, found.key, found.row)[0])
+        assert tracemalloc.get_traced_memory()[1] < 150_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_benchmark_in_blocks(spark, docs, monkeypatch):
     benchmark = spark.createDataFrame([(1, TEXTS[9][50:300]), (2, "two words"), (3, TEXTS[20])], "item_id long, text string")
     whole = by_id(decontamination.with_matches(docs.select("doc_id", "text"), benchmark))
