@@ -2,8 +2,9 @@
 
 Two sets so alike must share one of their first shingles, if both are put in the same order: the first fifth is
 enough. The order puts shingles of many documents last, so a common passage alone brings nobody together. Documents
-that share a first shingle are candidates. They are compared by size, then by hashed bitmaps of about two bits a
-shingle, whose counts bound the overlap from above, and only then by their sorted shingles.
+that share a first shingle are candidates. They are compared by size, then by how many shingles each has in hashed bins, which
+bounds the overlap from above in less than a bit a shingle, and only then by their sorted shingles. In a large corpus most
+candidates share a common phrase and nothing else, so what is moved to compare them has to be small.
 
 A group of thousands of near copies would give millions of pairs, so no step returns pairs. Each document is first held
 against one leader per shingle, which brings most such groups together in few comparisons. Where a shingle is shared by
@@ -96,32 +97,35 @@ def nodes_of(row: np.ndarray, key: np.ndarray, n: int) -> np.ndarray:
 
 
 def signatures(row: np.ndarray, key: np.ndarray, n: int) -> list[bytes]:
-    """Per text a bitmap of its shingles: 256 bits, or the power of two from 1.5 to 3 bits a shingle if that is more."""
+    """Per text the number of its shingles in each of some hashed bins, modulo 16 and two to a byte. There are 32 bins, or
+    the power of two from an eighth to a quarter of the shingles if that is more."""
     size = np.bincount(row, minlength=n)
-    bits = 2 ** np.maximum(np.ceil(np.log2(np.maximum(size, 1) * 1.5)), 8).astype(np.int64)
-    start = np.append(0, np.cumsum(bits))
-    marks = np.zeros(start[-1], bool)
-    marks[start[row] + (key % bits[row].astype(np.uint64)).astype(np.int64)] = True
-    packed = np.packbits(marks).tobytes()
-    return [packed[i // 8: j // 8] for i, j in zip(start[:-1], start[1:], strict=True)]
+    bins = 2 ** np.maximum(np.ceil(np.log2(np.maximum(size, 1) / 8)), 5).astype(np.int64)
+    start = np.append(0, np.cumsum(bins))
+    counts = np.bincount(start[row] + (key % bins[row].astype(np.uint64)).astype(np.int64), minlength=start[-1]).astype(np.uint8) & 15
+    packed = (counts[::2] | counts[1::2] << 4).tobytes()
+    return [packed[i // 2: j // 2] for i, j in zip(start[:-1], start[1:], strict=True)]
 
 
 def may_link(n: np.ndarray, m: np.ndarray, a: np.ndarray, b: np.ndarray, signature: list[bytes]) -> np.ndarray:
-    """Whether sets of n and m shingles can be alike, given the places of their signatures: each bit that only one has
-    is a shingle of that set that the other lacks. Of two lengths, the longer bitmap is folded to the shorter."""
+    """Whether sets of n and m shingles can be alike, given the places of their signatures: where a bin's counts differ, one
+    set has as many shingles that the other lacks, or more. Of two lengths, the longer signature is folded to the shorter."""
     length = np.array([len(x) for x in signature], np.int64)
     shorter, out = np.minimum(length[a], length[b]), np.zeros(len(a), bool)
     for size in np.unique(shorter):
         pairs = np.flatnonzero(shorter == size)
         used = np.unique(np.concatenate([a[pairs], b[pairs]]))
-        rows = np.empty((len(used), size // 8), np.uint64)
+        rows = np.empty((len(used), 2 * size), np.uint8)
         for folds in np.unique(length[used]) // size:
             own = length[used] == folds * size
-            whole = np.frombuffer(b"".join(signature[i] for i in used[own]), np.uint64)
-            rows[own] = np.bitwise_or.reduce(whole.reshape(own.sum(), folds, size // 8), axis=1)
-        for part in np.array_split(pairs, len(pairs) * size // 16_000_000 + 1):
+            whole = np.frombuffer(b"".join(signature[i] for i in used[own]), np.uint8).reshape(own.sum(), folds, size)
+            rows[own] = np.concatenate([(whole & 15).sum(1, dtype=np.uint8), (whole >> 4).sum(1, dtype=np.uint8)], axis=1)
+        for part in np.array_split(pairs, len(pairs) * size // 2_000_000 + 1):
             x, y = (rows[np.searchsorted(used, side[part])] for side in (a, b))
-            most = np.minimum(n[part] - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), m[part] - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+            x -= y
+            x &= 15
+            apart = np.minimum(x, 16 - x).sum(1, dtype=np.int64)
+            most = (n[part] + m[part] - apart) // 2
             out[part] = 100 * most >= PERCENT * (n[part] + m[part] - most)
     return out
 

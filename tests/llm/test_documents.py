@@ -155,6 +155,22 @@ def test_large_families_are_cut(docs, monkeypatch):
     assert by_doc(near_duplicates.duplicate_groups(docs)) == whole
 
 
+def test_signatures_are_small_and_rule_out_no_alike_sets():
+    rng = np.random.default_rng(3)
+    sets, sizes = [], (1, 4, 9, 40, 255, 257, 1000, 2050, 9000)
+    for n in sizes:
+        own = rng.integers(0, 2**63, 2 * n).astype(np.uint64)
+        sets += [own[:n], own[: -(-80 * n // 100)], own[: n + n // 4], own[n - n // 9: 2 * n - n // 9]]  # two alike, one nearly new
+    size = np.array([len(x) for x in sets])
+    signature = near_duplicates.signatures(np.repeat(np.arange(len(sets)), size), np.concatenate(sets), len(sets))
+    assert all(len(x) <= max(16, n / 8) for x, n in zip(signature, size, strict=True))
+    first = np.arange(0, len(sets), 4)
+    for other, alike in ((1, True), (2, True), (3, False)):
+        for a, b in ((first, first + other), (first + other, first)):
+            found = near_duplicates.may_link(size[a], size[b], a, b, signature)
+            assert (found if alike else ~found[3:]).all()
+
+
 def test_benchmark_passages(spark, docs):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
