assisted_overlap: exchange only word pairs that a suggestion holds

Symptom: assisted_overlap wrote many times its input to shuffle files; on 0.10 GB it ran out of its disk limit before it ended.
Evidence: Whole texts were exchanged to drop repeated rows, then every word pair of every answer, twice. 642 MB were shuffled on 0.10 GB when it was stopped.
Fix: Pairs are matched with the suggestions where they are read. Only those found travel, once, and repeated rows are dropped where they meet; the others are just counted.
Effect: at 1 GB of input CPU 1168 -> 636 s, shuffle 9.90 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 23 -> 41 s, peak JVM execution memory of a task 607 -> 1682 MB; at 6 GB of input CPU 7027 -> 2907 s, shuffle 60.24 -> 2.66 GB, spill 23.78 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 1849 -> 1514 MB; with hot keys, at 1 GB of input CPU 427 -> 296 s, shuffle 1.96 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 708 -> 607 MB.

@@ -43,30 +43,30 @@ def build_assisted_overlap(documents: DataFrame, benchmark: DataFrame, share: fl
                            min_bigrams: int = MIN_BIGRAMS) -> DataFrame:
     """Answers whose word pairs mostly occur in a suggested answer, without pairing every answer with every item.
 
-    1. Bound: an answer can reach the share with some item only if at least t = ceil(share * |a|)
-       of its bigram occurrences occur in any item at all; other answers are dropped.
-    2. Exact prefix filter on the rest: occurrences are ordered by how many items hold the bigram
-       (none first), and a pair reaching t matches must share a bigram among the first
-       |a| - t + 1 occurrences, which yields the candidate pairs.
-    3. Candidates are verified with full counts.
+    1. Most bigram occurrences of an answer are in no item. They are only counted (n); the others are brought together
+       by answer.
+    2. Bound: an answer can reach the share with some item only if at least t = ceil(share * n) of its occurrences are in
+       any item at all; other answers are dropped.
+    3. Exact prefix filter on the rest: occurrences found in items are ordered by how many items hold the bigram, and a
+       pair reaching t matches must share a bigram among all but the last t - 1 of them, which yields the candidate pairs.
+    4. Candidates are verified with full counts.
     """
-    units = (documents.select("doc_id", "text").where(F.col("text").isNotNull()).distinct()
-             .withColumn("unit", F.xxhash64("doc_id", "text")))
-    occ = (units.withColumn("_w", words_az(F.col("text")))
-           .select("unit", "doc_id", F.posexplode(bigrams(F.col("_w"))).alias("pos", "bg")))
+    answers = (documents.select("doc_id", "text").where(F.col("text").isNotNull())
+               .withColumn("unit", F.xxhash64("doc_id", "text")).withColumn("_w", words_az(F.col("text"))))
+    occ = answers.select("unit", "doc_id", (F.size("_w") - 1).cast("long").alias("n"), F.posexplode(bigrams(F.col("_w"))).alias("pos", "bg"))
     items = (benchmark.withColumn("_w", words_az(F.col("text")))
              .select("item_id", F.explode(bigrams(F.col("_w"))).alias("bg")).distinct())
     item_df = items.groupBy("bg").agg(F.count(F.lit(1)).alias("df"))
-    occ = occ.join(item_df, "bg", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    # Repeated documents rows meet here too, so that they count once.
+    occ = occ.join(item_df, "bg").repartition("unit").distinct()
     need = F.ceil(F.col("n") * F.lit(share)).cast("long")
     per_unit = Window.partitionBy("unit")
-    occ = (occ.withColumn("n", F.count(F.lit(1)).over(per_unit))
-           .withColumn("_reach", F.count(F.when(F.col("df") > 0, 1)).over(per_unit))
+    occ = (occ.withColumn("_reach", F.count(F.lit(1)).over(per_unit))
            .where((F.col("n") >= min_bigrams) & (F.col("_reach") >= need)))
     ranked = occ.withColumn("r", F.row_number().over(per_unit.orderBy("df", "bg", "pos")))
-    prefix = ranked.where((F.col("r") <= F.col("n") - need + 1) & (F.col("df") > 0)).select("unit", "bg").distinct()
+    prefix = ranked.where(F.col("r") <= F.col("_reach") - need + 1).select("unit", "bg").distinct()
     cand = prefix.join(items, "bg").select("unit", "item_id").distinct()
-    counts = occ.where(F.col("df") > 0).groupBy("unit", "doc_id", "n", "bg").agg(F.count(F.lit(1)).alias("c"))
+    counts = occ.groupBy("unit", "doc_id", "n", "bg").agg(F.count(F.lit(1)).alias("c"))
     matched = (counts.join(cand, "unit").join(items, ["item_id", "bg"])
                .groupBy("unit", "doc_id", "item_id", "n").agg(F.sum("c").alias("m")))
     scored = matched.withColumn("share", (F.col("m") / F.col("n")).cast("double")).where(F.col("m") >= F.col("n") * F.lit(share))

@@ -58,6 +58,19 @@ def test_assisted_overlap_small_rows(spark):
     assert got == {(1, 10): (10, 0.7), (4, 10): (10, 0.7)}
 
 
+def test_assisted_overlap_of_repeated_and_missing_rows(spark):
+    # Made-up answers: one landed three times, one without an id, one without text; and a suggestion without an id.
+    copied, text = "we moved the whole billing system", "we moved the whole billing system and we moved the team"
+    docs = spark.createDataFrame([(1, text), (1, text), (1, text), (None, copied), (2, None), (3, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, copied), (10, copied), (None, copied), (11, None), (12, "and we moved the team")], "item_id long, text string")
+    found = T.build_assisted_overlap(docs, items)
+    got = {(r.doc_id, r.item_id): (r.bigrams, round(r.share, 4)) for r in found.collect()}
+    assert got == {(1, 10): (10, 0.7), (1, 12): (10, 0.6), (None, 10): (5, 1.0), (None, 12): (5, 0.4)}
+    # Neither whole texts nor word pairs that no suggestion holds are exchanged.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*text#", plan) and "LeftOuter" not in plan
+
+
 def test_text_clean_is_idempotent_and_exact(spark, root):
     docs = Tables(spark, root).documents
     once = docs.select("doc_id", clean_whitespace(F.col("text")).alias("t"))
