visit_beacon_upsert: tell busy hours apart without exchanging all beacons

Symptom: visit_beacon_upsert shuffled 628 MB for 0.05 GB of beacons.
Evidence: Two joins that split beacons into quiet and busy hours each exchanged every beacon (315 MB), though only a few hundred hours were busy.
Fix: Busy hours are found first. Up to 100,000 of them are sent to all tasks; above that, Spark exchanges beacons as before. Accepted beacons are exchanged once, by page view, before they are sorted and folded.
Effect: at 1 GB of input CPU 1546 -> 1384 s, shuffle 5.80 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7664 -> 6885 s, shuffle 35.72 -> 22.07 GB, spill 0.60 -> 0.60 GB, read 9.26 -> 9.26 GB, longest task 92 -> 85 s, peak JVM execution memory of a task 5436 -> 5436 MB; with hot keys, at 1 GB of input CPU 1651 -> 1626 s, shuffle 9.06 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 1510 -> 1510 MB.

@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speaklake.functions.columns import canonical_uuid, is_bot
+from speaklake.operators.materialize import keep
 
 HOUR_S = 3600
 # Width of the time buckets that split one visitor's history across tasks (one UTC day).
 BUCKET_S = 86400
 # Beacons a visitor may have accepted in any trailing hour.
 RATE_LIMIT = 400
+# So many busy hours (about 10 MB) at most are sent whole to every task.
+FEW_HOURS = 100_000
 # Order of beacons of one visitor: arrival time, then page view, duration and scroll.
 ORDER = ("received_at", "pv", "dur", "sc")
 
@@ -81,9 +84,15 @@ def _hour():
 
 
 def by_busy_hours(valid: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Beacons in quiet hours, which are all accepted, and those in busy ones."""
+    """Beacons in quiet hours, which are all accepted, and those in busy ones.
+
+    The busy hours are found first. As long as they are few, beacons are told apart where they are read; otherwise Spark
+    exchanges all beacons by visitor and hour.
+    """
     marked = valid.withColumn("_h", _hour())
-    busy = mark_busy(marked.groupBy("vid", "_h").agg(F.count(F.lit(1)).alias("_n")), limit).where("_busy").select("vid", "_h")
+    busy = keep(mark_busy(marked.groupBy("vid", "_h").agg(F.count(F.lit(1)).alias("_n")), limit).where("_busy").select("vid", "_h"))
+    if busy.count() <= FEW_HOURS:
+        busy = F.broadcast(busy)
     return tuple(marked.join(busy, ["vid", "_h"], how).select(*valid.columns) for how in ("left_anti", "left_semi"))
 
 

@@ -119,9 +119,11 @@ def fold_page_views(accepted: DataFrame) -> DataFrame:
     Aggregates per (pv, vid) first and then keeps the visitor of the earliest beacon, both
     order-insensitive merges, so beacons may arrive in any order and partial results combine.
     Fields are cleaned once per page view, not per beacon.
+
+    The first merge sorts its rows. They are exchanged before it, so that no task sorts a large file of beacons.
     """
     first = F.struct(*ORDER, "vid", "sid", "path", "ref", "us", "um", "uc", "ut", "w", "ia", "nw")
-    per_vid = accepted.groupBy("pv", "vid").agg(
+    per_vid = accepted.repartition("pv", "vid").groupBy("pv", "vid").agg(
         F.min(first).alias("_f"),
         F.max(F.least(F.greatest("dur", F.lit(0)), F.lit(MAX_DUR_S))).alias("dur_s"),
         F.max(F.least(F.greatest("sc", F.lit(0)), F.lit(100))).alias("max_scroll"),

@@ -7,6 +7,7 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
+from speaklake.operators import beacons as operators
 from speaklake.operators.beacons import admission, by_busy_hours, gap_sessions, trailing_counts, valid_beacons
 from speaklake.plans import beacons as B
 from speaklake.plans.extract import build_review_schedule
@@ -157,6 +158,17 @@ def test_only_busy_hours_are_replayed(spark):
     assert refused == [("a", 65)]
 
 
+def test_beacons_are_told_apart_where_they_are_read(spark, monkeypatch):
+    # Made-up hits in one minute, with two allowed an hour; one has no time and one no visitor.
+    minute = dt.datetime.fromtimestamp(1_699_999_200, dt.timezone.utc)
+    table = spark.createDataFrame([("a", minute), ("a", minute), ("a", minute), ("b", minute), ("b", None), (None, minute)], "vid string, received_at timestamp")
+    few = by_busy_hours(table, 2)
+    assert all("Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString() for part in few)
+    monkeypatch.setattr(operators, "FEW_HOURS", 0)
+    many = by_busy_hours(table, 2)
+    assert [sorted(str(r.vid) for r in part.collect()) for part in few] == [sorted(str(r.vid) for r in part.collect()) for part in many] == [["None", "b", "b"], ["a"] * 3]
+
+
 def test_page_view_stream_reads_a_landing_of_many_files_at_once(stream_spark, root, tmp_path):
     Tables(stream_spark, root).beacons.limit(650).repartition(65).write.parquet(f"{tmp_path}/beacons.parquet")
     jobs.stream_visit_upsert(stream_spark, str(tmp_path))
