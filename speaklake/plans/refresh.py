@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,10 @@ def declared(name: str, rows: DataFrame, key: str, more: list[str] | None = None
 
 
 def land(spark: SparkSession, root: str, lake: str, day: date, key: str) -> None:
-    """Land every row up to `day` that no earlier run has landed."""
+    """Land every row up to `day` that no earlier run has landed.
+
+    Payloads are parsed and pseudonyms made once: the tested rows stay on the executors' disks until they are written.
+    """
     before = stored(spark, f"{lake}/landing/attempts")
     last = before.where(F.col("landed") < F.lit(day)).agg(F.max("landed")).first()[0] if before is not None else None
     tables, new = Tables(spark, root), {}
@@ -78,10 +82,14 @@ def land(spark: SparkSession, root: str, lake: str, day: date, key: str) -> None
             fresh = F.col("snapshot") <= F.lit(day) if last is None else F.col("snapshot").between(F.lit(last + timedelta(1)), F.lit(day))
         else:
             fresh = local_day_window(F.col("extracted_at"), date(2000, 1, 1) if last is None else last + timedelta(1), day)
-        new[name] = declared(name, getattr(tables, name).where(fresh), key)
-    enforce(build_dq_pii_scan(new), name_col="column_name")
-    for name, rows in new.items():
-        rows.write.mode("overwrite").parquet(f"{lake}/landing/{name}/landed={day}")
+        new[name] = declared(name, getattr(tables, name).where(fresh), key).persist(StorageLevel.DISK_ONLY)
+    try:
+        enforce(build_dq_pii_scan(new), name_col="column_name")
+        for name, rows in new.items():
+            rows.write.mode("overwrite").parquet(f"{lake}/landing/{name}/landed={day}")
+    finally:
+        for rows in new.values():
+            rows.unpersist()
 
 
 def is_fit() -> F.Column:
@@ -93,18 +101,22 @@ def is_fit() -> F.Column:
 
 
 def merge_words(spark: SparkSession, lake: str, new: DataFrame, doomed: DataFrame, days: list[date]) -> None:
-    """Merge new and waiting words whose attempt is in silver. `days` are those on which attempts have changed."""
+    """Merge new and waiting words whose attempt is in silver, and remove those of `doomed` attempts.
+
+    `days` are those on which attempts have changed.
+    """
     path, waiting = f"{lake}/silver/attempt_words", f"{lake}/waiting/attempt_words"
-    attempts = spark.read.parquet(f"{lake}/silver/attempts").select("attempt_id", "attempt_date")
+    attempts = spark.read.parquet(f"{lake}/silver/attempts").select("attempt_id", "attempt_date", F.lit(True).alias("_placed"))
     pool = stored(spark, waiting)
     pool = new if pool is None else new.unionByName(pool)
-    pool = keep(latest_per_key(pool, ["attempt_id", "seq"], [F.col("extracted_at").desc()]).join(doomed, "attempt_id", "left_anti"))
-    merge_newest(path, pool.join(attempts, "attempt_id"), ["attempt_id", "seq"], F.col("extracted_at"), "attempt_date")
+    pool = latest_per_key(pool, ["attempt_id", "seq"], [F.col("extracted_at").desc()]).join(doomed, "attempt_id", "left_anti")
+    pool = keep(pool.join(attempts, "attempt_id", "left"))
+    merge_newest(path, pool.where("_placed").drop("_placed"), ["attempt_id", "seq"], F.col("extracted_at"), "attempt_date")
     # An attempt may have gone to quarantine since; its words wait until it is corrected.
     left = keep(spark.read.parquet(path).where(F.col("attempt_date").isin(days)).join(attempts.select("attempt_id"), "attempt_id", "left_anti"))
-    rest = pool.join(attempts, "attempt_id", "left_anti").unionByName(left.drop("attempt_date").join(doomed, "attempt_id", "left_anti"))
-    rest.write.mode("overwrite").parquet(waiting)
-    remove_rows(spark, path, "attempt_date", left.select("attempt_id").distinct(), "attempt_id")
+    rest = pool.where(F.col("_placed").isNull()).drop("_placed", "attempt_date")
+    rest.unionByName(left.drop("attempt_date").join(doomed, "attempt_id", "left_anti")).write.mode("overwrite").parquet(waiting)
+    remove_rows(spark, path, "attempt_date", left.select("attempt_id").union(doomed).distinct(), "attempt_id")
 
 
 def merge_silver(spark: SparkSession, lake: str, day: date, rebuild: bool = False) -> None:
@@ -129,7 +141,6 @@ def merge_silver(spark: SparkSession, lake: str, day: date, rebuild: bool = Fals
     accounts, visitors = (deleted.select(c).where(F.col(c).isNotNull()).distinct() for c in ("user_key", "visitor_key"))
     doomed = keep(landed("attempts", True).join(accounts, "user_key", "left_semi").select("attempt_id").distinct())
     merge_words(spark, lake, landed("attempt_words"), doomed, days)
-    remove_rows(spark, f"{silver}/attempt_words", "attempt_date", doomed, "attempt_id")
     for name, part, gone, on in (("attempts", "attempt_date", accounts, "user_key"), ("visits", "visit_date", visitors, "visitor_key"),
                                  ("users", "signup_month", accounts, "user_key"), ("review_items", "bucket", accounts, "user_key")):
         remove_rows(spark, f"{silver}/{name}", part, gone, on)

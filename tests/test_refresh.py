@@ -87,6 +87,18 @@ def test_personal_data_stops_the_run(spark, tmp_path):
     assert not (tmp_path / "lake").exists()
 
 
+def test_new_rows_are_prepared_once(spark, tmp_path, monkeypatch):
+    # Made-up words: one comes twice, one has no attempt id.
+    root, lake = write_tables(spark, tmp_path / "in", TABLES | {"attempt_words": [word(1, 0, 10), word(1, 0, 10), word(None, 0, 10), word(6, 0, 10)]}), str(tmp_path / "lake")
+    stored = []
+    scan = refresh.build_dq_pii_scan
+    monkeypatch.setattr(refresh, "build_dq_pii_scan", lambda tables: stored.extend((rows, rows.storageLevel.useDisk) for rows in tables.values()) or scan(tables))
+    refresh.refresh(spark, root, lake, FIRST, KEY)
+    assert [r["attempt_id"] for r in spark.read.parquet(f"{lake}/silver/attempt_words").collect()] == [1]
+    assert {r["attempt_id"] for r in spark.read.parquet(f"{lake}/waiting/attempt_words").collect()} == {None, 6}
+    assert len(stored) == 6 and all(on_disk and not rows.storageLevel.useDisk for rows, on_disk in stored)
+
+
 def test_three_runs_equal_a_rebuild(spark, root):
     assert_matches_sql(refresh.lake_refresh(spark, root), refresh.LAKE_REFRESH_SQL, root)
 
